@@ -13,7 +13,7 @@ DELIVERY_GRACE = timedelta(hours=6)
 BACKFILL_START = "2024-03-04T12:00:00Z"
 BACKFILL_DAYS = 7
 
-# Runs before this moment found the merged ledger; later ones are merged into it.
+# The merged ledger is opened with the runs before this moment.
 LEDGER_OPENING = datetime(2023, 10, 2, 6)
 
 # The last day that the bandwidth forecast learns from.

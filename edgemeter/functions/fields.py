@@ -53,10 +53,12 @@ def referer_host(referer: Column) -> Column:
 
 
 def _domain_pattern(host_suffix: str) -> str:
-    """The shortest text between the first slash and the suffix, whose dots match any character.
+    """Matches as `/(.+?).<host suffix>/` does, whose dots stand for any character, but faster.
 
-    A match from a later slash implies one from the first, so anchoring there loses nothing and
-    keeps the search linear on long URIs without a domain.
+    A match from a later slash implies one from the first, so anchoring there keeps the search
+    linear on long URIs without a domain. And no match can end before the second slash, so the usual
+    form, which ends there, is tried first and without the slow lazy quantifier.
     """
-    suffix = ".".join(re.escape(label) for label in host_suffix.split("."))
-    return f"(?s)^[^/]*+/(.+?).{suffix}/"
+    usual = re.escape(f".{host_suffix}/")
+    loose = "".join(f".{re.escape(label)}" for label in host_suffix.split(".")) + "/"
+    return f"(?s)^[^/]*+/([^/]+(?={usual})|.+?){loose}"

@@ -31,8 +31,12 @@ def plain_country(country: Column) -> Column:
 
 def tsv_line(*values: Column) -> Column:
     """Join values with tabs. Null is an empty field, and separators in a value become spaces."""
-    fields = (F.coalesce(value.cast("string"), F.lit("")) for value in values)
-    return F.concat_ws("\t", *(F.regexp_replace(field, r"[\t\r\n]", " ") for field in fields))
+    fields = [F.coalesce(value.cast("string"), F.lit("")) for value in values]
+    # Looking for separators costs far less than replacing them, and they are rare.
+    text = F.concat(*fields)
+    has_separator = text.contains("\t") | text.contains("\r") | text.contains("\n")
+    cleaned = F.concat_ws("\t", *(F.translate(field, "\t\r\n", "   ") for field in fields))
+    return F.when(has_separator, cleaned).otherwise(F.concat_ws("\t", *fields))
 
 
 def uuid_from_hex(digits: Column) -> Column:

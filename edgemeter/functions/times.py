@@ -9,17 +9,20 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNIX_EPOCH = datetime(1970, 1, 1)
-
 
 def timestamp_literal(moment: datetime) -> Column:
     """A `timestamp_ntz` constant."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def seconds_since(start: datetime, ts: Column) -> Column:
+    """Whole seconds from `start` to a time that is not before it."""
+    return (ts - timestamp_literal(start)).cast("bigint")
+
+
 def second_number(ts: Column) -> Column:
     """Whole seconds since the start of year 1, so that differences are durations."""
-    return (ts - timestamp_literal(datetime.min)).cast("bigint")
+    return seconds_since(datetime.min, ts)
 
 
 def from_second_number(second: Column) -> Column:
@@ -27,17 +30,16 @@ def from_second_number(second: Column) -> Column:
     return timestamp_literal(datetime.min) + second.cast("interval second")
 
 
-def seconds_since(start: datetime, ts: Column) -> Column:
-    """Whole seconds from `start` to a time that is not before it."""
-    return (ts - timestamp_literal(start)).cast("bigint")
-
+def to_stream_time(ts: Column) -> Column:
+    """The instant that stands for a time in windows and watermarks, which take no other type.
 
-def to_instant(ts: Column) -> Column:
-    """Read a time without a zone as UTC. Watermarks only accept instants."""
-    return F.timestamp_seconds((ts - timestamp_literal(_UNIX_EPOCH)).cast("decimal(18,6)"))
+    A watermark starts at instant zero and drops whatever lies before. So zero is the start of year
+    1 here, not of 1970, and the watermarks in a stream's progress reports read 1969 years ahead.
+    """
+    return F.timestamp_seconds((ts - timestamp_literal(datetime.min)).cast("decimal(18,6)"))
 
 
-def from_instant(instant: Column) -> Column:
-    """The inverse of `to_instant`."""
+def from_stream_time(instant: Column) -> Column:
+    """The inverse of `to_stream_time`."""
     microsecond = F.expr("INTERVAL '0.000001' SECOND")
-    return timestamp_literal(_UNIX_EPOCH) + microsecond * F.unix_micros(instant)
+    return timestamp_literal(datetime.min) + microsecond * F.unix_micros(instant)

@@ -4,46 +4,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.model import REGIONS
-from edgemeter.operators.usage import PROFILE_MAPS, region_map
+from edgemeter.operators.usage import PROFILE_MAPS, all_regions, region_map
+
+_AMOUNTS = tuple(PROFILE_MAPS.values())
 
 
 def current_snapshots(saved: DataFrame) -> DataFrame:
-    """The rows of each date's latest run, with `by_region` turned into the maps of a profile.
+    """The rows of each date's latest run, with `by_region` turned into the maps of a profile."""
+    maps = {name: F.map_from_arrays(all_regions(), amount) for name, amount in PROFILE_MAPS.items()}
+    return _current_counters(saved).withColumns(maps).drop(*_AMOUNTS)
 
-    A region gets the greatest counter among the row's entries for it, or 0 if there is none.
-    Entries for anything but the eight regions are ignored.
-    """
+
+def daily_profiles(saved: DataFrame) -> DataFrame:
+    """One profile per domain and `usage_date`."""
+    maps = (region_map(_daily(amount)).alias(name) for name, amount in PROFILE_MAPS.items())
+    return _current_counters(saved).groupBy("domain", "usage_date").agg(*maps)
+
+
+def daily_totals(saved: DataFrame) -> DataFrame:
+    """`bytes_out` and `request_count` per domain and `usage_date`, over all regions."""
+    totals = (sum(_daily(amount)).alias(amount) for amount in _AMOUNTS)
+    return _current_counters(saved).groupBy("domain", "usage_date").agg(*totals)
+
+
+def _daily(amount: str) -> list[Column]:
+    """One aggregate per region. A domain's several rows of a day repeat the same traffic."""
+    counters = F.col(amount)
+    return [F.max(counters[index]) for index in range(len(REGIONS))]
+
+
+def _current_counters(saved: DataFrame) -> DataFrame:
     # One date and one time per calendar day: a century of daily runs is under a megabyte.
     latest_runs = F.broadcast(saved.groupBy("usage_date").agg(F.max("run_at").alias("run_at")))
-    maps = {
-        name: region_map([_greatest_entry(region, amount) for region in REGIONS])
-        for name, amount in PROFILE_MAPS.items()
-    }
     current = saved.join(latest_runs, ["usage_date", "run_at"], "left_semi")
-    return current.withColumns(maps).drop("by_region")
+    return current.withColumns({amount: _counters(amount) for amount in _AMOUNTS}).drop("by_region")
 
 
-def daily_profiles(saved: DataFrame) -> DataFrame:
-    """One profile per domain and `usage_date`.
+def _counters(amount: str) -> Column:
+    """For each region in turn, the greatest counter among a row's entries for it, or else 0.
 
-    The rows of a domain's several registrations repeat the same traffic, so they count once.
+    Nearly every row lists just the eight regions in that order, and then needs no search.
     """
-    maps = (
-        region_map([F.max(F.col(name)[region]) for region in REGIONS]).alias(name)
-        for name in PROFILE_MAPS
-    )
-    return current_snapshots(saved).groupBy("domain", "usage_date").agg(*maps)
 
+    def greatest(region: Column) -> Column:
+        return F.array_max(F.filter("by_region", lambda entry: entry["region"] == region)[amount])
 
-def daily_totals(saved: DataFrame) -> DataFrame:
-    """`bytes_out` and `request_count` per domain and `usage_date`, over all regions."""
-    totals = (
-        sum(F.col(name)[region] for region in REGIONS).alias(amount)
-        for name, amount in PROFILE_MAPS.items()
+    is_regular = F.col("by_region.region") == all_regions()
+    counters = F.when(is_regular, F.col("by_region")[amount]).otherwise(
+        F.transform(all_regions(), greatest)
     )
-    return daily_profiles(saved).select("domain", "usage_date", *totals)
-
-
-def _greatest_entry(region: str, amount: str) -> Column:
-    entries = F.filter("by_region", lambda entry: entry["region"] == region)
-    return F.coalesce(F.array_max(entries[amount]), F.lit(0))
+    return F.transform(counters, lambda counter: F.coalesce(counter, F.lit(0)))

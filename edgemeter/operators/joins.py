@@ -22,7 +22,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % _SALTS)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -32,9 +32,14 @@ def sum_where(condition: Column, amount: str) -> Column:
     return F.sum(F.when(condition, F.col(amount)).otherwise(0))
 
 
+def all_regions() -> Column:
+    """`REGIONS` as a constant array."""
+    return F.lit(list(REGIONS))
+
+
 def region_map(values: list[Column]) -> Column:
     """A map from each region to its value, given in the order of `REGIONS`."""
-    return F.map_from_arrays(F.lit(list(REGIONS)), F.array(*values))
+    return F.map_from_arrays(all_regions(), F.array(*values))
 
 
 def total_usage(records: DataFrame, *keys: Column | str) -> DataFrame:
@@ -54,7 +59,7 @@ def to_profile(totals: DataFrame, *keys: str) -> DataFrame:
 def flatten_profile(profile: DataFrame) -> DataFrame:
     """Unfold each row of a profile or snapshot into eight rows of totals, one per region."""
     amounts = {amount: F.col(name)[F.col("region")] for name, amount in PROFILE_MAPS.items()}
-    per_region = profile.withColumn("region", F.explode(F.lit(list(REGIONS))))
+    per_region = profile.withColumn("region", F.explode(all_regions()))
     return per_region.withColumns(amounts).drop(*PROFILE_MAPS)
 
 

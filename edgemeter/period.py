@@ -42,6 +42,12 @@ class Period:
     def __str__(self) -> str:
         return f"{self.start_date}/{self.end_date}"
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read a period written as `<start>/<end>`."""
+        start_date, _, end_date = text.partition("/")
+        return cls(start_date, end_date)
+
     @classmethod
     def between(cls, start: datetime, end: datetime) -> "Period":
         return cls(*(f"{bound.isoformat(timespec='seconds')}Z" for bound in (start, end)))

@@ -34,5 +34,5 @@ def verify_archives(spark: SparkSession, log_dir: str, output_dir: str) -> DataF
     output = Location(spark, output_dir)
     report = write_table(verdicts, output, "archives")
     damaged = report.where(~F.col("intact")).select("file_name")
-    damaged.write.mode("overwrite").text((output / "fetch-again").path)
+    damaged.write.text((output / "fetch-again").path)
     return report

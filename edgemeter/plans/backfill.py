@@ -15,6 +15,7 @@ from edgemeter.period import Period, parse_bound
 from edgemeter.plans.inputs import BillingInput
 from edgemeter.sinks.run_folder import RunFolder
 from edgemeter.sinks.tables import write_table
+from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import output_folder, stored
 
@@ -61,7 +62,7 @@ def backfill_daily_billing(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Backfill daily runs from the warehouse, and return the values of their events."""
-    source = BillingInput.from_warehouse(spark, data_dir)
+    source = BillingInput.from_warehouse(Warehouse(spark, data_dir))
     events = backfill(source, output_folder(spark, output_dir, "backfill"), first_start, days)
     return events.select(
         "start_date", "end_date", "metric", "project_id", "domain", "region", "ssl_type", "value"
@@ -77,7 +78,7 @@ def _tally_by_period(
     day = F.floor(elapsed / _DAY_SECONDS).alias("day")
     opens_day = (elapsed % _DAY_SECONDS == 0).alias("opens_day")
     tally = stored(source.tally(span, day, opens_day), "day")
-    write_table(source.quarantine(tally), output / "quarantine", _folder_name(span))
+    write_table(source.quarantine(tally), output / "quarantine", _folder_name(span), replace=True)
 
     def share(number: int) -> DataFrame:
         closing_second = (F.col("day") == number + 1) & F.col("opens_day")

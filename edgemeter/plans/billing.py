@@ -6,6 +6,7 @@ from the saved snapshot, so the two always agree. `RunFolder` describes the outp
 
 import logging
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,24 @@ from edgemeter.storage.scratch import checkpointed, output_folder
 log = logging.getLogger(__name__)
 
 
+class OnFatalLine(Enum):
+    """What a run does about a line whose usage is unknown.
+
+    That is a blank line, one without a real time, or one in the period with unreadable bytes.
+    """
+
+    # Quarantine the line and bill the rest.
+    QUARANTINE = "quarantine"
+    # Abort with the reason, having written nothing.
+    ABORT = "abort"
+    # Abort, and then bill again without the files that hold such lines, good lines and all. They
+    # are listed in the output table `skipped-files`.
+    SKIP_FILES = "skip-files"
+
+
 @dataclass(frozen=True)
 class RunOptions:
-    """Choices that every kind of run offers."""
-
+    on_fatal_line: OnFatalLine = OnFatalLine.QUARANTINE
     # Derive the events' UUIDs from what they stand for instead of drawing them afresh.
     stable_ids: bool = False
     # Use the built-in country map; the input folder then needs none.
@@ -43,12 +58,11 @@ def run_billing(
     output_dir: str,
     start: str,
     end: str,
-    options: RunOptions = RunOptions(),
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Bill the period from `start` through `end`, and return the published events.
 
-    Malformed lines are quarantined and stop nothing. If the snapshot folder exists already, the
-    run fails before it writes anything.
+    If the snapshot folder exists already, the run fails before it writes anything.
     """
     run = BillingRun(spark, input_dir, output_dir, Period(start, end), options)
     require_unused(run.folder.snapshot_folder)
@@ -56,46 +70,13 @@ def run_billing(
     return run.publish()
 
 
-def run_billing_strict(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    start: str,
-    end: str,
-    options: RunOptions = RunOptions(),
-    skip_faulty_files: bool = False,
-) -> DataFrame:
-    """Like `run_billing`, but abort, with nothing written, on a line whose usage is unknown.
-
-    That is a blank line, one without a real time, or one in the period with unreadable bytes. With
-    `skip_faulty_files`, an aborted run is followed by one without the files that hold such lines,
-    good lines and all. They are listed in the output table `skipped-files`.
-    """
-    run = BillingRun(spark, input_dir, output_dir, Period(start, end), options)
-    require_unused(run.folder.snapshot_folder)
-    source = run.read_input()
-    # Usage is kept per file, so that the second attempt does not read the logs again.
-    tally = checkpointed(source.tally(run.period, "file_name"))
-    try:
-        _abort_on_fatal_line(tally)
-        billable = tally
-    except FatalLogLineError as error:
-        if not skip_faulty_files:
-            raise
-        log.warning("Billing again without the faulty files: %s", error)
-        skipped = write_table(_faulty_files(tally), run.folder.root, "skipped-files")
-        billable = join_lookup(tally, skipped, "file_name", how="left_anti")
-    run.save(source.snapshot(billable), source.quarantine(tally))
-    return run.publish()
-
-
 def resume_billing(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     start: str,
     end: str,
-    options: RunOptions = RunOptions(),
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Finish a run from wherever it stopped, and return the published events.
 
@@ -117,32 +98,43 @@ class BillingRun:
         input_dir: str,
         output_dir: str,
         period: Period,
-        options: RunOptions = RunOptions(),
+        options: RunOptions | None = None,
     ) -> None:
         self.input = Location(spark, input_dir)
         self.folder = RunFolder(Location(spark, output_dir))
         self.period = period
-        self.options = options
-
-    def read_input(self) -> BillingInput:
-        return BillingInput.from_folder(
-            self.input.spark, self.input.path, self.options.builtin_countries
-        )
+        self.options = options or RunOptions()
 
     def meter(self) -> None:
-        source = self.read_input()
-        tally = checkpointed(source.tally(self.period))
-        self.save(source.snapshot(tally), source.quarantine(tally))
-
-    def save(self, snapshot: DataFrame, quarantine: DataFrame) -> None:
-        """The snapshot comes last, so a finished one means that metering is over."""
-        write_table(quarantine, self.folder.root, "quarantine")
+        """The snapshot is written last, so a finished one means that this stage is over."""
+        source = BillingInput.from_folder(self.input, self.options.builtin_countries)
+        if self.options.on_fatal_line is OnFatalLine.QUARANTINE:
+            tally = billable = checkpointed(source.tally(self.period))
+        else:
+            # Usage is kept per file, so that a second attempt does not read the logs again.
+            tally = checkpointed(source.tally(self.period, "file_name"))
+            billable = self._check_strictly(tally)
+        write_table(source.quarantine(tally), self.folder.root, "quarantine", replace=True)
+        snapshot = source.snapshot(billable)
         self.folder.save_snapshot(snapshot, self.period, self.options.snapshot_format)
 
     def publish(self) -> DataFrame:
         self.folder.publish(self.options.stable_ids)
         return self.folder.events()
 
+    def _check_strictly(self, tally: DataFrame) -> DataFrame:
+        """The part of a tally per file that may be billed."""
+        try:
+            _abort_on_fatal_line(tally)
+        except FatalLogLineError as error:
+            if self.options.on_fatal_line is not OnFatalLine.SKIP_FILES:
+                raise
+            log.warning("Aborted on %s. Billing again without the faulty files.", error)
+            faulty = _faulty_files(tally)
+            skipped = write_table(faulty, self.folder.root, "skipped-files", replace=True)
+            return join_lookup(tally, skipped, "file_name", how="left_anti")
+        return tally
+
 
 def write_usage_snapshot(
     spark: SparkSession, data_dir: str, period: Period = BILLING_DAY, output_dir: str | None = None

@@ -1,43 +1,59 @@
 """Loading delivered gzip logs into typed, date-partitioned Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from itertools import islice
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.operators import logs
 from edgemeter.operators.usage import measure_usage
-from edgemeter.sources.files import stream_log_lines
+from edgemeter.settings import listing_settings, overridden
+from edgemeter.sources.files import list_log_files, read_log_lines
 from edgemeter.storage.location import Location
 
+_SCHEMA = """
+    file_name string, ts timestamp_ntz, client_ip string, method string, uri string, status int,
+    bytes bigint, time_taken double, referer string, user_agent string, cookie string,
+    country string, domain string, line string, line_class string, log_date date, load_id string
+"""
+
 
 class LogStore:
-    """The loaded logs, under `lines/line_class=<class>/log_date=<date>/`.
+    """The loaded logs, under `lines/line_class=<class>/log_date=<date>/load_id=<id>/`.
 
     The folder of class `request` is the request table; the other classes are the quarantine and
-    keep the raw line. A load is a file stream that runs until it has caught up: its checkpoint in
-    `loaded-files` records each file it took, and its sink commits requests and quarantine
-    together. So a repeated or restarted load adds nothing twice, and a late request is appended
-    to its own date without that date being rewritten.
+    keep the raw line. A load only adds folders, so a late request joins its own date without that
+    date being rewritten. It ends by recording its files in `loads/<id>.json`, and rows count only
+    once their load is recorded. So a repeated or restarted load adds nothing twice. One load runs
+    at a time.
     """
 
     def __init__(self, location: Location) -> None:
         self.spark = location.spark
         self._lines = location / "lines"
-        self._loaded_files = location / "loaded-files"
-
-    def load(self, log_dir: str, files_per_commit: int = 10_000) -> None:
-        """Load the log files in `log_dir` that have not been loaded yet."""
-        (
-            _to_stored_form(stream_log_lines(self.spark, log_dir, files_per_commit))
-            .writeStream.partitionBy("line_class", "log_date")
-            .option("checkpointLocation", self._loaded_files.path)
-            .trigger(availableNow=True)
-            .start(self._lines.path, "parquet")
-            .awaitTermination()
-        )
+        self._loads = location / "loads"
+
+    def load(self, log_dir: str, files_per_load: int = 10_000) -> None:
+        """Load the log files in `log_dir` that have not been loaded yet; the rest stay unopened."""
+        pending = list_log_files(self.spark, log_dir).join(self.loaded_files(), "file_name", "anti")
+        names = (row.file_name for row in pending.toLocalIterator())
+        while chunk := list(islice(names, files_per_load)):
+            lines = read_log_lines(self.spark, log_dir).where(F.col("file_name").isin(chunk))
+            load_id = uuid.uuid4().hex
+            writer = _to_stored_form(lines, load_id).write.mode("append")
+            writer.partitionBy("line_class", "log_date", "load_id").parquet(self._lines.path)
+            (self._loads / f"{load_id}.json").write_json({"files": chunk})
+
+    def loaded_files(self) -> DataFrame:
+        """The `file_name` of every file that has been loaded."""
+        reader = self.spark.read.option("multiLine", True)
+        records = reader.load(_if_present(self._loads), "json", "files array<string>")
+        return records.select(F.explode("files").alias("file_name"))
 
     def requests(self) -> DataFrame:
         """The typed log fields of every request, with `domain`, `file_name` and `log_date`."""
-        return logs.only_requests(self._read()).drop("line", "line_class")
+        return logs.only_requests(self._read()).drop("line", "line_class", "load_id")
 
     def quarantine(self) -> DataFrame:
         """`file_name`, `reason` and `line` of every malformed line."""
@@ -45,10 +61,10 @@ class LogStore:
         return malformed.select("file_name", F.col("line_class").alias("reason"), "line")
 
     def _read(self) -> DataFrame:
-        nothing = _to_stored_form(self.spark.createDataFrame([], "file_name string, line string"))
-        if not self._lines.names():
-            return nothing
-        return self.spark.read.schema(nothing.schema).parquet(self._lines.path)
+        recorded = [name.removesuffix(".json") for name in self._loads.names()]
+        with overridden(self.spark, listing_settings(self.spark)):
+            lines = self.spark.read.load(_if_present(self._lines), "parquet", _SCHEMA)
+        return lines.where(F.col("load_id").isin(recorded))
 
 
 def summarize_load(requests: DataFrame) -> DataFrame:
@@ -67,7 +83,11 @@ def summarize_load(requests: DataFrame) -> DataFrame:
     )
 
 
-def _to_stored_form(lines: DataFrame) -> DataFrame:
+def _if_present(folder: Location) -> list[str]:
+    return [folder.path] if folder.exists() else []
+
+
+def _to_stored_form(lines: DataFrame, load_id: str) -> DataFrame:
     classified = logs.classify_lines(logs.drop_directives(lines)).drop("field_count")
     laid_out = classified.withColumns(
         {
@@ -76,4 +96,5 @@ def _to_stored_form(lines: DataFrame) -> DataFrame:
         }
     )
     # Gathers the stray lines of a quiet date in one file, and splits a busy date over many tasks.
-    return laid_out.hint("rebalance", "line_class", "log_date")
+    balanced = laid_out.hint("rebalance", "line_class", "log_date")
+    return balanced.withColumn("load_id", F.lit(load_id))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.errors import InvalidArgumentError
@@ -31,26 +31,22 @@ class BillingInput:
     rejected: dict[str, DataFrame]
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, input_dir: str, builtin_countries: bool = False
-    ) -> "BillingInput":
+    def from_folder(cls, folder: Location, builtin_countries: bool = False) -> "BillingInput":
         """Read a folder of gzip logs with the registry and, unless built in, the country map."""
-        folder = Location(spark, input_dir)
         registry_lines = _read_required(folder / REGISTRY_FILE)
         rejected = {REGISTRY_FILE: rejected_registry_lines(registry_lines)}
         if builtin_countries:
-            countries = default_country_map(spark)
+            countries = default_country_map(folder.spark)
         else:
             country_lines = _read_required(folder / COUNTRY_FILE)
             countries = country_map(country_lines, file_order="position")
             rejected[COUNTRY_FILE] = rejected_country_lines(country_lines)
-        log_lines = read_log_lines(spark, folder.path)
+        log_lines = read_log_lines(folder.spark, folder.path)
         return cls(log_lines, registrations(registry_lines), countries, rejected)
 
     @classmethod
-    def from_warehouse(cls, spark: SparkSession, data_dir: str) -> "BillingInput":
+    def from_warehouse(cls, warehouse: Warehouse) -> "BillingInput":
         """Read the same input from the warehouse's line tables."""
-        warehouse = Warehouse(spark, data_dir)
         rejected = {
             REGISTRY_FILE: rejected_registry_lines(warehouse.table("registry_lines")),
             COUNTRY_FILE: rejected_country_lines(warehouse.table("country_lines")),

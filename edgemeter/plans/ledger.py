@@ -26,7 +26,7 @@ class ChargeLedger:
     """The winning event of each charge: latest run, then greatest value, then greatest event id.
 
     A charge also remembers the runs that billed it, so merging a run twice, under whatever id, or
-    merging runs out of order gives the same charges. They are bucketed by period, and a merge
+    merging runs out of order gives the same ledger. Charges are bucketed by period, and a merge
     rewrites only the buckets of the periods that it bills.
     """
 
@@ -35,8 +35,9 @@ class ChargeLedger:
         self._quarantine = StoredTable(location / "quarantine", TABLE_SCHEMAS["billing_ledger"])
 
     def merge_runs(self, merge_id: str, events: DataFrame) -> None:
-        """Merge events that carry their `run_at`. Those that hold a null are quarantined."""
-        self._quarantine.append(merge_id, events.where(~is_whole_event()))
+        """Merge all events of some runs. Those that hold a null are quarantined, run by run."""
+        run_name = F.regexp_replace(F.col("run_at").cast("string"), r"\D", "")
+        self._quarantine.replace(merge_id, events.where(~is_whole_event()), run_name)
         candidates = events.where(is_whole_event()).select(
             *_CHARGE, "run_at", "value", "event_id", F.array("run_at").alias("run_times")
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from edgemeter.defaults import BILLING_MONTH
 from edgemeter.operators.joins import join_lookup
 from edgemeter.period import Period
+from edgemeter.settings import listing_settings, overridden
 from edgemeter.sinks.tables import write_table
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
@@ -22,7 +23,7 @@ def write_project_logs(requests: DataFrame, registrations: DataFrame, output: Lo
     says which `project_id` each name stands for. A rerun replaces both.
     """
     owners = registrations.withColumn("project", _folder_name(F.col("project_id")))
-    write_table(owners.select("project", "project_id").distinct(), output, _INDEX)
+    write_table(owners.select("project", "project_id").distinct(), output, _INDEX, replace=True)
     (
         join_lookup(requests, owners.select("domain", "project").distinct(), "domain")
         .select("line", "project")
@@ -38,7 +39,8 @@ def write_project_logs(requests: DataFrame, registrations: DataFrame, output: Lo
 def read_project_logs(output: Location) -> DataFrame:
     """`project_id` and `line` of everything in an export."""
     spark = output.spark
-    lines = spark.read.schema("line string, project string").text((output / _LOGS).path)
+    with overridden(spark, listing_settings(spark)):
+        lines = spark.read.schema("line string, project string").text((output / _LOGS).path)
     index = spark.read.schema("project string, project_id string").parquet((output / _INDEX).path)
     return join_lookup(lines, index, "project", how="left").select("project_id", "line")
 

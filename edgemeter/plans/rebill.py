@@ -21,7 +21,8 @@ def rebill(folder: RunFolder, period: Period, totals: DataFrame) -> DataFrame:
 
     The registrations stay those that the period was billed for. The new snapshot is kept as a
     revision beside the earlier ones, with the table `adjustments`, which is returned: one row per
-    event whose value changed, with `first_value`, `final_value` and their difference.
+    event whose value changed, with `first_value`, `final_value` and their difference. The events
+    get fresh UUIDs, so that no receiver takes a corrected one for a repeat.
     """
     billed = folder.snapshot(period)
     if billed is None:
@@ -44,7 +45,7 @@ def rebill(folder: RunFolder, period: Period, totals: DataFrame) -> DataFrame:
         .where(F.col("adjustment") != 0)
     )
     revision = folder.next_revision()
-    adjustments = write_table(changed, revision.root, "adjustments")
+    adjustments = write_table(changed, revision.root, "adjustments", replace=True)
     revision.save_snapshot(both, billed.period, billed.file_format)
     folder.publish()
     return adjustments

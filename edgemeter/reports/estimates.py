@@ -101,6 +101,8 @@ def estimate_heavy_clients(requests: DataFrame, share: float = 0.002) -> DataFra
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(accumulate.alias("sketch"), F.count("*").alias("requests"))
+        # A group, because the combining function fails on the empty input of a global aggregate.
+        .groupBy(F.lit("all"))
         .agg(combine.alias("sketch"), F.sum("requests").alias("total_requests"))
         .select(F.inline(frequent).alias("client_ip", "estimated_requests"), "total_requests")
         .where(F.col("estimated_requests") >= 0.75 * share * F.col("total_requests"))

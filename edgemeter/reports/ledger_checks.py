@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from edgemeter.functions.fields import period_bound
 from edgemeter.functions.times import second_number
 from edgemeter.model import METRICS, REGIONS
+from edgemeter.operators.columns import with_column_once
 from edgemeter.operators.events import event_kinds, is_whole_event
 from edgemeter.sources.warehouse import Warehouse
 
@@ -42,17 +43,6 @@ def check_coverage(events: DataFrame) -> DataFrame:
     never or again. A `reversed` period ends before it starts and affects no other. The window sees
     one row per period, however many events and reruns there are.
     """
-    periods = (
-        events.where(is_whole_event())
-        .select(
-            "project_id",
-            "domain",
-            period_bound(F.col("start_date")).alias("period_start"),
-            period_bound(F.col("end_date")).alias("period_end"),
-        )
-        .dropna()
-        .distinct()
-    )
     start, end = second_number(F.col("period_start")), second_number(F.col("period_end"))
     earlier = (
         Window.partitionBy("project_id", "domain")
@@ -61,7 +51,8 @@ def check_coverage(events: DataFrame) -> DataFrame:
     )
     billed_through, finding = F.col("billed_through"), F.col("finding")
     return (
-        periods.withColumn("billed_through", F.max(F.when(start <= end, end)).over(earlier))
+        _billed_periods(events)
+        .withColumn("billed_through", F.max(F.when(start <= end, end)).over(earlier))
         .withColumn(
             "finding",
             F.when(end < start, "reversed")
@@ -83,3 +74,16 @@ def check_coverage(events: DataFrame) -> DataFrame:
 def ledger_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds billed twice or never, because a domain's periods overlap or leave gaps."""
     return check_coverage(Warehouse(spark, data_dir).table("billing_ledger"))
+
+
+def _billed_periods(events: DataFrame) -> DataFrame:
+    """The distinct readable periods of each project and domain. A time has only one spelling."""
+    return (
+        events.where(is_whole_event())
+        .select("project_id", "domain", "start_date", "end_date")
+        .distinct()
+        .transform(with_column_once, "period_start", period_bound(F.col("start_date")))
+        .transform(with_column_once, "period_end", period_bound(F.col("end_date")))
+        .drop("start_date", "end_date")
+        .dropna()
+    )

@@ -1,6 +1,7 @@
 WITH totals AS (
     SELECT domain, method,
-           if(status BETWEEN 100 AND 599, left(status::VARCHAR, 1) || 'xx', 'other') AS status_class,
+           if(status BETWEEN 100 AND 599, left(status::VARCHAR, 1) || 'xx', 'other')
+               AS status_class,
            count(*) AS request_count, sum(bytes)::BIGINT AS bytes_out
     FROM feed_requests WHERE in_month GROUP BY ALL
 )

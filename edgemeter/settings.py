@@ -1,5 +1,8 @@
 """Deployment settings, read from the Spark session so that `--conf` reaches every job."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HOST_SUFFIX = "spark.edgemeter.hostSuffix"
@@ -22,3 +25,25 @@ def log_file_prefix(spark: SparkSession) -> str:
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which a lookup table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT, str(10 * 2**20)))
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many paths in one wave of tasks. By default each path gets a task of its own."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. A stream started in it keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,12 +1,15 @@
-"""Plain Parquet outputs that each run replaces."""
+"""Plain Parquet outputs."""
 
 from pyspark.sql import DataFrame
 
 from edgemeter.storage.location import Location
 
 
-def write_table(rows: DataFrame, output: Location, name: str) -> DataFrame:
-    """Write `rows` as the table `name` in an output folder, and return what was written."""
+def write_table(rows: DataFrame, output: Location, name: str, replace: bool = False) -> DataFrame:
+    """Write `rows` as the table `name` in an output folder, and return what was written.
+
+    An existing table is an error, unless the job is one that has to `replace` its own output.
+    """
     table = output / name
-    rows.write.parquet(table.path, mode="overwrite")
+    rows.write.parquet(table.path, mode="overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from edgemeter import settings
 from edgemeter.storage.location import Location
@@ -53,7 +54,7 @@ def read_archives(spark: SparkSession, log_dir: str) -> DataFrame:
     unpacked = (
         spark.createDataFrame(paths)
         .repartition(tasks)
-        .mapInArrow(partial(_unpack_all, file_system), "file_name string, line binary, intact boolean")
+        .mapInArrow(partial(_unpack_all, file_system), from_arrow_schema(_BLOCK_SCHEMA))
     )
     return unpacked.withColumn("line", F.col("line").cast("string"))
 
@@ -84,4 +85,5 @@ def _unpack(name: str, archive: pa.NativeFile) -> Iterator[pa.RecordBatch]:
 
 
 def _rows(name: str, lines: list[bytes | None], intact: bool | None) -> pa.RecordBatch:
-    return pa.record_batch([[name] * len(lines), lines, [intact] * len(lines)], schema=_BLOCK_SCHEMA)
+    columns = [pa.repeat(name, len(lines)), lines, [intact] * len(lines)]
+    return pa.record_batch(columns, schema=_BLOCK_SCHEMA)

@@ -4,8 +4,8 @@ The rule: every ISO 3166-1 country, and the European Union, is billed in EMEA, u
 here under another region or as having none.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _DEFAULT_REGION = "EMEA"
 _EUROPEAN_UNION = "EU"
@@ -36,7 +36,5 @@ def default_country_map(spark: SparkSession) -> DataFrame:
     regions = dict.fromkeys(sorted(codes), _DEFAULT_REGION)
     for region, listed in _OTHER_REGIONS.items():
         regions.update(dict.fromkeys(listed.split(), region))
-    unquoted = spark.createDataFrame(list(regions.items()), "country string, region string")
-    quoted = unquoted.withColumn("country", F.format_string('"%s"', "country"))
-    # The limit cuts nothing. It tells Spark how small the table is, so that joins broadcast it.
-    return quoted.coalesce(1).limit(len(regions))
+    quoted = [f'"{code}"' for code in regions]
+    return spark.createDataFrame(pa.table({"country": quoted, "region": list(regions.values())}))

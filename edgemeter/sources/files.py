@@ -6,7 +6,7 @@ belong to country codes and turn empty fields into null.
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter import settings
@@ -18,15 +18,19 @@ REGISTRY_FILE = "domains_map.tsv"
 COUNTRY_FILE = "country_map.tsv"
 
 
-def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
-    """`file_name` and `line` for every line of the log files in a folder; strays stay unopened."""
-    return _with_file_name(spark.read.text(log_dir, pathGlobFilter=_log_file_glob(spark)))
+def list_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The `file_name` of each log file in a folder that has any bytes. No file is opened."""
+    files = spark.read.load(log_dir, "binaryFile", pathGlobFilter=_log_file_glob(spark))
+    return files.select(_file_name())
+
 
+def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
+    """`file_name` and `line` for every line of the log files in a folder.
 
-def stream_log_lines(spark: SparkSession, log_dir: str, files_per_batch: int) -> DataFrame:
-    """Like `read_log_lines`, as a stream that takes each file once, however old it is."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _with_file_name(reader.text(log_dir, pathGlobFilter=_log_file_glob(spark)))
+    Stray files stay unopened, and so do those that a filter on `file_name` rules out.
+    """
+    text = spark.read.text(log_dir, pathGlobFilter=_log_file_glob(spark))
+    return text.select(_file_name(), F.col("value").alias("line"))
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +51,7 @@ def read_country_map(spark: SparkSession, path: str, report_dir: str | None = No
     lines = read_ordered_lines(spark, path)
     if report_dir is not None:
         report = Location(spark, report_dir) / "rejected-country-lines"
-        rejected_country_lines(lines).write.parquet(report.path, mode="overwrite")
+        rejected_country_lines(lines).write.parquet(report.path)
     return country_map(lines, file_order="position").select("country", "region", "mappings")
 
 
@@ -61,7 +65,8 @@ def _log_file_glob(spark: SparkSession) -> str:
     return f"{literal_prefix}*{settings.LOG_FILE_SUFFIX}"
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    # Spark reports the name percent-encoded, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line"))
+def _file_name() -> Column:
+    """Spark reports the name percent-encoded, with a plus sign that stands for itself."""
+    encoded = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")

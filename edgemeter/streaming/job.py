@@ -1,35 +1,43 @@
 """What the streaming jobs share: reading a folder as a stream, and running a stream into tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from edgemeter.errors import OutOfOrderFeedError
+from edgemeter.settings import listing_settings, overridden
 from edgemeter.sources.warehouse import TABLE_SCHEMAS
 from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import cached
 
-# State is kept off the heap, and only its changes are written out with each batch.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # State is kept off the heap, and only its changes are written out with each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each task joins its own rows into sessions before the shuffle, which tames a busy robot.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # No job waits for the watermark to publish, so expired state can wait for the next batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The reports of all batches of a run are searched for dropped rows.
+    "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
 }
 
 
 def read_stream(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1_000
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = 1_000
 ) -> DataFrame:
     """Parquet files that arrive in `inbox`, oldest first, by the schema of a warehouse table."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(inbox)
+    # By default a file stream passes over files that are a week older than the newest.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox)
 
 
 @dataclass(frozen=True)
@@ -44,7 +52,6 @@ class Flow:
     rows: DataFrame
     store: Callable[[str, DataFrame], None]
     output_mode: str = "append"
-    settings: dict[str, str] = field(default_factory=dict)
 
 
 class StreamJob(ABC):
@@ -55,7 +62,7 @@ class StreamJob(ABC):
 
     def __init__(self, output: Location, state_partitions: int | None = None) -> None:
         self.output = output
-        self._settings = dict(_STATE_SETTINGS)
+        self._settings = _STREAM_SETTINGS | listing_settings(output.spark)
         if state_partitions is not None:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
 
@@ -69,16 +76,14 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process, batch by batch, whatever has arrived since the last run, and then stop."""
-        queries: list[StreamingQuery] = []
-        try:
+        with overridden(self.output.spark, self._settings), ExitStack() as running:
+            queries = []
             for flow in self.flows(stream):
                 queries.append(self._start(flow))
+                running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
                 _require_nothing_dropped(query)
-        finally:
-            for query in queries:
-                query.stop()
 
     def checkpoint(self, flow_name: str) -> Location:
         return self.output / "checkpoints" / flow_name
@@ -90,30 +95,16 @@ class StreamJob(ABC):
                 batch.count()
                 flow.store(f"batch-{batch_no}", batch)
 
-        writer = flow.rows.writeStream.outputMode(flow.output_mode).foreachBatch(store)
-        with _session_settings(self.output.spark, self._settings | flow.settings):
-            return writer.trigger(availableNow=True).start(
-                checkpointLocation=self.checkpoint(flow.name).path
-            )
+        return (
+            flow.rows.writeStream.outputMode(flow.output_mode)
+            .foreachBatch(store)
+            .option("checkpointLocation", self.checkpoint(flow.name).path)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def _require_nothing_dropped(query: StreamingQuery) -> None:
     operators = (state for progress in query.recentProgress for state in progress.stateOperators)
     if any(state.numRowsDroppedByWatermark for state in operators):
         raise OutOfOrderFeedError("records arrived behind the watermark and were not counted")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the caller's can be put back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

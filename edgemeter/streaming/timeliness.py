@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.functions.times import to_instant
+from edgemeter.functions.times import to_stream_time
 
 TOLERANCE_SECONDS = 2 * 3600
 
@@ -21,5 +21,5 @@ def timely_with_watermark(requests: DataFrame) -> DataFrame:
     and the next a tolerance behind. Untimely ones go first, so that a request dated years ahead
     cannot move the watermark.
     """
-    timely = requests.where(is_timely()).withColumn("event_time", to_instant(F.col("ts")))
+    timely = requests.where(is_timely()).withColumn("event_time", to_stream_time(F.col("ts")))
     return timely.withWatermark("event_time", f"{2 * TOLERANCE_SECONDS + 1} seconds")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.functions.times import from_instant
+from edgemeter.functions.times import from_stream_time
 from edgemeter.model import LOG_FIELDS
 from edgemeter.operators import logs, usage
 from edgemeter.operators.countries import assign_region
@@ -82,7 +82,7 @@ class HourlyUsage(StreamJob):
         timely = timely_with_watermark(assign_region(requests, self._countries))
         hours = (
             usage.total_usage(timely, F.window("event_time", "1 hour"), "domain", "region")
-            .withColumn("hour_start", from_instant(F.col("window.start")))
+            .withColumn("hour_start", from_stream_time(F.col("window.start")))
             .drop("window")
         )
         untimely = requests.where(~is_timely()).select(*stream.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.functions.times import from_instant
+from edgemeter.functions.times import from_stream_time
 from edgemeter.operators import logs
 from edgemeter.operators.usage import total_usage
 from edgemeter.storage.location import Location
@@ -19,8 +19,6 @@ _SCHEMA = """
 """
 _FLOW = "visits"
 _OPEN = "open"
-# Each task joins its own requests into visits before the shuffle, which tames a busy robot.
-_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 class ClientVisits(StreamJob):
@@ -40,7 +38,7 @@ class ClientVisits(StreamJob):
         timely = timely_with_watermark(requests.where(F.col("client_ip").isNotNull()))
         session = F.session_window("event_time", f"{GAP_MINUTES} minutes")
         closed = _to_visits(total_usage(timely, "domain", "client_ip", session))
-        return [Flow(_FLOW, closed, self._store_closed, settings=_SETTINGS)]
+        return [Flow(_FLOW, closed, self._store_closed)]
 
     def catch_up(self, stream: DataFrame) -> None:
         super().catch_up(stream)
@@ -66,8 +64,8 @@ def _to_visits(sessions: DataFrame) -> DataFrame:
     return sessions.select(
         "domain",
         "client_ip",
-        from_instant(F.col("session_window.start")).alias("first_ts"),
-        (from_instant(F.col("session_window.end")) - gap).alias("last_ts"),
+        from_stream_time(F.col("session_window.start")).alias("first_ts"),
+        (from_stream_time(F.col("session_window.end")) - gap).alias("last_ts"),
         "request_count",
         "bytes_out",
     )
