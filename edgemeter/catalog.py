@@ -24,6 +24,7 @@ from edgemeter.reports import (
     ownership,
     peaks,
     rankings,
+    repeats,
     traffic,
     trends,
 )
@@ -67,10 +68,12 @@ _JOBS = (
 )
 _AUDITS = (
     deliveries.log_file_audit,
-    deliveries.duplicate_log_files,
-    deliveries.redelivered_usage,
     deliveries.delivery_lag_by_edge,
+    deliveries.edge_log_gaps,
     deliveries.audit_sample,
+    repeats.duplicate_log_files,
+    repeats.redelivered_usage,
+    repeats.overlapping_log_files,
     leakage.reconcile_served_and_billed,
     leakage.unregistered_traffic,
     leakage.near_miss_domains,
@@ -82,6 +85,7 @@ _AUDITS = (
     ownership.linked_projects,
     ledger_checks.ledger_missing_events,
     ledger_checks.ledger_period_coverage,
+    ledger_checks.ledger_rerun_adjustments,
 )
 _REPORTS = (
     accounts.account_usage_rollup,

@@ -8,6 +8,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from edgemeter.catalog import QUERIES
@@ -28,9 +29,10 @@ from edgemeter.sources.files import read_country_map, read_log_lines
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
 from edgemeter.streaming.alerts import UsageAlerts
+from edgemeter.streaming.deduplication import DeduplicatedUsage
 from edgemeter.streaming.job import StreamJob, read_stream
 from edgemeter.streaming.routing import LineRouter
-from edgemeter.streaming.totals import BillingTotals, DeduplicatedUsage, HourlyUsage
+from edgemeter.streaming.totals import BillingTotals, HourlyUsage
 from edgemeter.streaming.visits import ClientVisits
 
 log = logging.getLogger(__name__)
@@ -73,7 +75,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     started = time.monotonic()
     try:
         args.run(spark, args)
-    except MeteringError as error:
+    except (MeteringError, AnalysisException, FileNotFoundError) as error:
+        # Spark reports a missing input or an output that exists already as an analysis error.
         print(f"edgemeter {args.command}: {error}", file=sys.stderr)
         return 1
     log.info("%s finished in %.1f seconds", args.command, time.monotonic() - started)

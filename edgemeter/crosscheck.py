@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries compute, for checking them independently.
 
-The statement of a query lies in the `sql` folder beside its module, under the query's name. It may
-use the warehouse tables, the shared terms in `edgemeter/sql/terms.sql`, and assumes the default
+A query's statements lie in the `sql` folder beside its module. One with a fixed result has a
+statement of its own name. The others have statements for the exact figures that they are judged by.
+All may use the warehouse tables and the terms in `edgemeter/sql/terms.sql`, and assume the default
 dates.
 """
 
@@ -9,14 +10,11 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def duckdb_sql(query: Callable) -> str | None:
-    """A self-contained statement for a query function, or None if its result is not fixed."""
+def duckdb_sql(query: Callable, name: str | None = None) -> str | None:
+    """The self-contained statement `name` beside a query, by default its own; None if absent."""
     package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    return with_terms(statement.read_text("utf-8")) if statement.is_file() else None
-
-
-def with_terms(statement: str) -> str:
-    """Put the shared terms in front of a statement."""
-    terms = (files("edgemeter") / "sql" / "terms.sql").read_text("utf-8")
-    return f"{terms}SELECT * FROM (\n{statement}\n)"
+    statement = files(package) / "sql" / f"{name or query.__name__}.sql"
+    if not statement.is_file():
+        return None
+    terms = files("edgemeter") / "sql" / "terms.sql"
+    return f"{terms.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"

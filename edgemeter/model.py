@@ -52,6 +52,9 @@ EVENT_FIELDS = (
     "value",
 )
 
+# What an event charges for. A later event for the same charge corrects an earlier one.
+CHARGE_FIELDS = ("project_id", "domain", "ssl_type", "start_date", "end_date", "metric", "region")
+
 
 class LineClass:
     """What a log line can turn out to be, and the groups that billing treats alike."""

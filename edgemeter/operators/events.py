@@ -20,6 +20,7 @@ from edgemeter.operators.columns import split_fields
 from edgemeter.operators.ranking import with_position
 from edgemeter.operators.usage import sum_where
 from edgemeter.period import Period
+from edgemeter.storage.scratch import checkpointed
 
 
 def event_kinds() -> Column:
@@ -92,8 +93,8 @@ def with_stable_ids(events: DataFrame, period: Period) -> DataFrame:
 def to_billing_events(snapshot: DataFrame, period: Period, stable_ids: bool = False) -> DataFrame:
     """The complete events of a period's snapshot, with their columns in file order."""
     if stable_ids:
-        # Identical registrations have identical usage, so any order among them will do.
-        ordered = snapshot.withColumn("row_id", F.monotonically_increasing_id())
+        # Identical registrations have identical usage, so any fixed order among them will do.
+        ordered = checkpointed(snapshot.withColumn("row_id", F.monotonically_increasing_id()))
         events = with_stable_ids(unpivot_snapshot(with_occurrence(ordered, "row_id")), period)
     else:
         events = with_random_ids(unpivot_snapshot(snapshot))

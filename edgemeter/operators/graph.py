@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of a component's size, not with its longest chain, and no
-step adds edges or gathers the neighbours of a node in one place.
+number of passes is polylogarithmic in a component's size, however long its chains, and no step adds
+edges or gathers the neighbours of a node in one place.
 """
 
 from pyspark.sql import DataFrame

@@ -6,25 +6,31 @@ from pyspark.sql import functions as F
 from edgemeter import settings
 
 _SALT = "_salt"
-_SALTS = 8
+_FEWEST_SALTS, _MOST_SALTS = 2, 32
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join possibly skewed `rows` to a table with few rows per key. Not for right or full joins.
 
     A lookup within the broadcast limit is sent to every executor, and `rows` stay where they are.
-    A larger one is joined on a salted key. The salt spreads a hot key over several tasks. It also
-    puts a fresh shuffle under both sides, without which adaptive execution could not split those
-    tasks further when the lookup is an aggregate by the same key.
+
+    A larger one is joined on a salted key, which spreads a hot key over several tasks. Each salt
+    costs a copy of the lookup, so there are only as many as it is smaller than `rows`. The salt
+    also puts a fresh shuffle under both sides. Adaptive execution needs that to split the tasks
+    that are still too large, and would not find it under a lookup aggregated by the same key.
     """
-    if _estimated_bytes(lookup) <= settings.broadcast_limit(rows.sparkSession):
+    lookup_bytes = _estimated_bytes(lookup)
+    if lookup_bytes <= settings.broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    salts = min(max(_estimated_bytes(rows) // lookup_bytes, _FEWEST_SALTS), _MOST_SALTS)
     # Unlike a random salt, the partition number is the same when a lost task is run again.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % _SALTS)
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows: that of the input files, before any filter."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size that `explain("cost")` shows, which assumes that no filter or sum removes a row."""
+    if rows.isStreaming:
+        return 2**63
+    return max(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), 1)

@@ -7,6 +7,7 @@ from edgemeter.operators import logs
 from edgemeter.operators.countries import assign_region
 from edgemeter.operators.usage import add_usage, total_usage
 from edgemeter.storage.location import Location
+from edgemeter.storage.scratch import cached
 from edgemeter.storage.table import StoredTable
 
 _KEYS = ("usage_date", "domain", "region")
@@ -27,12 +28,13 @@ class DailyUsageTable:
         """
         requests = logs.only_requests(logs.classify_lines(logs.drop_stray_files(lines)))
         dated = assign_region(requests, countries).withColumn("usage_date", F.to_date("ts"))
-        self._table.merge(
-            delivery_id,
-            total_usage(dated, *_KEYS),
-            partition=F.trunc("usage_date", "month"),
-            combine=lambda rows: rows.groupBy(*_KEYS).agg(*add_usage()),
-        )
+        with cached(total_usage(dated, *_KEYS)) as totals:
+            self._table.merge(
+                delivery_id,
+                totals,
+                partition=F.trunc("usage_date", "month"),
+                combine=lambda rows: rows.groupBy(*_KEYS).agg(*add_usage()),
+            )
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -37,7 +37,7 @@ class LogStore:
     def load(self, log_dir: str, files_per_load: int = 10_000) -> None:
         """Load the log files in `log_dir` that have not been loaded yet; the rest stay unopened."""
         pending = list_log_files(self.spark, log_dir).join(self.loaded_files(), "file_name", "anti")
-        names = (row.file_name for row in pending.toLocalIterator())
+        names = (row.file_name for row in pending.hint("rebalance").toLocalIterator())
         while chunk := list(islice(names, files_per_load)):
             lines = read_log_lines(self.spark, log_dir).where(F.col("file_name").isin(chunk))
             load_id = uuid.uuid4().hex

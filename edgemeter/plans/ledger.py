@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from edgemeter.defaults import LEDGER_OPENING
 from edgemeter.functions.times import timestamp_literal
+from edgemeter.model import CHARGE_FIELDS
 from edgemeter.operators.events import is_whole_event
 from edgemeter.sources.warehouse import TABLE_SCHEMAS, Warehouse
 from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import output_folder
 from edgemeter.storage.table import StoredTable
 
-_CHARGE = ("project_id", "domain", "ssl_type", "start_date", "end_date", "metric", "region")
 _SCHEMA = """
     project_id string, domain string, ssl_type string, start_date string, end_date string,
     metric string, region string, run_at timestamp_ntz, value bigint, event_id string,
@@ -39,7 +39,7 @@ class ChargeLedger:
         run_name = F.regexp_replace(F.col("run_at").cast("string"), r"\D", "")
         self._quarantine.replace(merge_id, events.where(~is_whole_event()), run_name)
         candidates = events.where(is_whole_event()).select(
-            *_CHARGE, "run_at", "value", "event_id", F.array("run_at").alias("run_times")
+            *CHARGE_FIELDS, "run_at", "value", "event_id", F.array("run_at").alias("run_times")
         )
         bucket = F.pmod(F.xxhash64("start_date", "end_date"), F.lit(_PERIOD_BUCKETS))
         self._charges.merge(merge_id, candidates, bucket, _pick_winners)
@@ -47,7 +47,7 @@ class ChargeLedger:
     def charges(self) -> DataFrame:
         """One row per charge, with its winning event and the number of `runs` that issued it."""
         runs = F.size("run_times").cast("bigint").alias("runs")
-        return self._charges.read().select(*_CHARGE, "run_at", "event_id", "value", runs)
+        return self._charges.read().select(*CHARGE_FIELDS, "run_at", "event_id", "value", runs)
 
     def quarantine(self) -> DataFrame:
         return self._quarantine.read()
@@ -74,10 +74,10 @@ def upsert_billing_ledger(
 def _pick_winners(candidates: DataFrame) -> DataFrame:
     return (
         candidates.withColumn("run_time", F.explode("run_times"))
-        .groupBy(*_CHARGE)
+        .groupBy(*CHARGE_FIELDS)
         .agg(
             F.max(F.struct("run_at", "value", "event_id")).alias("winner"),
             F.collect_set("run_time").alias("run_times"),
         )
-        .select(*_CHARGE, "winner.*", "run_times")
+        .select(*CHARGE_FIELDS, "winner.*", "run_times")
     )

@@ -1,22 +1,22 @@
-"""Audits of the delivered log files: what they hold, what came twice and what came late."""
+"""Audits of the delivered log files: what they hold, what came late and what is missing."""
 
 from datetime import datetime
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter.defaults import BILLING_MONTH, DELIVERY_GRACE
 from edgemeter.functions.ranks import percentile_position
-from edgemeter.functions.times import second_number, timestamp_literal
+from edgemeter.functions.times import second_number, seconds_since, timestamp_literal
 from edgemeter.model import LineClass
 from edgemeter.operators import logs
-from edgemeter.operators.joins import join_lookup
-from edgemeter.operators.ranking import top_per_group, with_position, with_running_sum
+from edgemeter.operators.ranking import top_per_group, with_running_sum
 from edgemeter.operators.usage import sum_where
 from edgemeter.period import Period
 from edgemeter.sources.warehouse import Warehouse
-from edgemeter.storage.scratch import checkpointed, stored
 
+_HOUR_SECONDS = 3600
 _CLASS_COUNTS = {
     "directives": LineClass.DIRECTIVE,
     "blank_lines": LineClass.BLANK,
@@ -50,73 +50,6 @@ def log_file_audit(spark: SparkSession, data_dir: str, period: Period = BILLING_
     return audit_files(Warehouse(spark, data_dir).table("log_lines"), period)
 
 
-def find_copied_files(lines: DataFrame) -> DataFrame:
-    """The files whose lines, directives aside, equal those of an earlier file in the same order.
-
-    A first pass gives each file a checksum that ignores order and so needs no shuffle of lines.
-    Only the files that share theirs are put in order, parsed and compared by SHA-256. Both
-    fingerprints are sums over lines, so no file has to fit in one task.
-    """
-    content = logs.drop_directives(lines).select("file_name", "line_no", "line")
-    suspects = stored(_files_with_same_lines(lines))
-    suspect_lines = join_lookup(content, suspects, "file_name")
-    ordered = with_position(suspect_lines, "position", ["file_name"], ["line_no"])
-    files = checkpointed(
-        logs.classify_lines(ordered)
-        .groupBy("file_name", "arrived_at")
-        .agg(
-            _digest_sum(F.concat_ws(":", "position", "line")).alias("fingerprint"),
-            F.count("*").alias("line_count"),
-            F.count_if(logs.is_request()).alias("request_count"),
-            sum_where(logs.is_request(), "bytes").alias("bytes_out"),
-        )
-    )
-    originals = files.groupBy("fingerprint").agg(
-        F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("original_file")
-    )
-    return (
-        join_lookup(files, originals, "fingerprint")
-        .where(F.col("file_name") != F.col("original_file"))
-        .select("file_name", "original_file", "line_count", "request_count", "bytes_out")
-    )
-
-
-def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log files that were delivered again under another name and would be billed twice."""
-    return find_copied_files(Warehouse(spark, data_dir).log_lines())
-
-
-def measure_redelivery(requests: DataFrame) -> DataFrame:
-    """Per domain, the usage that is counted again because a line stands in several files.
-
-    Identical lines in one file are separate requests, so a line's true count is the most times it
-    stands in any one file. Lines are shuffled as their SHA-256 digest, a fraction of their size.
-    """
-    line = ("domain", "bytes", "digest")
-    return (
-        requests.withColumn("digest", F.unhex(F.sha2("line", 256)))
-        .groupBy(*line, "file_name")
-        .count()
-        .groupBy(*line)
-        .agg(F.sum("count").alias("seen"), (F.sum("count") - F.max("count")).alias("excess"))
-        .groupBy("domain")
-        .agg(
-            F.sum("seen").alias("request_count"),
-            F.sum(F.col("seen") * F.col("bytes")).alias("bytes_out"),
-            F.sum("excess").alias("excess_requests"),
-            F.sum(F.col("excess") * F.col("bytes")).alias("excess_bytes"),
-        )
-        .where(F.col("excess_requests") > 0)
-    )
-
-
-def redelivered_usage(
-    spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH
-) -> DataFrame:
-    """The usage per domain that is billed again because log lines arrived more than once."""
-    return measure_redelivery(Warehouse(spark, data_dir).logged_requests(period))
-
-
 def measure_delivery_lag(requests: DataFrame, closes_at: datetime) -> DataFrame:
     """Per edge, the exact median, 95th percentile and maximum of seconds from request to delivery.
 
@@ -157,6 +90,40 @@ def delivery_lag_by_edge(
     return measure_delivery_lag(requests, period.closes_at(DELIVERY_GRACE))
 
 
+def find_log_gaps(requests: DataFrame, period: Period, min_expected: int = 20) -> DataFrame:
+    """The runs of hours in a period for which an edge that has logs delivered no request.
+
+    `expected_requests` is what the edge would have logged at the rate of its other hours. Gaps in
+    which it is under `min_expected` are taken for chance. The window sees one row per hour.
+    """
+    hour = F.floor(seconds_since(period.start, F.col("ts")) / _HOUR_SECONDS)
+    hourly = requests.groupBy("edge", hour.alias("hour")).count()
+    edge = Window.partitionBy("edge")
+    in_time = edge.orderBy("hour")
+    next_hour = F.lead("hour", default=ceil(period.seconds / _HOUR_SECONDS)).over(in_time)
+    gap_after = F.struct((F.col("hour") + 1).alias("start"), next_hour.alias("end"))
+    gap_at_start = F.struct(F.lit(0).alias("start"), F.col("hour").alias("end"))
+    gaps = F.array(gap_after, F.when(F.row_number().over(in_time) == 1, gap_at_start))
+    silent_from = timestamp_literal(period.start) + F.col("start").cast("interval hour")
+    silent_hours = F.col("end") - F.col("start")
+    return (
+        hourly.withColumns({"gaps": gaps, "usual": F.avg("count").over(edge)})
+        .select("edge", "usual", F.inline("gaps"))
+        .select(
+            "edge",
+            silent_from.alias("silent_from"),
+            silent_hours.alias("silent_hours"),
+            (F.col("usual") * silent_hours).alias("expected_requests"),
+        )
+        .where(F.col("expected_requests") >= min_expected)
+    )
+
+
+def edge_log_gaps(spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH) -> DataFrame:
+    """The hours for which an edge site's logs seem to be missing, and so would go unbilled."""
+    return find_log_gaps(Warehouse(spark, data_dir).logged_requests(period), period)
+
+
 def draw_audit_sample(requests: DataFrame, size: int = 20) -> DataFrame:
     """Per domain, the `size` requests with the smallest SHA-256 of `<file_name>:<line_no>`.
 
@@ -174,22 +141,3 @@ def draw_audit_sample(requests: DataFrame, size: int = 20) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH) -> DataFrame:
     """A reproducible, weighted sample of each domain's log lines, for billing disputes."""
     return draw_audit_sample(Warehouse(spark, data_dir).logged_requests(period))
-
-
-def _files_with_same_lines(lines: DataFrame) -> DataFrame:
-    """`file_name` and `arrived_at` of the files that seem to hold another's lines in some order."""
-    line_hash = F.when(~logs.is_directive(), F.xxhash64("line").cast("decimal(20)"))
-    files = checkpointed(
-        lines.groupBy("file_name").agg(
-            F.sum(line_hash).alias("checksum"), F.min("delivered_at").alias("arrived_at")
-        )
-    )
-    shared = files.groupBy("checksum").count().where(F.col("count") > 1)
-    return join_lookup(files, shared, "checksum", how="left_semi").drop("checksum")
-
-
-def _digest_sum(text: Column) -> Column:
-    """The sum of the SHA-256 digests of a group's texts, in four lanes of 60 bits."""
-    digest = F.sha2(text, 256)
-    lanes = (F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16, 31, 46))
-    return F.array(*(F.sum(lane.cast("decimal(20)")) for lane in lanes))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgemeter.functions.fields import period_bound
 from edgemeter.functions.times import second_number
-from edgemeter.model import METRICS, REGIONS
+from edgemeter.model import CHARGE_FIELDS, METRICS, REGIONS
 from edgemeter.operators.columns import with_column_once
 from edgemeter.operators.events import event_kinds, is_whole_event
 from edgemeter.sources.warehouse import Warehouse
@@ -76,6 +76,29 @@ def ledger_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_coverage(Warehouse(spark, data_dir).table("billing_ledger"))
 
 
+def measure_corrections(events: DataFrame) -> DataFrame:
+    """Per run, project, period and metric, how the run changed the charges that it issued again.
+
+    As in the merged ledger, a run that issued a charge several times counts with its greatest
+    value. The window sees one row per run of a charge.
+    """
+    by_run = Window.partitionBy(*CHARGE_FIELDS).orderBy("run_at")
+    return (
+        events.where(is_whole_event())
+        .groupBy(*CHARGE_FIELDS, "run_at")
+        .agg(F.max("value").alias("value"))
+        .withColumn("change", F.col("value") - F.lag("value").over(by_run))
+        .where(F.col("change") != 0)
+        .groupBy("run_at", "project_id", "start_date", "end_date", "metric")
+        .agg(F.count("*").alias("changed_events"), F.sum("change").alias("adjustment"))
+    )
+
+
+def ledger_rerun_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each rerun changed what a project had been billed for a period."""
+    return measure_corrections(Warehouse(spark, data_dir).table("billing_ledger"))
+
+
 def _billed_periods(events: DataFrame) -> DataFrame:
     """The distinct readable periods of each project and domain. A time has only one spelling."""
     return (

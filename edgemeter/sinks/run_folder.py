@@ -50,7 +50,9 @@ class RunFolder:
         if saved is None:
             raise UnfinishedOutputError(f"{self.root} holds no finished snapshot")
         if not self.is_published():
-            write_event_files(to_billing_events(saved.read(), saved.period, stable_ids), self.root)
+            # Snapshot files are mostly zeros, and so small that each would give a task too much.
+            snapshot = saved.read().hint("rebalance")
+            write_event_files(to_billing_events(snapshot, saved.period, stable_ids), self.root)
             self._publication.write_json({"snapshot_id": saved.snapshot_id})
 
     def events(self) -> DataFrame:

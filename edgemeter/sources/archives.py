@@ -4,6 +4,7 @@ Spark's text reader either fails on a damaged archive or skips its remainder wit
 which files are whole, the tasks here unpack them with Python, a bounded block at a time.
 """
 
+import codecs
 import gzip
 import re
 import sys
@@ -77,13 +78,20 @@ def _unpack(name: str, archive: pa.NativeFile) -> Iterator[pa.RecordBatch]:
     intact = archive.size() > 0
     try:
         with gzip.open(archive) as text:
-            while block := text.read(_TEXT_BYTES_PER_BLOCK) + text.readline():
+            # Like Spark's reader, take a byte order mark for no part of the first line.
+            block = _read_block(text).removeprefix(codecs.BOM_UTF8)
+            while block:
                 yield _rows(name, block.splitlines(), None)
+                block = _read_block(text)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         intact = False
     yield _rows(name, [None], intact)
 
 
+def _read_block(text: gzip.GzipFile) -> bytes:
+    return text.read(_TEXT_BYTES_PER_BLOCK) + text.readline()
+
+
 def _rows(name: str, lines: list[bytes | None], intact: bool | None) -> pa.RecordBatch:
     columns = [pa.repeat(name, len(lines)), lines, [intact] * len(lines)]
     return pa.record_batch(columns, schema=_BLOCK_SCHEMA)

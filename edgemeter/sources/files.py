@@ -6,6 +6,7 @@ belong to country codes and turn empty fields into null.
 
 import re
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,7 @@ COUNTRY_FILE = "country_map.tsv"
 
 def list_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
     """The `file_name` of each log file in a folder that has any bytes. No file is opened."""
-    files = spark.read.load(log_dir, "binaryFile", pathGlobFilter=_log_file_glob(spark))
-    return files.select(_file_name())
+    return _read_log_files(Location(spark, log_dir), "binaryFile").select(_file_name())
 
 
 def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
 
     Stray files stay unopened, and so do those that a filter on `file_name` rules out.
     """
-    text = spark.read.text(log_dir, pathGlobFilter=_log_file_glob(spark))
+    text = _read_log_files(Location(spark, log_dir), "text")
     return text.select(_file_name(), F.col("value").alias("line"))
 
 
@@ -60,9 +60,17 @@ def read_domain_registry(spark: SparkSession, path: str) -> DataFrame:
     return registry_findings(read_ordered_lines(spark, path))
 
 
-def _log_file_glob(spark: SparkSession) -> str:
+def _read_log_files(folder: Location, file_format: str) -> DataFrame:
+    spark = folder.spark
     literal_prefix = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", settings.log_file_prefix(spark))
-    return f"{literal_prefix}*{settings.LOG_FILE_SUFFIX}"
+    glob = f"{literal_prefix}*{settings.LOG_FILE_SUFFIX}"
+    try:
+        return spark.read.load(folder.path, file_format, pathGlobFilter=glob)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "CONFLICTING_DIRECTORY_STRUCTURES":
+            raise
+        # A subfolder holds a partitioned table. Naming the files avoids it, at a lookup per file.
+        return spark.read.load((folder / glob).path, file_format)
 
 
 def _file_name() -> Column:

@@ -78,6 +78,23 @@ month_events AS (
            if(metric = 'bandwidthOut', bytes_out, request_count) AS value
     FROM month_snapshot JOIN event_kinds USING (region)
 ),
+stable_ids AS (
+    SELECT
+        line_no, metric, region,
+        dense_rank() OVER (PARTITION BY domain, account_ref, ssl_type, project_id ORDER BY line_no)
+            AS occurrence,
+        sha256(concat_ws(chr(9), domain, account_ref, ssl_type, project_id, occurrence, metric,
+                         region, '2024-03-01T00:00:00Z/2024-03-31T23:59:59Z')) AS h,
+        format('{}-{}-8{}-8{}-{}', h[1:8], h[9:12], h[14:16], h[18:20], h[21:32]) AS event_id,
+        format('{}-{}-8{}-8{}-{}', h[33:40], h[41:44], h[46:48], h[50:52], h[53:64]) AS resource_id
+    FROM registrations CROSS JOIN event_kinds
+),
+identified_events AS (
+    SELECT metric, event_id, project_id, resource_id, domain, 'CDN' AS offer_model,
+           '2024-03-01T00:00:00Z' AS start_date, '2024-03-31T23:59:59Z' AS end_date,
+           region, ssl_type, value
+    FROM month_events JOIN stable_ids USING (line_no, metric, region)
+),
 feed_records AS (
     SELECT
         access_log.*,

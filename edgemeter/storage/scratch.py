@@ -30,16 +30,14 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `checkpointed`, but as Parquet: readers can prune it, and joins see its true size."""
     spark = rows.sparkSession
     table = scratch_folder(spark, "table") / "rows"
-    rows.write.partitionBy(*partition_by).parquet(table.path)
+    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+    laid_out.write.partitionBy(*partition_by).parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.storage.location import Location
-from edgemeter.storage.scratch import cached
 
 _PARTITION = "part"
 
@@ -59,14 +58,14 @@ class StoredTable:
         last = self._last_commit()
         if change_id in last.changes:
             return
-        version = f"{len(last.changes) + 1:010d}"
+        version = len(last.changes) + 1
         folder = f"data/{version}-{uuid.uuid4().hex}"
         target = self.location / folder
         rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(target.path)
         kept = {name: path for name, path in last.partitions.items() if name not in emptying}
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in target.names()}
         commit = _Commit([*last.changes, change_id], kept | written)
-        (self.location / "commits" / f"{version}.json").write_json(asdict(commit))
+        self._commit_file(version).write_json(asdict(commit))
 
     def merge(
         self,
@@ -77,14 +76,15 @@ class StoredTable:
     ) -> None:
         """Upsert: `combine` reduces the stored and the new rows together to one row per key.
 
-        Only the partitions that `rows` touch are read and written. Their names are collected, so
-        `partition` must have a bounded range, such as a calendar unit or a bucket number.
+        Only the partitions that `rows` touch are read and written. A first pass over `rows`
+        collects their names, so costly rows should be cached, and `partition` must have a bounded
+        range, such as a calendar unit or a bucket number.
         """
         if change_id in self.applied_changes():
             return
-        with cached(rows):
-            touched = {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}
-            self.replace(change_id, combine(self.read(touched).unionByName(rows)), partition)
+        touched = {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}
+        merged = combine(self.read(touched).unionByName(rows)).withColumn(_PARTITION, partition)
+        self.replace(change_id, merged.hint("rebalance", _PARTITION), F.col(_PARTITION))
 
     def superseded_folders(self) -> list[str]:
         """Folders with no current row. They are left for a retention policy to remove."""
@@ -93,6 +93,8 @@ class StoredTable:
         return [(data / name).path for name in data.names() if name not in current]
 
     def _last_commit(self) -> _Commit:
-        commits = self.location / "commits"
-        names = commits.names()
-        return _Commit(**(commits / names[-1]).read_json()) if names else _Commit()
+        version = (self.location / "commits").count("*.json")
+        return _Commit(**self._commit_file(version).read_json()) if version else _Commit()
+
+    def _commit_file(self, version: int) -> Location:
+        return self.location / "commits" / f"{version:010d}.json"

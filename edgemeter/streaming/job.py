@@ -15,11 +15,12 @@ from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import cached
 
 _STREAM_SETTINGS = {
-    # State is kept off the heap, and only its changes are written out with each batch.
+    # State is kept off the heap, only its changes are saved, and its rows are not counted.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task joins its own rows into sessions before the shuffle, which tames a busy robot.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # No job waits for the watermark to publish, so expired state can wait for the next batch.

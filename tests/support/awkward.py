@@ -120,6 +120,7 @@ def _log_lines(random: Random) -> list[dict]:
         "cdnedge_reversed.gz": first[::-1],
         "cdnedge_cut=short.gz": second[:-7],
         "cdnedge_doubled.gz": first * 2,
+        "cdnedge_byte_order_mark.gz": [f"\ufeff{log_line()}", log_line()],
         "cdnedge_steady.gz": [*steady, "#End"],
         **dict.fromkeys(("CDNEDGE_1.gz", "cdnedge_1.gz.tmp", "_cdnedge.gz", "other.log"), second),
     }

@@ -2,14 +2,14 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from edgemeter.crosscheck import with_terms
+from edgemeter.crosscheck import duckdb_sql
 from edgemeter.model import METRICS
 from edgemeter.sources.warehouse import TABLE_SCHEMAS
 
@@ -32,17 +32,12 @@ def assert_rows(actual: DataFrame, *expected: tuple) -> None:
     assert bag(actual) == bag(expected)
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a complete DuckDB statement on a warehouse."""
+def run_sql(data_dir: str, query: Callable, name: str | None = None) -> pa.Table:
+    """Run a query's own DuckDB statement, or a named one beside it, on a warehouse."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(statement).to_arrow_table()
-
-
-def ask(data_dir: str, statement: str) -> pa.Table:
-    """Run a DuckDB statement that uses the shared terms."""
-    return run_sql(data_dir, with_terms(statement))
+        for table in TABLE_SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(duckdb_sql(query, name)).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:

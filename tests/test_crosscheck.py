@@ -6,17 +6,17 @@ from edgemeter.catalog import QUERIES
 from edgemeter.crosscheck import duckdb_sql
 from tests.support.results import assert_same_table, run_sql
 
-STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := duckdb_sql(query))}
+FIXED_RESULTS = [name for name, query in QUERIES.items() if duckdb_sql(query)]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", FIXED_RESULTS)
 def test_query_agrees_with_its_statement(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, QUERIES[name]))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", FIXED_RESULTS)
 def test_awkward_warehouse_gives_the_query_something_to_find(awkward_dir, name):
-    assert run_sql(awkward_dir, STATEMENTS[name]).num_rows > 0
+    assert run_sql(awkward_dir, QUERIES[name]).num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)

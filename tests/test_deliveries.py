@@ -23,6 +23,13 @@ def test_log_folder_is_read_without_its_strays(spark, tmp_path):
     assert_rows(read_log_lines(spark, folder), (ODD_NAME, "a"), (ODD_NAME, ""))
 
 
+@pytest.mark.parametrize("subfolder", ["archive", "store/log_date=2024-03-01"])
+def test_log_folder_is_read_without_its_subfolders(spark, tmp_path, subfolder):
+    write_files(tmp_path / subfolder, {"cdnedge_old.gz": ["b"]})
+    folder = write_files(tmp_path, {"cdnedge.gz": ["a"]})
+    assert_rows(read_log_lines(spark, folder), ("cdnedge.gz", "a"))
+
+
 def test_damaged_archives_are_found_and_yield_no_figures(spark, tmp_path):
     whole = gzip.compress(f"#Version\r\n{log_line(size=5)}\n\n{log_line(size=-2)}".encode())
     large = gzip.compress(f"{log_line(size=2)}\n".encode() * 60_000)

@@ -8,7 +8,7 @@ from edgemeter.settings import overridden
 from edgemeter.sources.builtin_countries import default_country_map
 from edgemeter.sources.files import read_country_map, read_domain_registry
 from tests.support.inputs import frame, write_files
-from tests.support.results import ask, assert_rows, bag
+from tests.support.results import assert_rows, bag, run_sql
 
 
 def test_country_file_keeps_quotes_and_reports_what_it_skips(spark, tmp_path):
@@ -61,15 +61,11 @@ def test_builtin_map_follows_tariffs_rather_than_geography(spark):
 
 def test_usage_by_builtin_map_equals_a_plain_lookup(spark, data_dir):
     regions = dict(default_country_map(spark).collect())
-    statement = """
-        SELECT records.domain, if(line_class = 'request', country, NULL), records.bytes
-        FROM usage_records records JOIN logged_lines USING (file_name, line_no)
-        WHERE records.in_month
-    """
     sizes, counts = Counter(), Counter()
-    for domain, country, size in bag(ask(data_dir, statement)).elements():
+    by_country = run_sql(data_dir, builtin_country_map_usage, "usage_by_country")
+    for domain, country, size, count in bag(by_country):
         key = (domain, regions.get(country, "None"))
         sizes[key] += size
-        counts[key] += 1
+        counts[key] += count
     expected = ((*key, sizes[key], count) for key, count in counts.items())
     assert_rows(builtin_country_map_usage(spark, data_dir), *expected)

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from edgemeter.reports import estimates
 from edgemeter.settings import overridden
-from tests.support.results import ask, bag
+from tests.support.results import bag, run_sql
 
 
 def test_distinct_clients_are_close_and_request_counts_exact(spark, data_dir):
-    statement = """
-        SELECT domain, span, date_trunc(span, ts)::DATE, count(*), count(DISTINCT client_ip)
-        FROM feed_requests, (VALUES ('day'), ('week'), ('month')) spans(span)
-        WHERE in_month AND client_ip IS NOT NULL
-        GROUP BY ALL
-    """
-    exact = {row[:4]: row[4] for row in bag(ask(data_dir, statement))}
+    counted = run_sql(data_dir, estimates.approx_unique_clients, "exact_unique_clients")
+    exact = {row[:4]: row[4] for row in bag(counted)}
     estimated = {row[:4]: row[4] for row in bag(estimates.approx_unique_clients(spark, data_dir))}
     assert estimated == pytest.approx(exact, rel=0.05)
 
@@ -35,16 +30,10 @@ def test_client_summaries_stay_small_and_merge_without_double_counting(spark):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    statement = """
-        SELECT ts::DATE AS usage_date, region, measure, list(value ORDER BY value) AS sorted
-        FROM (SELECT *, unnest(['bytes', 'time_taken']) AS measure,
-                     unnest([bytes::DOUBLE, time_taken]) AS value FROM feed_requests)
-        WHERE in_month AND isfinite(value)
-        GROUP BY ALL
-    """
-    exact = ask(data_dir, statement).to_pylist()
+    query = estimates.approx_response_quantiles
+    exact = run_sql(data_dir, query, "sorted_response_measures").to_pylist()
     groups = {(row["usage_date"], row["region"], row["measure"]): row["sorted"] for row in exact}
-    rows = estimates.approx_response_quantiles(spark, data_dir).collect()
+    rows = query(spark, data_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted(groups)
     for row in rows:
         values = groups[row[:3]]
@@ -78,11 +67,8 @@ def assert_heavy_clients(rows, exact: dict[str, int], total: int) -> None:
 
 
 def test_heavy_clients_are_found(spark, data_dir):
-    statement = """
-        SELECT client_ip, count(*) FROM feed_requests
-        WHERE in_month AND client_ip IS NOT NULL GROUP BY ALL
-    """
-    exact = dict(bag(ask(data_dir, statement)).keys())
+    counted = run_sql(data_dir, estimates.approx_heavy_clients, "requests_per_client")
+    exact = dict(bag(counted).keys())
     rows = estimates.approx_heavy_clients(spark, data_dir).collect()
     assert_heavy_clients(rows, exact, sum(exact.values()))
 

@@ -1,26 +1,16 @@
-"""Event identifiers and event files."""
+"""Event identifiers and control totals."""
 
 from edgemeter.defaults import BILLING_DAY, BILLING_MONTH
 from edgemeter.operators.events import summarize_events, to_billing_events
 from edgemeter.period import Period
-from edgemeter.plans.stages import stable_event_ids, with_event_ids, write_billing_events
+from edgemeter.plans.stages import stable_event_ids, with_event_ids
 from edgemeter.sources.warehouse import Warehouse
 from tests.support.inputs import REGISTRY, frame, numbered, write_warehouse
-from tests.support.results import ask, assert_distinct_uuids, assert_rows, assert_same_table, bag
-
-IDS = ("event_id", "resource_id")
+from tests.support.results import assert_distinct_uuids, assert_rows, bag
 
 
 def test_stable_ids_are_unique_even_for_identical_registrations(spark, data_dir):
-    events = stable_event_ids(spark, data_dir)
-    statement = """
-        SELECT line_no, metric, region, domain, project_id,
-               dense_rank() OVER (PARTITION BY domain, account_ref, ssl_type, project_id
-                                  ORDER BY line_no) AS occurrence
-        FROM registrations, event_kinds
-    """
-    assert_same_table(events.drop(*IDS), ask(data_dir, statement))
-    assert_distinct_uuids(events)
+    assert_distinct_uuids(stable_event_ids(spark, data_dir))
 
 
 def test_stable_ids_depend_on_the_registration_and_the_period_alone(spark, tmp_path):
@@ -35,18 +25,6 @@ def test_stable_ids_depend_on_the_registration_and_the_period_alone(spark, tmp_p
     assert not original & ids("other-period", registry, BILLING_DAY)
 
 
-def test_event_files_read_back_as_the_events_that_were_written(spark, data_dir, tmp_path):
-    written = write_billing_events(spark, data_dir, output_dir=str(tmp_path))
-    statement = """
-        SELECT metric, project_id, domain, 'CDN' AS offer_model,
-               '2024-03-01T00:00:00Z' AS start_date, '2024-03-31T23:59:59Z' AS end_date,
-               region, ssl_type, value
-        FROM month_events
-    """
-    assert_same_table(written.drop(*IDS), ask(data_dir, statement))
-    assert bag(written) == bag(with_event_ids(spark, data_dir))
-
-
 def test_a_snapshot_gives_the_same_stable_ids_as_the_registry(spark, awkward_dir):
     snapshot = Warehouse(spark, awkward_dir).snapshot(BILLING_MONTH).drop("line_no")
     events = to_billing_events(snapshot, BILLING_MONTH, stable_ids=True)

@@ -6,22 +6,13 @@ from datetime import date, datetime
 from edgemeter.plans.project_logs import export_project_logs
 from edgemeter.plans.saved_runs import export_snapshot_events, format_billing_lines
 from tests.support.inputs import log_line, numbered, write_warehouse
-from tests.support.results import ask, assert_distinct_uuids, assert_rows, assert_same_table
+from tests.support.results import assert_distinct_uuids, assert_rows, assert_same_table, run_sql
 
 
 def test_saved_snapshots_give_sixteen_events_a_row(spark, data_dir):
-    statement = r"""
-        SELECT
-            metric,
-            regexp_replace(coalesce(COLUMNS(['project_id']), ''), '[\t\r\n]', ' ', 'g'),
-            domain, 'CDN' AS offer_model,
-            usage_date || 'T00:00:00Z' AS start_date, usage_date || 'T23:59:59Z' AS end_date,
-            region, coalesce(ssl_type, '') AS ssl_type,
-            if(metric = 'bandwidthOut', bytes_out, request_count) AS value
-        FROM current_snapshots JOIN event_kinds USING (region)
-    """
     events = export_snapshot_events(spark, data_dir)
-    assert_same_table(events.drop("event_id", "resource_id"), ask(data_dir, statement))
+    expected = run_sql(data_dir, export_snapshot_events, "snapshot_event_values")
+    assert_same_table(events.drop("event_id", "resource_id"), expected)
     assert_distinct_uuids(events)
 
 

@@ -2,12 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from edgemeter.crosscheck import duckdb_sql
 from edgemeter.plans.ledger import ChargeLedger, upsert_billing_ledger
 from edgemeter.plans.registry_history import RegistryHistory, registry_history
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
-from tests.support.results import ask, assert_same_table, file_contents, run_sql
+from tests.support.results import assert_same_table, file_contents, run_sql
 
 
 def test_exports_can_be_merged_in_overlapping_portions(spark, awkward_dir, tmp_path):
@@ -19,7 +18,7 @@ def test_exports_can_be_merged_in_overlapping_portions(spark, awkward_dir, tmp_p
     merged = file_contents(tmp_path)
     history.merge_exports(exports)
     assert file_contents(tmp_path) == merged
-    assert_same_table(history.read(), run_sql(awkward_dir, duckdb_sql(registry_history)))
+    assert_same_table(history.read(), run_sql(awkward_dir, registry_history))
 
 
 def test_runs_can_be_merged_backwards_and_twice(spark, awkward_dir, tmp_path):
@@ -28,6 +27,6 @@ def test_runs_can_be_merged_backwards_and_twice(spark, awkward_dir, tmp_path):
     ledger.merge_runs("newest", events.where(F.year("run_at") == 2024))
     ledger.merge_runs("older", events.where(F.year("run_at") == 2023))
     ledger.merge_runs("all again", events)
-    assert_same_table(ledger.charges(), run_sql(awkward_dir, duckdb_sql(upsert_billing_ledger)))
-    cut_short = ask(awkward_dir, "FROM billing_ledger EXCEPT ALL FROM whole_events")
+    assert_same_table(ledger.charges(), run_sql(awkward_dir, upsert_billing_ledger))
+    cut_short = run_sql(awkward_dir, upsert_billing_ledger, "events_cut_short")
     assert_same_table(ledger.quarantine(), cut_short)

@@ -8,7 +8,7 @@ import pytest
 from edgemeter.defaults import FORECAST_CUTOFF
 from edgemeter.learning import forecast, regions, segments
 from tests.support.inputs import COUNTRIES, feed_record, frame, numbered, uri, write_warehouse
-from tests.support.results import ask, assert_rows, bag
+from tests.support.results import assert_rows, bag, run_sql
 
 
 def relative_error(predicted: float, actual: float) -> float:
@@ -16,12 +16,8 @@ def relative_error(predicted: float, actual: float) -> float:
 
 
 def test_forecast_beats_each_domains_mean_on_later_days(spark, sample_dir):
-    statement = """
-        SELECT domain, usage_date, greatest(bytes_out, 0) AS actual,
-               avg(actual) FILTER (usage_date <= '2024-01-17') OVER (PARTITION BY domain) AS mean
-        FROM daily_totals QUALIFY usage_date > '2024-01-17' AND mean IS NOT NULL
-    """
-    held_out = list(bag(ask(sample_dir, statement)))
+    days = bag(run_sql(sample_dir, forecast.forecast_domain_usage, "forecast_days"))
+    held_out = [row for row in days if row[2] is not None]
     forecasts = {row[:2]: row[2] for row in bag(forecast.forecast_domain_usage(spark, sample_dir))}
     model_error = sum(relative_error(forecasts[row[:2]], row[2]) for row in held_out)
     assert len(held_out) >= 200
@@ -29,12 +25,9 @@ def test_forecast_beats_each_domains_mean_on_later_days(spark, sample_dir):
 
 
 def test_forecast_covers_every_known_domain_with_usable_numbers(spark, data_dir):
-    statement = """
-        SELECT DISTINCT domain, DATE '2024-01-18' + day::INTEGER
-        FROM daily_totals, range(14) days(day) WHERE usage_date <= '2024-01-17'
-    """
     rows = forecast.forecast_domain_usage(spark, data_dir).collect()
-    assert bag(row[:2] for row in rows) == bag(ask(data_dir, statement))
+    days = bag(run_sql(data_dir, forecast.forecast_domain_usage, "forecast_days"))
+    assert bag(row[:2] for row in rows) == bag(row[:2] for row in days)
     assert all(0 <= row.forecast_bytes < float("inf") for row in rows)
 
 
@@ -83,13 +76,8 @@ def assert_good_clusters(mixes: np.ndarray, rows: list) -> None:
 
 
 def test_domains_are_clustered_by_their_mix(spark, data_dir):
-    statement = """
-        SELECT domain, list(requests ORDER BY region) AS counts
-        FROM (SELECT domain, region, sum(request_count)::BIGINT AS requests
-              FROM daily_usage GROUP BY ALL)
-        GROUP BY domain HAVING sum(requests) > 0
-    """
-    counts = {row["domain"]: row["counts"] for row in ask(data_dir, statement).to_pylist()}
+    exact = run_sql(data_dir, segments.cluster_domains_by_region, "requests_per_region")
+    counts = {row["domain"]: row["counts"] for row in exact.to_pylist()}
     rows = segments.cluster_domains_by_region(spark, data_dir).collect()
     assert bag(row[:2] for row in rows) == bag((name, sum(mix)) for name, mix in counts.items())
     mixes = [np.divide(counts[row.domain], row.request_count) for row in rows]
@@ -103,24 +91,10 @@ def test_clusters_settle_when_the_start_is_poor(spark):
 
 
 def test_regions_are_predicted_at_least_as_well_as_by_network_alone(spark, sample_dir):
-    statement = """
-        WITH requests AS (
-            SELECT *, region <> 'None' AND ts < TIMESTAMP '2024-03-25' AS is_training,
-                   if(':' IN client_ip, split(client_ip, ':')[:3], split(client_ip, '.')[:2]) AS net
-            FROM feed_requests
-        ),
-        commonest AS (
-            SELECT net, mode(region) AS guess FROM requests WHERE is_training GROUP BY net
-        )
-        SELECT record_id, region,
-               coalesce(guess, (SELECT mode(region) FROM requests WHERE is_training))
-        FROM requests LEFT JOIN commonest USING (net) WHERE NOT is_training
-    """
-
     def accuracy(rows) -> float:
         return np.mean([region == guess for _, region, guess in rows if region != "None"])
 
-    by_rule = bag(ask(sample_dir, statement))
+    by_rule = bag(run_sql(sample_dir, regions.infer_unmapped_region, "commonest_region_of_network"))
     by_model = bag(regions.infer_unmapped_region(spark, sample_dir))
     assert bag(row[:2] for row in by_model) == bag(row[:2] for row in by_rule)
     assert accuracy(by_model) >= accuracy(by_rule) - 0.01

@@ -57,9 +57,19 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_salted_lookup_spreads_a_hot_key(skewed):
-    joined = join_lookup(skewed, skewed.groupBy("key").count(), "key").checkpoint()
-    assert largest_share(joined.where("key = 0")) <= 0.5
+def test_salted_lookup_spreads_a_hot_key(spark, skewed):
+    def hot_share(lookup):
+        return largest_share(join_lookup(skewed, lookup, "key").checkpoint().where("key = 0"))
+
+    assert hot_share(spark.range(101).toDF("key")) <= 0.5
+    assert hot_share(skewed.groupBy("key").count()) <= 0.5
+    tiny_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with settings.overridden(spark, tiny_tasks):
+        assert hot_share(skewed.groupBy("key").count()) <= 0.25
 
 
 @pytest.mark.usefixtures("as_if_large")
