@@ -41,10 +41,9 @@ def per_event_kind(rows: DataFrame) -> DataFrame:
 
 def event_value(bytes_by_region: str, requests_by_region: str) -> Column:
     """The entry of two profile maps that a row's `metric` and `region` ask for."""
-    region = F.col("region")
-    return F.when(F.col("metric") == BANDWIDTH_METRIC, F.col(bytes_by_region)[region]).otherwise(
-        F.col(requests_by_region)[region]
-    )
+    is_bandwidth = F.col("metric") == BANDWIDTH_METRIC
+    by_region = F.when(is_bandwidth, F.col(bytes_by_region)).otherwise(F.col(requests_by_region))
+    return by_region[F.col("region")]
 
 
 def unpivot_snapshot(snapshot: DataFrame) -> DataFrame:
@@ -104,11 +103,12 @@ def to_billing_events(snapshot: DataFrame, period: Period, stable_ids: bool = Fa
 def summarize_events(events: DataFrame) -> DataFrame:
     """Control totals per project: a complete run has 16 events and 32 ids per registration."""
     # Each event gives two rows, one per identifier, and is counted on the first.
-    identifiers = events.select("*", F.posexplode(F.array("event_id", "resource_id")))
-    once = F.col("pos") == 0
+    both_ids = F.posexplode(F.array("event_id", "resource_id")).alias("id_no", "id")
+    identifiers = events.select("*", both_ids)
+    once = F.col("id_no") == 0
     return identifiers.groupBy("project_id").agg(
         F.count_if(once).alias("event_count"),
-        F.count_distinct("col").alias("distinct_ids"),
+        F.count_distinct("id").alias("distinct_ids"),
         sum_where(once & (F.col("metric") == BANDWIDTH_METRIC), "value").alias("bytes_out"),
         sum_where(once & (F.col("metric") == REQUEST_METRIC), "value").alias("request_count"),
     )

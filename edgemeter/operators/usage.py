@@ -47,13 +47,13 @@ def total_usage(records: DataFrame, *keys: Column | str) -> DataFrame:
     return records.groupBy(*keys).agg(*measure_usage())
 
 
-def to_profile(totals: DataFrame, *keys: str) -> DataFrame:
-    """Fold totals per domain and region into one row per domain and further `keys`."""
+def to_profile(totals: DataFrame) -> DataFrame:
+    """Fold totals per domain and region, and perhaps further keys, into one row per domain."""
     maps = (
         region_map([sum_where(F.col("region") == region, amount) for region in REGIONS]).alias(name)
         for name, amount in PROFILE_MAPS.items()
     )
-    return totals.groupBy("domain", *keys).agg(*maps)
+    return totals.groupBy("domain").agg(*maps)
 
 
 def flatten_profile(profile: DataFrame) -> DataFrame:

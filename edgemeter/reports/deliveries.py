@@ -109,6 +109,7 @@ def find_log_gaps(requests: DataFrame, period: Period, min_expected: int = 20) -
     return (
         hourly.withColumns({"gaps": gaps, "usual": F.avg("count").over(edge)})
         .select("edge", "usual", F.inline("gaps"))
+        .where(silent_hours > 0)
         .select(
             "edge",
             silent_from.alias("silent_from"),

@@ -49,13 +49,6 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def count(self, glob: str) -> int:
-        """How many names in this folder match a glob. Much faster than fetching the names."""
-        if not self.exists():
-            return 0
-        matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
-        return len(self._file_system.listStatus(self._hadoop_path, matches))
-
     def read_json(self) -> dict | None:
         """The content of this marker file, or None if it has not been written."""
         if not self.exists():

@@ -32,6 +32,7 @@ class StoredTable:
     def __init__(self, location: Location, schema: str) -> None:
         self.location = location
         self.schema = schema
+        self._commits = location / "commits"
 
     def applied_changes(self) -> list[str]:
         """The ids of the finished changes, oldest first."""
@@ -58,14 +59,14 @@ class StoredTable:
         last = self._last_commit()
         if change_id in last.changes:
             return
-        version = len(last.changes) + 1
+        version = f"{len(last.changes) + 1:010d}"
         folder = f"data/{version}-{uuid.uuid4().hex}"
         target = self.location / folder
         rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(target.path)
         kept = {name: path for name, path in last.partitions.items() if name not in emptying}
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in target.names()}
         commit = _Commit([*last.changes, change_id], kept | written)
-        self._commit_file(version).write_json(asdict(commit))
+        (self._commits / f"{version}.json").write_json(asdict(commit))
 
     def merge(
         self,
@@ -87,14 +88,15 @@ class StoredTable:
         self.replace(change_id, merged.hint("rebalance", _PARTITION), F.col(_PARTITION))
 
     def superseded_folders(self) -> list[str]:
-        """Folders with no current row. They are left for a retention policy to remove."""
-        current = {folder.split("/")[1] for folder in self._last_commit().partitions.values()}
-        data = self.location / "data"
-        return [(data / name).path for name in data.names() if name not in current]
+        """The partition folders that a retention policy may remove, if asked between writes."""
+        current = set(self._last_commit().partitions.values())
+        written = (
+            f"data/{version}/{partition}"
+            for version in (self.location / "data").names()
+            for partition in (self.location / "data" / version).names()
+        )
+        return [(self.location / folder).path for folder in written if folder not in current]
 
     def _last_commit(self) -> _Commit:
-        version = (self.location / "commits").count("*.json")
-        return _Commit(**self._commit_file(version).read_json()) if version else _Commit()
-
-    def _commit_file(self, version: int) -> Location:
-        return self.location / "commits" / f"{version:010d}.json"
+        names = self._commits.names()
+        return _Commit(**(self._commits / names[-1]).read_json()) if names else _Commit()

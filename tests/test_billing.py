@@ -86,6 +86,24 @@ def test_run_writes_quarantine_snapshot_and_events(spark, input_dir, output):
     )
 
 
+def test_noon_to_noon_day_bills_active_and_idle_domains(spark, tmp_path, output):
+    owners = {"early": "p1", "192.0.2.7": "p2", "shop": "p3", "idle": "p3", "quiet": "p4"}
+    registry = [f"{domain}\t1\tnull\t{project}" for domain, project in owners.items()]
+    lines = [
+        log_line("2015-03-30 11:57:38", 21_117, "early"),
+        *[log_line("2015-03-30 12:05:39", 6_971, "192.0.2.7")] * 13,
+        *[log_line("2015-03-30 12:08:00", 1_548, "shop")] * 6,
+    ]
+    folder = write_input_folder(tmp_path / "input", {"cdnedge.gz": lines}, registry)
+    day = ("2015-03-30T12:00:00Z", "2015-03-31T12:00:00Z")
+
+    events = run_billing(spark, folder, str(output / "forward"), *day)
+    billed = {("p2", "North America"): (90_623, 13), ("p3", "North America"): (9_288, 6)}
+    assert (events.count(), charges(events)) == (80, billed)
+    reversed_events = run_billing(spark, folder, str(output / "reversed"), *day[::-1])
+    assert (reversed_events.count(), charges(reversed_events)) == (80, {})
+
+
 def test_existing_snapshot_folder_stops_the_run_before_it_writes(spark, input_dir, output):
     (output / "output-files").mkdir(parents=True)
     write_files(output / "events", {"older.txt": ["an event of an earlier run"]})
