@@ -20,8 +20,7 @@ from edgemeter.plans.billing import OnFatalLine, RunOptions, resume_billing, run
 from edgemeter.plans.daily_usage import DailyUsageTable
 from edgemeter.plans.ingest import LogStore
 from edgemeter.plans.inputs import BillingInput
-from edgemeter.plans.rebill import rebill
-from edgemeter.sinks.run_folder import RunFolder
+from edgemeter.plans.rebill import rebill_from_logs
 from edgemeter.sinks.snapshots import SNAPSHOT_FORMATS
 from edgemeter.sinks.tables import write_table
 from edgemeter.sources.builtin_countries import default_country_map
@@ -97,9 +96,8 @@ def _bill(spark: SparkSession, args: Namespace) -> None:
 
 def _rebill(spark: SparkSession, args: Namespace) -> None:
     """Bill a billed period again with its late logs, and write the adjustments."""
-    period = Period(args.start, args.end)
-    source = BillingInput.from_folder(Location(spark, args.input), args.builtin_countries)
-    rebill(RunFolder(Location(spark, args.output)), period, source.tally(period))
+    options = RunOptions(OnFatalLine(args.on_fatal_line), builtin_countries=args.builtin_countries)
+    rebill_from_logs(spark, args.input, args.output, args.start, args.end, options)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -128,23 +126,26 @@ def _merge_delivery(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in the input folder."""
-    job = _stream_job(spark, args)
     stream = read_stream(spark, args.input, _STREAM_INPUTS[args.name], args.files_per_batch)
-    job.catch_up(stream)
-    while args.every is not None:
+    while True:
+        # Set up afresh each time, so that it sees the country map as it is now.
+        _stream_job(spark, args).catch_up(stream)
+        if args.every is None:
+            return
         time.sleep(args.every)
-        job.catch_up(stream)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a query on the warehouse in the input folder, and save its rows as `result`."""
-    query = QUERIES[args.name]
+    """Run a query on the warehouse in the input folder, and save its rows as a table."""
+    query, output = QUERIES[args.name], Location(spark, args.output)
+    if (output / args.result).exists():
+        raise InvalidArgumentError(f"{output / args.result} exists; name another with --result")
     parameters = inspect.signature(query).parameters
     values = {"output_dir": args.output} if "output_dir" in parameters else {}
     for assignment in args.set:
         name, _, text = assignment.partition("=")
         values[name] = _read_parameter(parameters.get(name), assignment, text)
-    write_table(query(spark, args.input, **values), Location(spark, args.output), "result")
+    write_table(query(spark, args.input, **values), output, args.result)
 
 
 def _read_parameter(parameter: inspect.Parameter | None, assignment: str, text: str) -> object:
@@ -206,19 +207,15 @@ def _parser() -> ArgumentParser:
     bill = command("bill", _bill)
     _add_period(bill, required=True)
     _add_builtin_countries(bill)
+    _add_on_fatal_line(bill)
     bill.add_argument("--resume", action="store_true", help="finish a run that was stopped")
     bill.add_argument("--stable-ids", action="store_true", help="give the same UUIDs on a rerun")
     bill.add_argument("--snapshot-format", choices=SNAPSHOT_FORMATS, default=SNAPSHOT_FORMATS[0])
-    bill.add_argument(
-        "--on-fatal-line",
-        choices=[choice.value for choice in OnFatalLine],
-        default=OnFatalLine.QUARANTINE.value,
-        help="what to do about a blank line, a bad time or unreadable bytes",
-    )
 
     correct = command("rebill", _rebill)
     _add_period(correct, required=True)
     _add_builtin_countries(correct)
+    _add_on_fatal_line(correct)
 
     catch_up = command("backfill", _backfill)
     catch_up.add_argument("--first-start", type=_bound, required=True, metavar="TIME")
@@ -241,6 +238,7 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command `list`")
+    query.add_argument("--result", default="result", help="the table's name in the output folder")
     query.add_argument(
         "--set",
         action="append",
@@ -262,3 +260,12 @@ def _add_period(options: ArgumentParser, required: bool) -> None:
 def _add_builtin_countries(options: ArgumentParser) -> None:
     purpose = "use the built-in country map instead of the input folder's"
     options.add_argument("--builtin-countries", action="store_true", help=purpose)
+
+
+def _add_on_fatal_line(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--on-fatal-line",
+        choices=[choice.value for choice in OnFatalLine],
+        default=OnFatalLine.QUARANTINE.value,
+        help="what to do about a blank line, a bad time or unreadable bytes",
+    )

@@ -14,7 +14,7 @@ class SnapshotExistsError(MeteringError):
 
 
 class PeriodMismatchError(MeteringError):
-    """The output folder holds the snapshot of another period."""
+    """The output folder holds the usage of another period."""
 
 
 class UnfinishedOutputError(MeteringError):

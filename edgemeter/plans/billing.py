@@ -18,7 +18,7 @@ from edgemeter.operators.usage import flatten_profile
 from edgemeter.period import Period
 from edgemeter.plans.inputs import BillingInput, fatal_lines
 from edgemeter.sinks.run_folder import RunFolder
-from edgemeter.sinks.snapshots import require_unused, write_snapshot
+from edgemeter.sinks.snapshots import write_snapshot
 from edgemeter.sinks.tables import write_table
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
@@ -65,7 +65,7 @@ def run_billing(
     If the snapshot folder exists already, the run fails before it writes anything.
     """
     run = BillingRun(spark, input_dir, output_dir, Period(start, end), options)
-    require_unused(run.folder.snapshot_folder)
+    run.folder.require_unbilled()
     run.meter()
     return run.publish()
 
@@ -107,31 +107,36 @@ class BillingRun:
 
     def meter(self) -> None:
         """The snapshot is written last, so a finished one means that this stage is over."""
-        source = BillingInput.from_folder(self.input, self.options.builtin_countries)
-        if self.options.on_fatal_line is OnFatalLine.QUARANTINE:
-            tally = billable = checkpointed(source.tally(self.period))
-        else:
-            # Usage is kept per file, so that a second attempt does not read the logs again.
-            tally = checkpointed(source.tally(self.period, "file_name"))
-            billable = self._check_strictly(tally)
-        write_table(source.quarantine(tally), self.folder.root, "quarantine", replace=True)
-        snapshot = source.snapshot(billable)
+        source = self.read_input()
+        snapshot = source.snapshot(self.billable_usage(source, self.folder.root))
         self.folder.save_snapshot(snapshot, self.period, self.options.snapshot_format)
 
     def publish(self) -> DataFrame:
         self.folder.publish(self.options.stable_ids)
         return self.folder.events()
 
-    def _check_strictly(self, tally: DataFrame) -> DataFrame:
-        """The part of a tally per file that may be billed."""
+    def read_input(self) -> BillingInput:
+        return BillingInput.from_folder(self.input, self.options.builtin_countries)
+
+    def billable_usage(self, source: BillingInput, report: Location) -> DataFrame:
+        """Scan the logs, list under `report` what is left out, and return the tally of the rest."""
+        if self.options.on_fatal_line is OnFatalLine.QUARANTINE:
+            tally = billable = checkpointed(source.tally(self.period))
+        else:
+            # Usage is kept per file, so that a second attempt does not read the logs again.
+            tally = checkpointed(source.tally(self.period, "file_name"))
+            billable = self._check_strictly(tally, report)
+        write_table(source.quarantine(tally), report, "quarantine", replace=True)
+        return billable
+
+    def _check_strictly(self, tally: DataFrame, report: Location) -> DataFrame:
         try:
             _abort_on_fatal_line(tally)
         except FatalLogLineError as error:
             if self.options.on_fatal_line is not OnFatalLine.SKIP_FILES:
                 raise
             log.warning("Aborted on %s. Billing again without the faulty files.", error)
-            faulty = _faulty_files(tally)
-            skipped = write_table(faulty, self.folder.root, "skipped-files", replace=True)
+            skipped = write_table(_faulty_files(tally), report, "skipped-files", replace=True)
             return join_lookup(tally, skipped, "file_name", how="left_anti")
         return tally
 

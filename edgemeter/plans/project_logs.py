@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from edgemeter.defaults import BILLING_MONTH
 from edgemeter.operators.joins import join_lookup
 from edgemeter.period import Period
-from edgemeter.settings import listing_settings, overridden
 from edgemeter.sinks.tables import write_table
+from edgemeter.sinks.text import read_lines, replace_lines
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import output_folder
@@ -24,24 +24,15 @@ def write_project_logs(requests: DataFrame, registrations: DataFrame, output: Lo
     """
     owners = registrations.withColumn("project", _folder_name(F.col("project_id")))
     write_table(owners.select("project", "project_id").distinct(), output, _INDEX, replace=True)
-    (
-        join_lookup(requests, owners.select("domain", "project").distinct(), "domain")
-        .select("line", "project")
-        # A small project gets one file, and a large one is split over as many tasks as it needs.
-        .hint("rebalance", "project")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("project")
-        .text((output / _LOGS).path, compression="gzip")
-    )
+    lines = join_lookup(requests, owners.select("domain", "project").distinct(), "domain")
+    # A small project gets one file, and a large one is split over as many tasks as it needs.
+    replace_lines(lines.hint("rebalance", "project"), output / _LOGS, "project", compression="gzip")
 
 
 def read_project_logs(output: Location) -> DataFrame:
     """`project_id` and `line` of everything in an export."""
-    spark = output.spark
-    with overridden(spark, listing_settings(spark)):
-        lines = spark.read.schema("line string, project string").text((output / _LOGS).path)
-    index = spark.read.schema("project string, project_id string").parquet((output / _INDEX).path)
+    index = output.spark.read.parquet((output / _INDEX).path)
+    lines = read_lines(output / _LOGS, index.schema["project"])
     return join_lookup(lines, index, "project", how="left").select("project_id", "line")
 
 

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.defaults import BILLING_MONTH, DELIVERY_GRACE
-from edgemeter.errors import UnfinishedOutputError
 from edgemeter.functions.times import timestamp_literal
 from edgemeter.operators.events import event_value, per_event_kind
 from edgemeter.operators.usage import PROFILE_MAPS, to_profile, to_snapshot, total_usage
 from edgemeter.period import Period
+from edgemeter.plans.billing import BillingRun, RunOptions
 from edgemeter.sinks.run_folder import RunFolder
-from edgemeter.sinks.snapshots import write_snapshot
 from edgemeter.sinks.tables import write_table
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.scratch import checkpointed, output_folder
 
+_ADJUSTMENTS = "adjustments"
+_FIRST_MAPS = {name: f"first_{name}" for name in PROFILE_MAPS}
+
 
 def rebill(folder: RunFolder, period: Period, totals: DataFrame) -> DataFrame:
     """Replace a billed period's events by those for new `totals` per domain and region.
@@ -24,33 +26,39 @@ def rebill(folder: RunFolder, period: Period, totals: DataFrame) -> DataFrame:
     event whose value changed, with `first_value`, `final_value` and their difference. The events
     get fresh UUIDs, so that no receiver takes a corrected one for a repeat.
     """
-    billed = folder.snapshot(period)
-    if billed is None:
-        raise UnfinishedOutputError(f"{folder.root} holds no billed period to correct")
-    first_maps = {name: f"first_{name}" for name in PROFILE_MAPS}
-    registrations = billed.read().withColumnsRenamed(first_maps)
+    billed = folder.require_published(period)
+    registrations = billed.read().withColumnsRenamed(_FIRST_MAPS)
     both = checkpointed(to_snapshot(registrations, to_profile(totals)))
-    changed = (
-        per_event_kind(both)
-        .select(
-            "project_id",
-            "domain",
-            "ssl_type",
-            "metric",
-            "region",
-            event_value(*first_maps.values()).alias("first_value"),
-            event_value(*PROFILE_MAPS).alias("final_value"),
-        )
-        .withColumn("adjustment", F.col("final_value") - F.col("first_value"))
-        .where(F.col("adjustment") != 0)
-    )
     revision = folder.next_revision()
-    adjustments = write_table(changed, revision.root, "adjustments", replace=True)
+    adjustments = write_table(_changed_values(both), revision.root, _ADJUSTMENTS, replace=True)
     revision.save_snapshot(both, billed.period, billed.file_format)
     folder.publish()
     return adjustments
 
 
+def rebill_from_logs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    start: str,
+    end: str,
+    options: RunOptions | None = None,
+) -> DataFrame:
+    """Rebill from an input folder, treating malformed lines as a run with `options` does.
+
+    If the last rebill stopped after saving its revision, that one is finished instead, so that its
+    adjustments are not passed over.
+    """
+    run = BillingRun(spark, input_dir, output_dir, Period(start, end), options)
+    stopped = run.folder.unpublished_revision(run.period)
+    if stopped is not None:
+        run.folder.publish()
+        return spark.read.parquet((stopped.root / _ADJUSTMENTS).path)
+    run.folder.require_published(run.period)
+    totals = run.billable_usage(run.read_input(), run.folder.next_revision().root)
+    return rebill(run.folder, run.period, totals)
+
+
 def rebill_late_files(
     spark: SparkSession,
     data_dir: str,
@@ -60,10 +68,28 @@ def rebill_late_files(
     """Bill a period as it stood at its close, rebill it with all logs, and list the adjustments."""
     warehouse = Warehouse(spark, data_dir)
     folder = RunFolder(output_folder(spark, output_dir, "rebill"))
+    folder.require_unbilled()
     on_time = F.col("delivered_at") < timestamp_literal(period.closes_at(DELIVERY_GRACE))
     records = warehouse.with_region(warehouse.usage_records(period))
     totals = checkpointed(total_usage(records, "domain", "region", on_time.alias("on_time")))
     at_close = to_snapshot(warehouse.registrations(), to_profile(totals.where(F.col("on_time"))))
-    write_snapshot(at_close, folder.snapshot_folder, period)
+    folder.save_snapshot(at_close, period)
     folder.publish()
     return rebill(folder, period, totals)
+
+
+def _changed_values(both: DataFrame) -> DataFrame:
+    return (
+        per_event_kind(both)
+        .select(
+            "project_id",
+            "domain",
+            "ssl_type",
+            "metric",
+            "region",
+            event_value(*_FIRST_MAPS.values()).alias("first_value"),
+            event_value(*PROFILE_MAPS).alias("final_value"),
+        )
+        .withColumn("adjustment", F.col("final_value") - F.col("first_value"))
+        .where(F.col("adjustment") != 0)
+    )

@@ -6,7 +6,7 @@ from edgemeter.errors import PeriodMismatchError, UnfinishedOutputError
 from edgemeter.operators.events import to_billing_events
 from edgemeter.period import Period
 from edgemeter.sinks.events import EVENT_FOLDER, read_event_files, write_event_files
-from edgemeter.sinks.snapshots import SavedSnapshot, find_snapshot, write_snapshot
+from edgemeter.sinks.snapshots import SavedSnapshot, find_snapshot, require_unused, write_snapshot
 from edgemeter.storage.location import Location
 
 
@@ -24,10 +24,15 @@ class RunFolder:
         self._revisions = root / "revisions"
         self._publication = root / EVENT_FOLDER / "_published.json"
 
+    def require_unbilled(self) -> None:
+        """Refuse a folder that has a snapshot, finished or not."""
+        require_unused(self.snapshot_folder)
+        require_unused(self._revisions)
+
     def snapshot(self, period: Period | None = None) -> SavedSnapshot | None:
         """The newest finished snapshot, if any. It must be of `period`, if that is given."""
-        revisions = self._finished_revisions()
-        saved = revisions[-1] if revisions else find_snapshot(self.snapshot_folder)
+        newest = [self, *self._saved_revisions()][-1]
+        saved = find_snapshot(newest.snapshot_folder)
         if saved and period and saved.period.padded() != period.padded():
             raise PeriodMismatchError(f"{self.root} holds the period {saved.period}, not {period}")
         return saved
@@ -38,7 +43,12 @@ class RunFolder:
 
     def next_revision(self) -> "RunFolder":
         """Where the next rebill keeps its snapshot and its adjustments."""
-        return RunFolder(self._revisions / f"{len(self._finished_revisions()) + 1:04d}")
+        return RunFolder(self._revisions / f"{len(self._saved_revisions()) + 1:04d}")
+
+    def unpublished_revision(self, period: Period) -> "RunFolder | None":
+        """The revision of a rebill that stopped between its snapshot and its events, if any."""
+        revisions = self._saved_revisions() if self.snapshot(period) else []
+        return revisions[-1] if revisions and not self.is_published() else None
 
     def is_published(self) -> bool:
         saved, marker = self.snapshot(), self._publication.read_json()
@@ -55,12 +65,18 @@ class RunFolder:
             write_event_files(to_billing_events(snapshot, saved.period, stable_ids), self.root)
             self._publication.write_json({"snapshot_id": saved.snapshot_id})
 
+    def require_published(self, period: Period | None = None) -> SavedSnapshot:
+        """Refuse a folder whose events are not published; else give the snapshot behind them."""
+        saved = self.snapshot(period)
+        if not self.is_published():
+            raise UnfinishedOutputError(f"{self.root} holds no published events")
+        return saved
+
     def events(self) -> DataFrame:
         """The published events."""
-        if not self.is_published():
-            raise UnfinishedOutputError(f"the events in {self.root} have not been published")
+        self.require_published()
         return read_event_files(self.root)
 
-    def _finished_revisions(self) -> list[SavedSnapshot]:
+    def _saved_revisions(self) -> list["RunFolder"]:
         folders = (RunFolder(self._revisions / name) for name in self._revisions.names())
-        return [saved for folder in folders if (saved := find_snapshot(folder.snapshot_folder))]
+        return [folder for folder in folders if find_snapshot(folder.snapshot_folder)]

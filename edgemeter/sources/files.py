@@ -6,7 +6,6 @@ belong to country codes and turn empty fields into null.
 
 import re
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,13 +63,12 @@ def _read_log_files(folder: Location, file_format: str) -> DataFrame:
     spark = folder.spark
     literal_prefix = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", settings.log_file_prefix(spark))
     glob = f"{literal_prefix}*{settings.LOG_FILE_SUFFIX}"
-    try:
-        return spark.read.load(folder.path, file_format, pathGlobFilter=glob)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "CONFLICTING_DIRECTORY_STRUCTURES":
-            raise
-        # A subfolder holds a partitioned table. Naming the files avoids it, at a lookup per file.
-        return spark.read.load((folder / glob).path, file_format)
+    if folder.exists() and folder.has_subfolders():
+        # Spark would take a subfolder such as `month=2` for a partition, and read nothing else.
+        # Naming the files rules that out, at the price of a lookup for each.
+        with settings.overridden(spark, settings.listing_settings(spark)):
+            return spark.read.load((folder / glob).path, file_format)
+    return spark.read.load(folder.path, file_format, pathGlobFilter=glob)
 
 
 def _file_name() -> Column:

@@ -41,6 +41,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def has_subfolders(self) -> bool:
+        return self._file_system.getContentSummary(self._hadoop_path).getDirectoryCount() > 1
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones that Spark skips as well."""
         if not self.exists():

@@ -33,6 +33,7 @@ class StoredTable:
         self.location = location
         self.schema = schema
         self._commits = location / "commits"
+        self._known: _Commit | None = None
 
     def applied_changes(self) -> list[str]:
         """The ids of the finished changes, oldest first."""
@@ -59,14 +60,13 @@ class StoredTable:
         last = self._last_commit()
         if change_id in last.changes:
             return
-        version = f"{len(last.changes) + 1:010d}"
-        folder = f"data/{version}-{uuid.uuid4().hex}"
+        folder = f"data/{len(last.changes) + 1}-{uuid.uuid4().hex}"
         target = self.location / folder
         rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(target.path)
         kept = {name: path for name, path in last.partitions.items() if name not in emptying}
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in target.names()}
         commit = _Commit([*last.changes, change_id], kept | written)
-        (self._commits / f"{version}.json").write_json(asdict(commit))
+        self._commit_after(last).write_json(asdict(commit))
 
     def merge(
         self,
@@ -98,5 +98,13 @@ class StoredTable:
         return [(self.location / folder).path for folder in written if folder not in current]
 
     def _last_commit(self) -> _Commit:
-        names = self._commits.names()
-        return _Commit(**(self._commits / names[-1]).read_json()) if names else _Commit()
+        """The commits are listed once. After that it is enough to look for the next one."""
+        if self._known is None:
+            names = self._commits.names()
+            self._known = _Commit(**(self._commits / names[-1]).read_json()) if names else _Commit()
+        while newer := self._commit_after(self._known).read_json():
+            self._known = _Commit(**newer)
+        return self._known
+
+    def _commit_after(self, commit: _Commit) -> Location:
+        return self._commits / f"{len(commit.changes) + 1:010d}.json"

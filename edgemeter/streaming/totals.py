@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgemeter.errors import PeriodMismatchError
 from edgemeter.functions.times import from_stream_time
 from edgemeter.operators import logs, usage
 from edgemeter.operators.countries import assign_region
@@ -43,6 +44,15 @@ class BillingTotals(StreamJob):
         totals = usage.total_usage(assign_region(records, self._countries), "domain", "region")
         return [Flow("totals", totals, self._store, "update")]
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """The state belongs to one period, so the next period needs a folder of its own."""
+        marker, period = self.output / "period.json", {"period": str(self._period.padded())}
+        if not marker.exists():
+            marker.write_json(period)
+        elif marker.read_json() != period:
+            raise PeriodMismatchError(f"{self.output} holds the totals of another period")
+        super().catch_up(stream)
+
     def result(self) -> DataFrame:
         snapshot = usage.to_snapshot(self._registrations, usage.to_profile(self._totals.read()))
         return usage.flatten_profile(snapshot).select(

@@ -104,8 +104,9 @@ def test_noon_to_noon_day_bills_active_and_idle_domains(spark, tmp_path, output)
     assert (reversed_events.count(), charges(reversed_events)) == (80, {})
 
 
-def test_existing_snapshot_folder_stops_the_run_before_it_writes(spark, input_dir, output):
-    (output / "output-files").mkdir(parents=True)
+@pytest.mark.parametrize("taken", ["output-files", "revisions"])
+def test_existing_snapshot_folder_stops_the_run_before_it_writes(spark, input_dir, output, taken):
+    (output / taken).mkdir(parents=True)
     write_files(output / "events", {"older.txt": ["an event of an earlier run"]})
     before = file_contents(output)
     with pytest.raises(errors.SnapshotExistsError):

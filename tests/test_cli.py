@@ -13,7 +13,7 @@ from edgemeter.sinks.run_folder import RunFolder
 from edgemeter.storage.location import Location
 from edgemeter.streaming.alerts import UsageAlerts
 from tests.support.inputs import arrow_table, feed_record, log_line, write_files, write_input_folder
-from tests.support.results import assert_rows, charges
+from tests.support.results import assert_rows, charges, file_contents
 
 PERIOD = ["--start", "2024-03-10T00:00:00Z", "--end", "2024-03-11T00:00:00Z"]
 
@@ -82,6 +82,15 @@ def test_query_takes_its_parameters(spark, awkward_dir, output):
     assert_rows(dates, (date(2024, 3, 10),), (date(2024, 3, 11),))
 
 
+def test_query_with_a_taken_result_name_is_refused_before_it_writes(awkward_dir, output):
+    command = ["query", "format_billing_lines", "-i", awkward_dir, "-o", output.path]
+    assert main(command) == 0
+    written = file_contents(output.path)
+    assert main(command) == 1
+    assert file_contents(output.path) == written
+    assert main([*command, "--result", "second"]) == 0
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     entries = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

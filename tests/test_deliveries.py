@@ -23,7 +23,7 @@ def test_log_folder_is_read_without_its_strays(spark, tmp_path):
     assert_rows(read_log_lines(spark, folder), (ODD_NAME, "a"), (ODD_NAME, ""))
 
 
-@pytest.mark.parametrize("subfolder", ["archive", "store/log_date=2024-03-01"])
+@pytest.mark.parametrize("subfolder", ["archive", "month=2", "store/log_date=2024-03-01"])
 def test_log_folder_is_read_without_its_subfolders(spark, tmp_path, subfolder):
     write_files(tmp_path / subfolder, {"cdnedge_old.gz": ["b"]})
     folder = write_files(tmp_path, {"cdnedge.gz": ["a"]})

@@ -59,3 +59,8 @@ def test_project_folder_holds_its_own_lines_and_is_replaced_by_a_rerun(spark, tm
         "project=q": f"{b}\n",
     }
     assert export("after", "b\t1\tx\tp") == {"project=p": f"{b}\n"}
+
+
+def test_project_export_without_traffic_is_empty(spark, tmp_path):
+    data_dir = write_warehouse(tmp_path, registry_lines=numbered(["idle\t1\tx\tp"]))
+    assert_rows(export_project_logs(spark, data_dir))

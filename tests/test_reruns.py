@@ -4,17 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgemeter.defaults import BILLING_MONTH
-from edgemeter.errors import InvalidArgumentError, UnfinishedOutputError
+from edgemeter.errors import FatalLogLineError, InvalidArgumentError, UnfinishedOutputError
 from edgemeter.plans.backfill import backfill
-from edgemeter.plans.billing import resume_billing, run_billing
+from edgemeter.plans.billing import OnFatalLine, RunOptions, resume_billing, run_billing
 from edgemeter.plans.inputs import BillingInput
-from edgemeter.plans.rebill import rebill
-from edgemeter.sinks.run_folder import RunFolder
+from edgemeter.plans.rebill import rebill_from_logs
 from edgemeter.storage.location import Location
+from tests.support.faults import Interrupted, interrupt_before_marker
 from tests.support.inputs import REGISTRY, log_line, write_files, write_input_folder
 from tests.support.results import assert_distinct_uuids, assert_rows, charges, file_contents
 
 NOON = "2024-03-09T12:00:00Z"
+MONTH = (BILLING_MONTH.start_date, BILLING_MONTH.end_date)
 
 
 def test_backfill_bills_a_shared_second_twice_and_skips_finished_days(spark, tmp_path):
@@ -45,22 +46,45 @@ def test_backfill_bills_a_shared_second_twice_and_skips_finished_days(spark, tmp
         catch_up(days=0)
 
 
-def test_rebill_replaces_the_events_and_reports_what_changed(spark, tmp_path):
-    def correct():
-        source = BillingInput.from_folder(Location(spark, input_dir))
-        adjustments = rebill(folder, BILLING_MONTH, source.tally(BILLING_MONTH))
-        return adjustments.select("metric", "first_value", "final_value", "adjustment")
-
+@pytest.fixture
+def billed(spark, tmp_path):
+    """The arguments of a finished run of 10 bytes, after which a late log took 3 of them back."""
     input_dir = write_input_folder(tmp_path / "input", {"cdnedge_1.gz": [log_line(size=10)]})
-    folder = RunFolder(Location(spark, tmp_path / "output"))
-    arguments = (input_dir, folder.root.path, BILLING_MONTH.start_date, BILLING_MONTH.end_date)
-    with pytest.raises(UnfinishedOutputError):
-        correct()
-    run_billing(spark, *arguments)
+    arguments = (spark, input_dir, str(tmp_path / "output"), *MONTH)
+    run_billing(*arguments)
     write_files(tmp_path / "input", {"cdnedge_late.gz": [log_line(size=-3)]})
+    return arguments
+
 
-    assert_rows(correct(), ("bandwidthOut", 10, 7, -3), ("requestCount", 1, 2, 1))
-    assert_rows(correct())
-    events = resume_billing(spark, *arguments)
+def assert_adjusted(adjustments):
+    values = adjustments.select("metric", "first_value", "final_value", "adjustment")
+    assert_rows(values, ("bandwidthOut", 10, 7, -3), ("requestCount", 1, 2, 1))
+
+
+def test_rebill_replaces_the_events_and_reports_what_changed(billed):
+    assert_adjusted(rebill_from_logs(*billed))
+    assert_rows(rebill_from_logs(*billed))
+    events = resume_billing(*billed)
     assert charges(events) == {("p-a", "North America"): (7, 2)}
     assert events.count() == 16 * len(REGISTRY)
+
+
+def test_rebill_needs_a_billed_period(spark, tmp_path):
+    with pytest.raises(UnfinishedOutputError):
+        rebill_from_logs(spark, write_input_folder(tmp_path, {}), str(tmp_path / "output"), *MONTH)
+    assert not (tmp_path / "output").exists()
+
+
+def test_stopped_rebill_still_reports_its_adjustments(billed):
+    with interrupt_before_marker("events"), pytest.raises(Interrupted):
+        rebill_from_logs(*billed)
+    assert_adjusted(rebill_from_logs(*billed))
+
+
+def test_rebill_treats_fatal_lines_as_a_run_does(spark, billed, tmp_path):
+    write_files(tmp_path / "input", {"cdnedge_faulty.gz": [log_line(size=100), ""]})
+    with pytest.raises(FatalLogLineError):
+        rebill_from_logs(*billed, RunOptions(OnFatalLine.ABORT))
+    assert_adjusted(rebill_from_logs(*billed, RunOptions(OnFatalLine.SKIP_FILES)))
+    quarantine = spark.read.parquet(str(tmp_path / "output/revisions/0001/quarantine"))
+    assert_rows(quarantine, ("cdnedge_faulty.gz", "blank_line", "", 1))

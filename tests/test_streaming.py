@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from edgemeter.defaults import BILLING_MONTH
-from edgemeter.errors import OutOfOrderFeedError
+from edgemeter.defaults import BILLING_DAY, BILLING_MONTH
+from edgemeter.errors import OutOfOrderFeedError, PeriodMismatchError
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
 from edgemeter.streaming.alerts import UsageAlerts
@@ -77,6 +77,16 @@ def test_totals_take_lines_of_any_age_once(warehouse, output, tmp_path):
     assert job.result().count() == 8 * len(REGISTRY)
 
 
+def test_totals_of_one_period_are_not_carried_into_another(warehouse, output, tmp_path):
+    def totals(period):
+        return BillingTotals(output, period, warehouse.registrations(), warehouse.countries(), 1)
+
+    Inbox(totals(BILLING_MONTH), tmp_path, "log_lines").deliver()
+    stream = read_stream(output.spark, str(tmp_path / "inbox"), "log_lines")
+    with pytest.raises(PeriodMismatchError):
+        totals(BILLING_DAY).catch_up(stream)
+
+
 def test_router_survives_a_stop_between_its_two_tables(warehouse, output, tmp_path):
     job = LineRouter(output, warehouse.countries())
     lines = numbered(["#Version", log_line(size=4), log_line(size="-")], file_name="cdnedge.gz")
