@@ -68,7 +68,7 @@ def predict_bandwidth(models: DataFrame, cutoff: date, days: int) -> DataFrame:
     return models.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(days)))).select(
         "domain",
         F.date_add(F.lit(cutoff), day).alias("usage_date"),
-        F.when(F.col("stays_idle"), 0.0).otherwise(active).alias("forecast_bytes"),
+        F.when(F.col("stays_idle"), 0.0).otherwise(F.rint(active)).alias("forecast_bytes"),
     )
 
 
