@@ -24,7 +24,7 @@ from edgemeter.plans.rebill import rebill_from_logs
 from edgemeter.sinks.snapshots import SNAPSHOT_FORMATS
 from edgemeter.sinks.tables import write_table
 from edgemeter.sources.builtin_countries import default_country_map
-from edgemeter.sources.files import read_country_map, read_log_lines
+from edgemeter.sources.files import list_log_files, read_country_map, read_log_lines
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
 from edgemeter.streaming.alerts import UsageAlerts
@@ -60,8 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 2 for bad usage and 1 for a refused job."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:<29}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+        sys.stdout.write("".join(f"{name:<29}{purpose}\n" for name, purpose in purposes.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("edgemeter").setLevel(logging.INFO)
@@ -88,6 +88,7 @@ def _bill(spark: SparkSession, args: Namespace) -> None:
         on_fatal_line=OnFatalLine(args.on_fatal_line),
         stable_ids=args.stable_ids,
         builtin_countries=args.builtin_countries,
+        skip_list=args.skip_list,
         snapshot_format=args.snapshot_format,
     )
     job = resume_billing if args.resume else run_billing
@@ -95,14 +96,19 @@ def _bill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rebill(spark: SparkSession, args: Namespace) -> None:
-    """Bill a billed period again with its late logs, and write the adjustments."""
-    options = RunOptions(OnFatalLine(args.on_fatal_line), builtin_countries=args.builtin_countries)
+    """Bill a period again from all its logs, the late ones too, and write the adjustments."""
+    options = RunOptions(
+        on_fatal_line=OnFatalLine(args.on_fatal_line),
+        builtin_countries=args.builtin_countries,
+        skip_list=args.skip_list,
+    )
     rebill_from_logs(spark, args.input, args.output, args.start, args.end, options)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Bill consecutive periods of 24 hours, skipping those that are finished."""
-    source = BillingInput.from_folder(Location(spark, args.input), args.builtin_countries)
+    folder = Location(spark, args.input)
+    source = BillingInput.from_folder(folder, args.builtin_countries, args.skip_list)
     backfill(source, Location(spark, args.output), args.first_start, args.days)
 
 
@@ -113,11 +119,13 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load new gzip logs into a typed request table."""
-    LogStore(Location(spark, args.output)).load(args.input)
+    LogStore(Location(spark, args.output)).load(args.input, args.skip_list)
 
 
 def _merge_delivery(spark: SparkSession, args: Namespace) -> None:
     """Add a folder of gzip logs to the table of daily usage."""
+    if list_log_files(spark, args.input).isEmpty():
+        raise InvalidArgumentError(f"{args.input} holds no log files; the id has not been used up")
     path = args.country_map
     countries = read_country_map(spark, path) if path else default_country_map(spark)
     table = DailyUsageTable(Location(spark, args.output))
@@ -223,7 +231,10 @@ def _parser() -> ArgumentParser:
     _add_builtin_countries(catch_up)
 
     command("verify", _verify)
-    command("ingest", _ingest)
+    ingest = command("ingest", _ingest)
+    for reader in (bill, correct, catch_up, ingest):
+        purpose = "a text list of log files to leave out, such as `fetch-again` from `verify`"
+        reader.add_argument("--skip-list", metavar="PATH", help=purpose)
 
     merge = command("merge-delivery", _merge_delivery)
     merge.add_argument("--delivery-id", required=True, help="a delivery is merged once per id")

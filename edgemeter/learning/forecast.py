@@ -18,6 +18,8 @@ from edgemeter.sources.warehouse import Warehouse
 _LOG_CLIP = 1.0
 # Halves the trend that about 40 days of history show.
 _TREND_PENALTY = 5_000.0
+# The trend is followed for this many days after a domain was last active, and then levels off.
+_TREND_DAYS = 28
 # Each weekday effect starts out with this many days that show none.
 _WEEKDAY_PRIOR_DAYS = 1.0
 # The days that tell whether a domain is mostly idle.
@@ -53,7 +55,7 @@ def fit_bandwidth(daily: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("log_bytes", F.when(is_active, clipped))
         .withColumn("slope", slope)
         .withColumn("level", F.avg(detrended).over(domain))
-        .groupBy("domain", "level", "slope")
+        .groupBy("domain", "level", "slope", "last_active_day")
         .agg(
             F.array(*map(weekday_effect, range(7))).alias("weekday_effects"),
             _stays_idle(is_active).alias("stays_idle"),
@@ -64,7 +66,8 @@ def fit_bandwidth(daily: DataFrame, cutoff: date) -> DataFrame:
 def predict_bandwidth(models: DataFrame, cutoff: date, days: int) -> DataFrame:
     """`forecast_bytes` of every modelled domain for each of the `days` after `cutoff`."""
     day = F.col("day")
-    active = F.exp(F.col("level") + F.col("slope") * day + F.col("weekday_effects")[_weekday(day)])
+    trend = F.col("slope") * F.least(day, F.col("last_active_day") + _TREND_DAYS)
+    active = F.exp(F.col("level") + trend + F.col("weekday_effects")[_weekday(day)])
     return models.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(days)))).select(
         "domain",
         F.date_add(F.lit(cutoff), day).alias("usage_date"),

@@ -64,6 +64,11 @@ class Period:
     def seconds(self) -> int:
         return max(0, (self.end - self.start) // timedelta(seconds=1) + 1)
 
+    @property
+    def label(self) -> str:
+        """A name for the period that can be part of a path."""
+        return f"{self.start:%Y%m%dT%H%M%S}-{self.end:%Y%m%dT%H%M%S}"
+
     def padded(self) -> "Period":
         """The same period in zero-padded spelling, for comparing and hashing."""
         return Period.between(self.start, self.end)

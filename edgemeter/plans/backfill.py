@@ -35,7 +35,7 @@ def backfill(source: BillingInput, output: Location, first_start: str, days: int
         raise InvalidArgumentError(f"a backfill needs at least one period, not {days}")
     starts = [parse_bound(first_start) + day * _DAY for day in range(days)]
     periods = [Period.between(start, start + _DAY) for start in starts]
-    folders = {period: RunFolder(output / _folder_name(period)) for period in periods}
+    folders = {period: RunFolder(output / period.label) for period in periods}
     unmetered = [period for period in periods if folders[period].snapshot(period) is None]
     tallies = _tally_by_period(source, unmetered, output) if unmetered else {}
 
@@ -78,14 +78,10 @@ def _tally_by_period(
     day = F.floor(elapsed / _DAY_SECONDS).alias("day")
     opens_day = (elapsed % _DAY_SECONDS == 0).alias("opens_day")
     tally = stored(source.tally(span, day, opens_day), "day")
-    write_table(source.quarantine(tally), output / "quarantine", _folder_name(span), replace=True)
+    write_table(source.quarantine(tally), output / "quarantine", span.label, replace=True)
 
     def share(number: int) -> DataFrame:
         closing_second = (F.col("day") == number + 1) & F.col("opens_day")
         return tally.where((F.col("day") == number) | closing_second)
 
     return {period: share((period.start - span.start).days) for period in periods}
-
-
-def _folder_name(period: Period) -> str:
-    return f"{period.start:%Y%m%dT%H%M%S}-{period.end:%Y%m%dT%H%M%S}"

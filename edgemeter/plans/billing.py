@@ -44,11 +44,15 @@ class OnFatalLine(Enum):
 
 @dataclass(frozen=True)
 class RunOptions:
+    """How a run reads its input and writes its output."""
+
     on_fatal_line: OnFatalLine = OnFatalLine.QUARANTINE
     # Derive the events' UUIDs from what they stand for instead of drawing them afresh.
     stable_ids: bool = False
     # Use the built-in country map; the input folder then needs none.
     builtin_countries: bool = False
+    # The path of a text list of log files to leave unopened, such as the damaged ones.
+    skip_list: str | None = None
     snapshot_format: str = "parquet"
 
 
@@ -107,6 +111,7 @@ class BillingRun:
 
     def meter(self) -> None:
         """The snapshot is written last, so a finished one means that this stage is over."""
+        self.folder.require_free_for(self.period)
         source = self.read_input()
         snapshot = source.snapshot(self.billable_usage(source, self.folder.root))
         self.folder.save_snapshot(snapshot, self.period, self.options.snapshot_format)
@@ -116,7 +121,8 @@ class BillingRun:
         return self.folder.events()
 
     def read_input(self) -> BillingInput:
-        return BillingInput.from_folder(self.input, self.options.builtin_countries)
+        options = self.options
+        return BillingInput.from_folder(self.input, options.builtin_countries, options.skip_list)
 
     def billable_usage(self, source: BillingInput, report: Location) -> DataFrame:
         """Scan the logs, list under `report` what is left out, and return the tally of the rest."""

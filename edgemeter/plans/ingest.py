@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from edgemeter.operators import logs
 from edgemeter.operators.usage import measure_usage
 from edgemeter.settings import listing_settings, overridden
-from edgemeter.sources.files import list_log_files, read_log_lines
+from edgemeter.sources.files import list_log_files, read_log_lines, without_listed_files
 from edgemeter.storage.location import Location
 
 _SCHEMA = """
@@ -34,9 +34,12 @@ class LogStore:
         self._lines = location / "lines"
         self._loads = location / "loads"
 
-    def load(self, log_dir: str, files_per_load: int = 10_000) -> None:
-        """Load the log files in `log_dir` that have not been loaded yet; the rest stay unopened."""
-        pending = list_log_files(self.spark, log_dir).join(self.loaded_files(), "file_name", "anti")
+    def load(
+        self, log_dir: str, skip_list: str | None = None, files_per_load: int = 10_000
+    ) -> None:
+        """Load the log files that are neither loaded yet nor listed; the rest stay unopened."""
+        present = without_listed_files(list_log_files(self.spark, log_dir), skip_list)
+        pending = present.join(self.loaded_files(), "file_name", "left_anti")
         names = (row.file_name for row in pending.hint("rebalance").toLocalIterator())
         while chunk := list(islice(names, files_per_load)):
             lines = read_log_lines(self.spark, log_dir).where(F.col("file_name").isin(chunk))

@@ -13,7 +13,13 @@ from edgemeter.operators.registry import registrations, rejected_registry_lines
 from edgemeter.operators.usage import to_profile, to_snapshot, total_usage
 from edgemeter.period import Period
 from edgemeter.sources.builtin_countries import default_country_map
-from edgemeter.sources.files import COUNTRY_FILE, REGISTRY_FILE, read_log_lines, read_ordered_lines
+from edgemeter.sources.files import (
+    COUNTRY_FILE,
+    REGISTRY_FILE,
+    read_log_lines,
+    read_ordered_lines,
+    without_listed_files,
+)
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
 
@@ -31,7 +37,9 @@ class BillingInput:
     rejected: dict[str, DataFrame]
 
     @classmethod
-    def from_folder(cls, folder: Location, builtin_countries: bool = False) -> "BillingInput":
+    def from_folder(
+        cls, folder: Location, builtin_countries: bool = False, skip_list: str | None = None
+    ) -> "BillingInput":
         """Read a folder of gzip logs with the registry and, unless built in, the country map."""
         registry_lines = _read_required(folder / REGISTRY_FILE)
         rejected = {REGISTRY_FILE: rejected_registry_lines(registry_lines)}
@@ -41,7 +49,7 @@ class BillingInput:
             country_lines = _read_required(folder / COUNTRY_FILE)
             countries = country_map(country_lines, file_order="position")
             rejected[COUNTRY_FILE] = rejected_country_lines(country_lines)
-        log_lines = read_log_lines(folder.spark, folder.path)
+        log_lines = without_listed_files(read_log_lines(folder.spark, folder.path), skip_list)
         return cls(log_lines, registrations(registry_lines), countries, rejected)
 
     @classmethod

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.defaults import BILLING_MONTH, DELIVERY_GRACE
+from edgemeter.errors import InvalidArgumentError
 from edgemeter.functions.times import timestamp_literal
+from edgemeter.model import REGIONS
 from edgemeter.operators.events import event_value, per_event_kind
 from edgemeter.operators.usage import PROFILE_MAPS, to_profile, to_snapshot, total_usage
 from edgemeter.period import Period
@@ -29,6 +31,7 @@ def rebill(folder: RunFolder, period: Period, totals: DataFrame) -> DataFrame:
     billed = folder.require_published(period)
     registrations = billed.read().withColumnsRenamed(_FIRST_MAPS)
     both = checkpointed(to_snapshot(registrations, to_profile(totals)))
+    _require_earlier_requests(both)
     revision = folder.next_revision()
     adjustments = write_table(_changed_values(both), revision.root, _ADJUSTMENTS, replace=True)
     revision.save_snapshot(both, billed.period, billed.file_format)
@@ -44,7 +47,7 @@ def rebill_from_logs(
     end: str,
     options: RunOptions | None = None,
 ) -> DataFrame:
-    """Rebill from an input folder, treating malformed lines as a run with `options` does.
+    """Rebill from a folder with all the period's logs, read as a run with `options` reads them.
 
     If the last rebill stopped after saving its revision, that one is finished instead, so that its
     adjustments are not passed over.
@@ -78,6 +81,17 @@ def rebill_late_files(
     return rebill(folder, period, totals)
 
 
+def _require_earlier_requests(both: DataFrame) -> None:
+    """Late logs only add requests, so a domain with fewer means that earlier logs are missing."""
+    maps = (_FIRST_MAPS["requests_by_region"], "requests_by_region")
+    first, final = (sum(F.col(name)[region] for region in REGIONS) for name in maps)
+    shrunk = both.where(final < first).first()
+    if shrunk is not None:
+        raise InvalidArgumentError(
+            f"{shrunk.domain} has fewer requests than were billed; a rebill needs all the logs"
+        )
+
+
 def _changed_values(both: DataFrame) -> DataFrame:
     return (
         per_event_kind(both)

@@ -29,6 +29,11 @@ class RunFolder:
         require_unused(self.snapshot_folder)
         require_unused(self._revisions)
 
+    def require_free_for(self, period: Period) -> None:
+        """Refuse a snapshot folder that no attempt at this period has begun."""
+        if not self._attempt(period).exists():
+            require_unused(self.snapshot_folder)
+
     def snapshot(self, period: Period | None = None) -> SavedSnapshot | None:
         """The newest finished snapshot, if any. It must be of `period`, if that is given."""
         newest = [self, *self._saved_revisions()][-1]
@@ -38,7 +43,10 @@ class RunFolder:
         return saved
 
     def save_snapshot(self, rows: DataFrame, period: Period, file_format: str = "parquet") -> None:
-        """Save the period's snapshot over whatever an interrupted attempt left behind."""
+        """Save the period's snapshot, over what an interrupted attempt at it left behind."""
+        self.require_free_for(period)
+        if not self._attempt(period).exists():
+            self._attempt(period).write_json({})
         write_snapshot(rows, self.snapshot_folder, period, file_format, replace_unfinished=True)
 
     def next_revision(self) -> "RunFolder":
@@ -77,6 +85,9 @@ class RunFolder:
         self.require_published()
         return read_event_files(self.root)
 
+    def _attempt(self, period: Period) -> Location:
+        return self.root / f"_begun-{period.label}.json"
+
     def _saved_revisions(self) -> list["RunFolder"]:
         folders = (RunFolder(self._revisions / name) for name in self._revisions.names())
         return [folder for folder in folders if find_snapshot(folder.snapshot_folder)]

@@ -32,6 +32,18 @@ def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     return text.select(_file_name(), F.col("value").alias("line"))
 
 
+def without_listed_files(rows: DataFrame, skip_list: str | None) -> DataFrame:
+    """Leave out the files named in a text list, such as that of the damaged archives.
+
+    A join would open the files before it dropped their lines, so the names go into a filter. They
+    are a part of the folder's listing, which Spark holds in memory anyway.
+    """
+    if skip_list is None:
+        return rows
+    names = [row.value for row in rows.sparkSession.read.text(skip_list).collect()]
+    return rows.where(~F.col("file_name").isin(names))
+
+
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `line`s of one file, with a `position` that sorts them in file order across splits."""
     position = F.struct(
@@ -63,12 +75,15 @@ def _read_log_files(folder: Location, file_format: str) -> DataFrame:
     spark = folder.spark
     literal_prefix = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", settings.log_file_prefix(spark))
     glob = f"{literal_prefix}*{settings.LOG_FILE_SUFFIX}"
-    if folder.exists() and folder.has_subfolders():
-        # Spark would take a subfolder such as `month=2` for a partition, and read nothing else.
-        # Naming the files rules that out, at the price of a lookup for each.
-        with settings.overridden(spark, settings.listing_settings(spark)):
-            return spark.read.load((folder / glob).path, file_format)
-    return spark.read.load(folder.path, file_format, pathGlobFilter=glob)
+    # Whatever the cluster's default, a damaged file must fail the read and not count in part.
+    reader = spark.read.format(file_format).options(pathGlobFilter=glob, ignoreCorruptFiles=False)
+    if not (folder.exists() and folder.has_subfolders()):
+        return reader.load(folder.path)
+    # Spark would take a subfolder such as `month=2` for a partition, and read nothing else. Naming
+    # the files rules that out, at the price of a lookup for each.
+    files = folder / glob
+    with settings.overridden(spark, settings.listing_settings(spark)):
+        return reader.load([files.path] if files.matches_anything() else [])
 
 
 def _file_name() -> Column:

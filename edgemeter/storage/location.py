@@ -41,6 +41,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def matches_anything(self) -> bool:
+        """Whether the path, taken as a glob, names any file or folder."""
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
     def has_subfolders(self) -> bool:
         return self._file_system.getContentSummary(self._hadoop_path).getDirectoryCount() > 1
 

@@ -80,9 +80,12 @@ class UsageAlerts(StreamJob):
 
 
 def _first_crossings(requests: DataFrame, watched: DataFrame) -> DataFrame:
+    with cached(watched):
+        # Filling the cache shows how few months are watched, so that they can be broadcast.
+        watched.count()
+        summed = with_running_sum(join_lookup(requests, watched, *_KEYS), "bytes", _KEYS, _ARRIVAL)
     return (
-        with_running_sum(join_lookup(requests, watched, *_KEYS), "bytes", _KEYS, _ARRIVAL)
-        .withColumn("running_bytes", F.col("opening_bytes") + F.col("running_sum"))
+        summed.withColumn("running_bytes", F.col("opening_bytes") + F.col("running_sum"))
         .withColumn("threshold", F.explode("thresholds"))
         .where(F.col("running_bytes") >= F.col("threshold"))
         .where(F.col("running_bytes") - F.col("bytes") < F.col("threshold"))

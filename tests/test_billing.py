@@ -16,6 +16,7 @@ from edgemeter.plans.billing import (
 )
 from edgemeter.sinks.run_folder import RunFolder
 from edgemeter.storage.location import Location
+from tests.support.faults import Interrupted, interrupt_before_marker
 from tests.support.inputs import REGISTRY, log_line, write_files, write_input_folder
 from tests.support.results import assert_distinct_uuids, assert_rows, bag, charges, file_contents
 
@@ -140,6 +141,15 @@ def test_country_map_is_required_unless_built_in(spark, tmp_path, output):
     assert charges(events) == {("p-a", "South America"): (1, 1)}
 
 
+def test_listed_files_are_left_unopened(spark, tmp_path, output):
+    files = {"cdnedge.gz": [log_line()], "skip.txt": ["cdnedge_damaged.gz"]}
+    folder = write_input_folder(tmp_path / "input", files)
+    Path(folder, "cdnedge_damaged.gz").write_bytes(b"not gzip")
+    options = RunOptions(skip_list=f"{folder}/skip.txt")
+    events = run_billing(spark, folder, str(output), *BOUNDS, options)
+    assert charges(events) == {("p-a", "North America"): (1, 1)}
+
+
 def test_folder_without_logs_bills_zeros(spark, tmp_path, output):
     events = run_billing(spark, write_input_folder(tmp_path / "input", {}), str(output), *BOUNDS)
     assert bag(events.select("value")) == {(0,): 16 * len(REGISTRY)}
@@ -193,6 +203,16 @@ def test_restart_keeps_the_snapshot_and_publishes_each_event_once(spark, input_d
 
 
 def test_restart_trusts_neither_half_a_snapshot_nor_older_events(spark, input_dir, output):
+    with interrupt_before_marker("output-files"), pytest.raises(Interrupted):
+        run_billing(spark, input_dir, str(output), *BOUNDS)
     write_files(output / "output-files", {"part-0.parquet": ["cut off"]})
     write_files(output / "events", {"_published.json": ['{"snapshot_id": "an earlier one"}']})
     assert charges(resume_billing(spark, input_dir, str(output), *BOUNDS)) == ALL_CHARGES
+
+
+def test_restart_leaves_a_snapshot_folder_of_unknown_origin_alone(spark, input_dir, output):
+    write_files(output / "output-files", {"part-0.parquet": ["someone else's"]})
+    before = file_contents(output)
+    with pytest.raises(errors.SnapshotExistsError):
+        resume_billing(spark, input_dir, str(output), *BOUNDS)
+    assert file_contents(output) == before

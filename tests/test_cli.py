@@ -54,7 +54,9 @@ def test_backfill(folders, output):
     assert charges(events) == {("p-a", "North America"): (5, 1)}
 
 
-def test_delivery_is_verified_loaded_and_merged(spark, folders, output):
+def test_delivery_is_verified_loaded_and_merged(spark, folders, output, tmp_path):
+    too_early = ["--input", write_files(tmp_path / "empty", {}), "--output", output.path]
+    assert main(["merge-delivery", *too_early, "--delivery-id", "monday"]) == 1
     assert main(["verify", *folders]) == 0
     assert main(["ingest", *folders]) == 0
     assert main(["merge-delivery", *folders, "--delivery-id", "monday"]) == 0

@@ -4,11 +4,13 @@ import gzip
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from edgemeter.operators.countries import country_map
 from edgemeter.plans.archives import verify_archives
 from edgemeter.plans.daily_usage import DailyUsageTable
 from edgemeter.plans.ingest import LogStore, summarize_load
+from edgemeter.settings import overridden
 from edgemeter.sources.files import read_log_lines
 from edgemeter.storage.location import Location
 from tests.support.faults import Interrupted, interrupt_before_marker
@@ -26,6 +28,7 @@ def test_log_folder_is_read_without_its_strays(spark, tmp_path):
 @pytest.mark.parametrize("subfolder", ["archive", "month=2", "store/log_date=2024-03-01"])
 def test_log_folder_is_read_without_its_subfolders(spark, tmp_path, subfolder):
     write_files(tmp_path / subfolder, {"cdnedge_old.gz": ["b"]})
+    assert_rows(read_log_lines(spark, str(tmp_path)))
     folder = write_files(tmp_path, {"cdnedge.gz": ["a"]})
     assert_rows(read_log_lines(spark, folder), ("cdnedge.gz", "a"))
 
@@ -83,6 +86,22 @@ def test_each_log_file_is_loaded_once(spark, tmp_path):
     )
 
 
+def test_damaged_file_is_never_loaded_in_part_and_can_be_left_for_later(spark, tmp_path):
+    files = {"cdnedge_1.gz": [log_line()], "cdnedge_2.gz": [log_line(size=n) for n in range(500)]}
+    folder, damaged = write_files(tmp_path / "logs", files), tmp_path / "logs" / "cdnedge_2.gz"
+    damaged.write_bytes(damaged.read_bytes()[:-20])
+    store = LogStore(Location(spark, tmp_path / "store"))
+    lenient = overridden(spark, {"spark.sql.files.ignoreCorruptFiles": "true"})
+    with lenient, pytest.raises(Py4JJavaError, match="cdnedge_2.gz"):
+        store.load(folder)
+
+    verify_archives(spark, folder, str(tmp_path / "verified"))
+    store.load(folder, skip_list=str(tmp_path / "verified" / "fetch-again"))
+    assert store.requests().count() == 1
+    store.load(write_files(tmp_path / "logs", files))
+    assert store.requests().count() == 501
+
+
 def test_interrupted_load_counts_for_nothing(spark, tmp_path):
     store = LogStore(Location(spark, tmp_path / "store"))
     folder = write_files(tmp_path / "logs", {"cdnedge.gz": [log_line(), ""]})

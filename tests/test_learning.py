@@ -58,6 +58,14 @@ def test_forecast_follows_rhythm_and_trend_but_not_spikes_or_the_future(spark):
         assert row.forecast_bytes == pytest.approx(expected, rel=0.1), row
 
 
+def test_trend_of_a_long_gone_domain_levels_off(spark):
+    rows = [("gone", date(1970, 1, 1) + timedelta(days=day), 1 + day * 1000) for day in range(40)]
+    daily = frame(spark, "domain string, usage_date date, bytes_out bigint", *rows)
+    models = forecast.fit_bandwidth(daily, FORECAST_CUTOFF)
+    predicted = forecast.predict_bandwidth(models, FORECAST_CUTOFF, days=14).collect()
+    assert all(0 < row.forecast_bytes < 10 * rows[-1][2] for row in predicted)
+
+
 def assert_good_clusters(mixes: np.ndarray, rows: list) -> None:
     def centres(labels: np.ndarray) -> dict:
         return {label: mixes[labels == label].mean(axis=0) for label in set(labels)}

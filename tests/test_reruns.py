@@ -75,6 +75,13 @@ def test_rebill_needs_a_billed_period(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+def test_rebill_from_the_late_logs_alone_is_refused(spark, billed, tmp_path):
+    late = {"cdnedge_late.gz": [log_line(domain="twice.example")]}
+    with pytest.raises(InvalidArgumentError, match="a.example has fewer requests"):
+        rebill_from_logs(spark, write_input_folder(tmp_path / "late", late), *billed[2:])
+    assert charges(resume_billing(*billed)) == {("p-a", "North America"): (10, 1)}
+
+
 def test_stopped_rebill_still_reports_its_adjustments(billed):
     with interrupt_before_marker("events"), pytest.raises(Interrupted):
         rebill_from_logs(*billed)
