@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from edgemeter.errors import InvalidArgumentError
+from edgemeter.settings import overridden
 from edgemeter.storage.location import Location
 
 
@@ -38,8 +39,12 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
+    # By default a cached result keeps every shuffle partition, however few rows it has.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with overridden(rows.sparkSession, coalescing):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -56,7 +56,7 @@ class UsageAlerts(StreamJob):
             F.sum("bytes").alias("added_bytes"),
             F.sum(F.greatest("bytes", F.lit(0))).alias("greatest_rise"),
         )
-        with cached(_first_crossings(requests, self._within_reach(added))) as alerts:
+        with cached(added), cached(_first_crossings(requests, self._within_reach(added))) as alerts:
             self._alerts.append(batch_id, alerts)
             changes = added.select(*_KEYS, F.col("added_bytes").alias("bytes_out")).unionByName(
                 alerts.select(*_KEYS, F.col("threshold").alias("alerted_up_to")),
