@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.model import REGIONS
+from edgemeter.operators.joins import join_lookup
 from edgemeter.operators.usage import PROFILE_MAPS, all_regions, region_map
+from edgemeter.storage.scratch import stored
 
 _AMOUNTS = tuple(PROFILE_MAPS.values())
 
@@ -34,9 +36,8 @@ def _daily(amount: str) -> list[Column]:
 
 
 def _current_counters(saved: DataFrame) -> DataFrame:
-    # One date and one time per calendar day: a century of daily runs is under a megabyte.
-    latest_runs = F.broadcast(saved.groupBy("usage_date").agg(F.max("run_at").alias("run_at")))
-    current = saved.join(latest_runs, ["usage_date", "run_at"], "left_semi")
+    latest_runs = saved.groupBy("usage_date").agg(F.max("run_at").alias("run_at"))
+    current = join_lookup(saved, stored(latest_runs), "usage_date", "run_at", how="left_semi")
     return current.withColumns({amount: _counters(amount) for amount in _AMOUNTS}).drop("by_region")
 
 

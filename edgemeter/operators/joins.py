@@ -1,12 +1,13 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgemeter import settings
 
 _SALT = "_salt"
-_FEWEST_SALTS, _MOST_SALTS = 2, 32
+_SLOT_BYTES = 8
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -14,23 +15,64 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
 
     A lookup within the broadcast limit is sent to every executor, and `rows` stay where they are.
 
-    A larger one is joined on a salted key, which spreads a hot key over several tasks. Each salt
-    costs a copy of the lookup, so there are only as many as it is smaller than `rows`. The salt
-    also puts a fresh shuffle under both sides. Adaptive execution needs that to split the tasks
-    that are still too large, and would not find it under a lookup aggregated by the same key.
+    A larger one is joined on a salted key, which spreads a hot key over several tasks at the cost
+    of one copy of the lookup per salt. The salt also puts a fresh shuffle under both sides.
+    Adaptive execution needs that to split further the tasks that it measures as too large, and
+    would not find it under a lookup aggregated by the same key.
     """
-    lookup_bytes = _estimated_bytes(lookup)
-    if lookup_bytes <= settings.broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = min(max(_estimated_bytes(rows) // lookup_bytes, _FEWEST_SALTS), _MOST_SALTS)
+    salts = settings.join_salts(rows.sparkSession)
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(_not_broadcast(repeated), [*keys, _SALT], how).drop(_SALT)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it is within the limit."""
+    return F.broadcast(rows) if fits_broadcast(rows) else _not_broadcast(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` take no more than the broadcast limit in memory.
+
+    Spark's estimate starts from compressed files and assumes that no filter or sum removes a row.
+    It thus tells whether the rows are cheap to read, but not how large they are. If they are cheap,
+    they are measured.
+    """
+    limit = settings.broadcast_limit(rows.sparkSession)
+    if rows.isStreaming or _estimated_bytes(rows) > limit:
+        return False
+    row_bytes = _SLOT_BYTES + sum(
+        _bytes_in_memory(rows[index], field.dataType) for index, field in enumerate(rows.schema)
+    )
+    return (rows.coalesce(1).select(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+
+
+def _not_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting, on its own estimate, rows that measured too large."""
+    if rows.isStreaming or _estimated_bytes(rows) > settings.broadcast_limit(rows.sparkSession):
+        return rows
+    return rows.hint("merge")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows, which assumes that no filter or sum removes a row."""
-    if rows.isStreaming:
-        return 2**63
-    return max(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), 1)
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
+    """About what a value takes in Spark's row format: a slot, and whatever does not fit in it."""
+    if isinstance(kind, T.StructType):
+        content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_in_memory(element, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    elif isinstance(kind, T.MapType):
+        keys = _bytes_in_memory(F.map_keys(value), T.ArrayType(kind.keyType))
+        content = keys + _bytes_in_memory(F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value).cast("long")
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES

@@ -33,36 +33,39 @@ def with_running_sum(
     blocks = checkpointed(
         rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     )
-    segment = F.struct(*keys, "_block").alias("_segment")
     group = Window.partitionBy(*keys)
 
     def before_block(total: str) -> Column:
-        return (F.sum(total).over(group.orderBy("_block")) - F.col(total)).alias(f"{total}_before")
+        return (F.sum(total).over(group.orderBy("_block")) - F.col(total)).alias(total)
 
-    offsets = (
+    start = F.struct(
+        before_block("_count"), before_block("_sum"), F.sum("_sum").over(group).alias("_all")
+    )
+    starts = (
         blocks.groupBy(*keys, "_block")
         .agg(F.count("*").alias("_count"), F.sum(amount).alias("_sum"))
-        .select(
-            segment,
-            before_block("_count"),
-            before_block("_sum"),
-            F.sum("_sum").over(group).alias("group_sum"),
-        )
+        .select(*keys, "_block", start.alias("_start"))
     )
+    # The totals travel as a leading row. A join would hash the blocks, and pile some up in a task.
     so_far = (
-        Window.partitionBy("_segment")
-        .orderBy(*order)
+        Window.partitionBy("_block", *keys)
+        .orderBy(F.col("_start").isNull(), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    start = F.first("_start").over(so_far)
     return (
-        blocks.select("*", segment)
-        .join(offsets, "_segment")
-        .select(
-            *rows.columns,
-            (F.col("_count_before") + F.row_number().over(so_far)).alias("running_count"),
-            (F.col("_sum_before") + F.sum(amount).over(so_far)).alias("running_sum"),
-            "group_sum",
+        blocks.withColumn("_amount", F.col(amount) if isinstance(amount, str) else amount)
+        .unionByName(starts, allowMissingColumns=True)
+        .repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+        .withColumns(
+            {
+                "running_count": start["_count"] + F.row_number().over(so_far) - 1,
+                "running_sum": start["_sum"] + F.sum("_amount").over(so_far),
+                "group_sum": start["_all"],
+            }
         )
+        .where(F.col("_start").isNull())
+        .drop("_block", "_amount", "_start")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 HOST_SUFFIX = "spark.edgemeter.hostSuffix"
 LOG_FILE_PREFIX = "spark.edgemeter.logFilePrefix"
 BROADCAST_LIMIT = "spark.edgemeter.broadcastLimitBytes"
+JOIN_SALTS = "spark.edgemeter.joinSalts"
 
 LOG_FILE_SUFFIX = ".gz"
 
@@ -23,8 +24,13 @@ def log_file_prefix(spark: SparkSession) -> str:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which a lookup table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT, str(10 * 2**20)))
+    """The size in memory, in bytes, up to which a lookup table is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(32 * 2**20)))
+
+
+def join_salts(spark: SparkSession) -> int:
+    """Over how many tasks a key is spread when its lookup table is too large to broadcast."""
+    return int(spark.conf.get(JOIN_SALTS, "2"))
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +32,16 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     table = scratch_folder(spark, "table") / "rows"
     laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    laid_out.write.partitionBy(*partition_by).parquet(table.path)
+    with shuffles_released(spark):
+        laid_out.write.partitionBy(*partition_by).parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each action in a block as soon as the action ends."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""

@@ -80,7 +80,17 @@ def test_running_sum_in_blocks_equals_a_window_and_spreads_a_hot_key(skewed, key
     totals = (F.count("*").over(so_far), F.sum("amount").over(so_far), F.sum("amount").over(group))
     summed = with_running_sum(skewed, "amount", keys, [F.desc("id")]).checkpoint()
     assert bag(summed) == bag(skewed.select("*", *totals))
-    assert largest_share(summed.where("key = 0")) < 0.8
+    assert largest_share(summed) < 1.5 / 8
+
+
+def test_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark, skewed, tmp_path):
+    wide = spark.range(2000).selectExpr("id AS key", "array(map(1, repeat('x', 5000))) AS label")
+    wide.coalesce(1).write.parquet(path := str(tmp_path / "lookup"))
+    lookup = spark.read.parquet(path)
+    with settings.overridden(spark, {settings.BROADCAST_LIMIT: "1000000"}):
+        assert sum(file.stat().st_size for file in tmp_path.rglob("*")) < 100_000
+        assert "Broadcast" not in plan(join_lookup(skewed, lookup, "key"))
+        assert "Broadcast" in plan(join_lookup(skewed, lookup.limit(100), "key"))
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
