@@ -2,8 +2,8 @@
 
 A query's statements lie in the `sql` folder beside its module. One with a fixed result has a
 statement of its own name. The others have statements for the exact figures that they are judged by.
-All may use the warehouse tables and the terms in `edgemeter/sql/terms.sql`, and assume the default
-dates.
+All may use the warehouse tables and the terms in the `terms.sql` of their folder, or else of
+`edgemeter/sql`, and assume the default dates.
 """
 
 from collections.abc import Callable
@@ -16,5 +16,7 @@ def duckdb_sql(query: Callable, name: str | None = None) -> str | None:
     statement = files(package) / "sql" / f"{name or query.__name__}.sql"
     if not statement.is_file():
         return None
-    terms = files("edgemeter") / "sql" / "terms.sql"
+    terms = files(package) / "sql" / "terms.sql"
+    if not terms.is_file():
+        terms = files("edgemeter") / "sql" / "terms.sql"
     return f"{terms.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
