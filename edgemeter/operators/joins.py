@@ -14,14 +14,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
     """Join possibly skewed `rows` to a table with few rows per key. Not for right or full joins.
 
     A lookup within the broadcast limit is sent to every executor, and `rows` stay where they are.
-
-    A larger one is joined on a salted key, which spreads a hot key over several tasks at the cost
-    of one copy of the lookup per salt. The salt also puts a fresh shuffle under both sides.
-    Adaptive execution needs that to split further the tasks that it measures as too large, and
-    would not find it under a lookup aggregated by the same key.
+    A larger one is joined by `join_salted`.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, *keys, how=how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on a salted key, which spreads a hot key at the cost of a copy of `lookup` per salt.
+
+    The salt also puts a fresh shuffle under both sides. Adaptive execution needs that to split
+    further the tasks that it measures as too large, and would not find it under a lookup
+    aggregated by the same key.
+    """
     salts = settings.join_salts(rows.sparkSession)
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
@@ -51,7 +57,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _not_broadcast(rows: DataFrame) -> DataFrame:
-    """Keep Spark from broadcasting, on its own estimate, rows that measured too large."""
+    """Keep Spark from broadcasting, on its own estimate, rows that only look small on disk."""
     if rows.isStreaming or _estimated_bytes(rows) > settings.broadcast_limit(rows.sparkSession):
         return rows
     return rows.hint("merge")
