@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgemeter.errors import InvalidArgumentError
 from edgemeter.llm.corpus import attach, document_key, let, text, unused_name
-from edgemeter.operators.joins import broadcast_if_small, join_lookup
+from edgemeter.operators.joins import broadcast_if_small, join_lookup, join_salted
 from edgemeter.storage.scratch import stored
 
 _PARTS_PER_GAP = 16
@@ -100,19 +100,21 @@ def _repeats(docs: DataFrame, max_edits: int) -> DataFrame:
             keys.alias("variants"),
         )
     )
-    copied = stored(
-        occurrences.groupBy("digest")
-        .agg(F.min("place").alias("first"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-        .drop("count")
+    distinct = stored(
+        occurrences.groupBy("digest", "variants").agg(
+            F.min("place").alias("first"), F.count("*").alias("count")
+        )
+    )
+    copied = distinct.where(F.col("count") > 1).select("digest", "first")
+    exact = (
+        join_salted(occurrences, copied, "digest")
+        .where(F.col("place") != F.col("first"))
+        .select("place", "first", F.lit(0).alias("edits"))
     )
-    marked = join_lookup(occurrences, copied, "digest", how="left")
-    is_copy = F.col("first").isNotNull() & (F.col("first") != F.col("place"))
-    exact = marked.where(is_copy).select("place", "first", F.lit(0).alias("edits"))
     if max_edits == 0:
         return exact
-    originals = marked.where(~is_copy).select(
-        "place", F.posexplode("variants").alias("shape", "variant")
+    originals = distinct.select(
+        F.col("first").alias("place"), F.posexplode("variants").alias("shape", "variant")
     )
     return exact.unionByName(_near_repeats(docs, _shared(originals), max_edits))
 
@@ -135,7 +137,7 @@ def _near_repeats(docs: DataFrame, suspects: DataFrame, max_edits: int) -> DataF
         .agg(F.collect_set("shape").alias("shapes"))
         .withColumns({"length": F.length("line"), "number": F.monotonically_increasing_id()})
     )
-    texts = broadcast_if_small(lines.select("number", "line", "length"))
+    texts = lines.select("number", "line", "length").hint("merge")
     widest = F.array(*(F.array(*gaps) for gaps in _widest_gaps(max_edits)))
     variants = lines.select(
         "number", F.explode(F.transform("shapes", lambda shape: widest[shape])).alias("gaps")
@@ -176,7 +178,7 @@ def _verified(variants: DataFrame, lines: DataFrame, max_edits: int) -> DataFram
     outer = [F.concat(F.left(line, head), F.right(line, tail)) for line in both]
     inner = [F.substr(line, head + 1, F.length(line) - head - tail) for line in both]
     return (
-        join_lookup(pairs, earlier, "first")
+        join_salted(pairs, earlier, "first")
         .where(outer[0] == outer[1])
         .select("place", "first", F.levenshtein(*inner, max_edits).alias("edits"))
         .where(F.col("edits") >= 0)
