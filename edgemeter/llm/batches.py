@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _SLICE_BYTES = 8 * 2**20
-_WORDWISE_SLICE_BYTES = 16 * 2**20
+# For work that is done once per distinct word, of which a longer slice has a smaller share.
+LONG_SLICE_BYTES = 16 * 2**20
 
 
 def slices(
@@ -47,27 +48,15 @@ def apply_to_each(function: Callable, values: Column, returns: pa.DataType) -> C
     return apply_to_slices(run, values, returns)
 
 
-def apply_to_distinct_words(
-    split: Callable[[pa.Array], pa.ListArray],
-    per_word: Callable[[list[str]], pa.Array],
-    combine: Callable[[pa.ListArray], pa.Array],
-    texts: Column,
-    returns: pa.DataType,
-) -> Column:
-    """Split UTF-8 texts, work on each distinct word once, and combine the results of each text.
-
-    `per_word` gets the distinct words of a slice of texts in sorted order.
-    """
-
-    def run(part: pa.Array) -> pa.Array:
-        words = split(part.cast(pa.binary()))
-        coded = words.values.dictionary_encode()
-        order = pc.sort_indices(coded.dictionary)
-        results = per_word(coded.dictionary.take(order).cast(pa.string()).to_pylist())
-        in_place = results.take(pc.sort_indices(order)).take(coded.indices)
-        return combine(pa.ListArray.from_arrays(words.offsets, in_place))
-
-    return apply_to_slices(run, F.make_valid_utf8(texts), returns, _WORDWISE_SLICE_BYTES)
+def by_distinct_word(
+    words: pa.ListArray, function: Callable[[list[str]], pa.Array]
+) -> pa.ListArray:
+    """Replace every word by its result. `function` gets the distinct words, in sorted order."""
+    coded = words.values.dictionary_encode()
+    order = pc.sort_indices(coded.dictionary)
+    results = function(coded.dictionary.take(order).cast(pa.string()).to_pylist())
+    in_place = results.take(pc.sort_indices(order)).take(coded.indices)
+    return pa.ListArray.from_arrays(words.offsets, in_place)
 
 
 def word_hashes(text: bytes) -> np.ndarray:

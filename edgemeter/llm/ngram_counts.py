@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from edgemeter.llm.batches import chained, slices, word_hashes
+from edgemeter.llm.batches import LONG_SLICE_BYTES, chained, slices, word_hashes
 from edgemeter.llm.corpus import text_bytes
 from edgemeter.llm.hash_arrays import SHARD_MASK, HashArrays
 from edgemeter.sources.archives import arrow_file_system
@@ -130,7 +130,7 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in slices(batch["text"], 16 * 2**20):
+        for texts in slices(batch["text"], LONG_SLICE_BYTES):
             counted = pc.value_counts(_token_hashes(texts)[0].view(np.int64))
             yield pa.record_batch(counted.flatten(), ["hash", "count"])
 

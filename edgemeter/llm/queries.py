@@ -12,7 +12,7 @@ from edgemeter.llm.mixing import cyclic_weights, mixture_plan
 from edgemeter.llm.near_duplicates import near_duplicate_classes
 from edgemeter.llm.piece_model import load_piece_model
 from edgemeter.llm.quality import fit_quality_classifier, with_quality
-from edgemeter.llm.sentence_pieces import decoded, with_piece_ids
+from edgemeter.llm.sentence_pieces import with_piece_ids
 from edgemeter.llm.token_counts import WordPieceAutomaton, with_token_counts
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -80,10 +80,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives back its text."""
-    model = load_piece_model(model_path)
-    encoded = with_piece_ids(read_table(spark, data_dir, "documents"), model)
-    round_trip = (decoded("ids", model) == text()).alias("round_trip")
-    return encoded.select("doc_id", "ids", "n_ids", round_trip)
+    docs = read_table(spark, data_dir, "documents")
+    encoded = with_piece_ids(docs, load_piece_model(model_path), verify=True)
+    return encoded.select("doc_id", "ids", "n_ids", "round_trip")
 
 
 def _fold() -> Column:

@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.llm.batches import apply_to_distinct_words, apply_to_slices
-from edgemeter.llm.corpus import text
+from edgemeter.llm.batches import LONG_SLICE_BYTES, apply_to_slices, by_distinct_word
+from edgemeter.llm.corpus import text, with_fields
 from edgemeter.llm.piece_model import PieceModel
 
 # The last committed id, followed by the ids that are still open.
@@ -33,6 +33,8 @@ Window = list[tuple[dict, Path]]
 _TEXT_START = -1
 _PIECE_ID = ""
 _RESUMABLE_CHARACTERS = 32
+# Marks where a run of spaces starts, which no piece crosses. UTF-8 never uses this byte.
+_CUT = b"\xff"
 
 
 class StreamingEncoder:
@@ -144,7 +146,26 @@ class StreamingEncoder:
         return self._histories[number]
 
 
-def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
+class Decoder:
+    """Turns lists of ids back into text."""
+
+    def __init__(self, model: PieceModel) -> None:
+        spelling = {number: piece.encode() for piece, number in model.ids.items()}
+        spelling |= {number: bytes([byte]) for byte, number in enumerate(model.byte_ids)}
+        self._nothing = max(spelling) + 1
+        self._spellings = pa.array([spelling.get(n, b"") for n in range(self._nothing + 1)])
+        self._prefix = model.prefix.encode()
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        numbers = lists.flatten().fill_null(self._nothing).to_numpy()
+        pieces = self._spellings.take(np.minimum(numbers.astype(np.uint32), self._nothing))
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), pieces), b"")
+        texts = (raw.removeprefix(self._prefix) for raw in joined.to_pylist())
+        return pa.array((raw.decode(errors="replace") for raw in texts), pa.string())
+
+
+def with_piece_ids(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add the `ids` of each whole text and their number `n_ids`, without a shuffle.
 
     No start or end id is added, and the names of special pieces are ordinary text. So is the
@@ -152,16 +173,29 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
     and empty texts have no ids. Of paths with equal scores, the one whose last piece is shortest
     wins. Repeated rows get the same ids. Other columns are carried along, nulls included, unless
     named like an output. No rows give no rows.
+
+    With `verify`, the ids are decoded again, and `round_trip` says whether that gave the text.
     """
     spans_words = any(" " in piece.lstrip(" ") for piece in model.ids)
-    ids = apply_to_distinct_words(
-        _whole_texts if spans_words else _spaced_words,
-        StreamingEncoder(model).encode_words,
-        _concatenated,
-        F.when(text() == "", "").otherwise(F.concat(F.lit(model.prefix), text())),
-        pa.list_(pa.int32()),
-    )
-    return docs.withColumn("ids", ids).withColumn("n_ids", F.size("ids").cast("long"))
+    encoder, decoder, prefix = StreamingEncoder(model), Decoder(model), model.prefix.encode()
+    fields = {"ids": pa.list_(pa.int32()), "n_ids": pa.int64()}
+    returns = pa.struct(fields | {"round_trip": pa.bool_()} if verify else fields)
+
+    def mark_words(raw: bytes) -> bytes:
+        raw = raw and prefix + raw
+        return raw if spans_words else raw.replace(b" ", _CUT + b" ").replace(b" " + _CUT, b" ")
+
+    def encode(texts: pa.Array) -> pa.Array:
+        marked = pa.array(map(mark_words, texts.cast(pa.binary()).to_pylist()), pa.binary())
+        words = by_distinct_word(pc.split_pattern(marked, _CUT), encoder.encode_words)
+        ids = pa.ListArray.from_arrays(words.values.offsets.take(words.offsets), words.values.values)
+        columns = [ids, ids.value_lengths().cast(pa.int64())]
+        if verify:
+            columns.append(pc.equal(decoder.decode(ids), texts.cast(pa.string())))
+        return pa.StructArray.from_arrays(columns, fields=list(returns))
+
+    valid = F.make_valid_utf8(text())
+    return with_fields(docs, apply_to_slices(encode, valid, returns, LONG_SLICE_BYTES))
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
@@ -170,33 +204,4 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     Special, null and unassigned ids stand for nothing, as does a null list. Bytes that form no
     character become U+FFFD.
     """
-    spelling = {number: piece.encode() for piece, number in model.ids.items()}
-    spelling |= {number: bytes([byte]) for byte, number in enumerate(model.byte_ids)}
-    nothing = max(spelling) + 1
-    surfaces = pa.array([spelling.get(number, b"") for number in range(nothing + 1)])
-    prefix = model.prefix.encode()
-
-    def decode(lists: pa.ListArray) -> pa.Array:
-        numbers = lists.flatten().fill_null(nothing).to_numpy()
-        pieces = surfaces.take(np.where((numbers < 0) | (numbers > nothing), nothing, numbers))
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), pieces), b"")
-        texts = [raw.removeprefix(prefix).decode(errors="replace") for raw in joined.to_pylist()]
-        return pa.array(texts, pa.string())
-
-    return apply_to_slices(decode, ids, pa.string())
-
-
-def _spaced_words(texts: pa.Array) -> pa.ListArray:
-    """Cut before each run of spaces, marking the places with a byte that UTF-8 never uses."""
-    marked = [raw.replace(b" ", b"\xff ").replace(b" \xff", b" ") for raw in texts.to_pylist()]
-    return pc.split_pattern(pa.array(marked, pa.binary()), b"\xff")
-
-
-def _whole_texts(texts: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
-
-
-def _concatenated(texts: pa.ListArray) -> pa.ListArray:
-    words = texts.values
-    return pa.ListArray.from_arrays(words.offsets.take(texts.offsets), words.values)
+    return apply_to_slices(Decoder(model).decode, ids, pa.string())

@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from edgemeter.llm.batches import apply_to_distinct_words
+from edgemeter.llm.batches import LONG_SLICE_BYTES, apply_to_slices, by_distinct_word
 from edgemeter.llm.corpus import text, with_fields
 from edgemeter.llm.piece_model import PieceModel
 
@@ -108,15 +109,12 @@ def with_token_counts(docs: DataFrame, automaton: WordPieceAutomaton) -> DataFra
             counts.extend((len(pieces), sum(pieces) + unknown, unknown))
         return pa.FixedSizeListArray.from_arrays(np.array(counts), len(_COUNTS))
 
-    def add_up(texts: pa.ListArray) -> pa.Array:
-        counts = texts.values.flatten().to_numpy().reshape(-1, len(_COUNTS))
-        bounds = texts.offsets.to_numpy()
+    def count_texts(texts: pa.Array) -> pa.Array:
+        runs = by_distinct_word(pc.ascii_split_whitespace(texts), count_runs)
+        counts = runs.values.flatten().to_numpy().reshape(-1, len(_COUNTS))
+        bounds = runs.offsets.to_numpy()
         sums = [np.diff(np.append(0, column.cumsum())[bounds]) for column in counts.T]
         return pa.StructArray.from_arrays(sums, fields=list(_COUNTS))
 
-    counts = apply_to_distinct_words(_runs, count_runs, add_up, text(), _COUNTS)
-    return with_fields(docs, counts)
-
-
-def _runs(texts: pa.Array) -> pa.ListArray:
-    return pc.ascii_split_whitespace(texts.view(pa.string()))
+    valid = F.make_valid_utf8(text())
+    return with_fields(docs, apply_to_slices(count_texts, valid, _COUNTS, LONG_SLICE_BYTES))
