@@ -1,40 +1,17 @@
-"""The country map for runs that are given no map file.
+"""The country map for runs that are given no map file."""
 
-The rule: every ISO 3166-1 country, and the European Union, is billed in EMEA, unless it is listed
-here under another region or as having none.
-"""
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_DEFAULT_REGION = "EMEA"
-_EUROPEAN_UNION = "EU"
+_TARIFF_ZONES = files("edgemeter.sources") / "tariff_zones.csv"
 
-# Countries billed outside EMEA. These are tariff zones, which do not always follow geography.
-_OTHER_REGIONS = {
-    "APAC": """
-        AF AM AQ AS AZ BD BN BT CC CD CX FJ FM GE GU HK HM ID KG KH KI KP KR KZ LA LK MH MM MN MO MP
-        MV MY NC NF NP NR NU PF PG PH PK PN PW SB SG TF TH TJ TK TL TM TO TV TW UA UM UZ VN VU WF WS
-    """,
-    "North America": """
-        AG AW BB BM BS BZ CA CK CU DM DO GD GL GP GT HN HT JM KY MQ MS MX NI PA PR SV TC TT US VC VG
-    """,
-    "South America": "AR BO BR CL CO CR EC FK GF GS GY PE PY SR UY VE",
-    "Japan": "JP",
-    "India": "IN",
-    "Australia": "AU NZ",
-}
 
-# Countries without a tariff zone, whose traffic is billed as unmapped.
-_WITHOUT_REGION = "AI AX BL BQ CN CW GG IM JE KN LC ME MF PM PS RS SH SS ST SX VI"
-
-
-def default_country_map(spark: SparkSession) -> DataFrame:
+def default_country_map(spark: SparkSession, table: Traversable = _TARIFF_ZONES) -> DataFrame:
     """`country`, in double quotes as the logs have it, and `region`."""
-    iso_codes = spark._jvm.java.util.Locale.getISOCountries()
-    codes = {*iso_codes, _EUROPEAN_UNION} - set(_WITHOUT_REGION.split())
-    regions = dict.fromkeys(sorted(codes), _DEFAULT_REGION)
-    for region, listed in _OTHER_REGIONS.items():
-        regions.update(dict.fromkeys(listed.split(), region))
-    quoted = [f'"{code}"' for code in regions]
-    return spark.createDataFrame(pa.table({"country": quoted, "region": list(regions.values())}))
+    lines = table.read_text("utf-8").splitlines()
+    pairs = (line.split(",") for line in lines if not line.startswith("#"))
+    rows = [{"country": f'"{code}"', "region": region} for code, region in pairs]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
