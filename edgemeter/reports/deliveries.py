@@ -11,10 +11,12 @@ from edgemeter.functions.ranks import percentile_position
 from edgemeter.functions.times import second_number, seconds_since, timestamp_literal
 from edgemeter.model import LineClass
 from edgemeter.operators import logs
+from edgemeter.operators.joins import join_lookup
 from edgemeter.operators.ranking import top_per_group, with_running_sum
 from edgemeter.operators.usage import sum_where
 from edgemeter.period import Period
 from edgemeter.sources.warehouse import Warehouse
+from edgemeter.storage.scratch import stored
 
 _HOUR_SECONDS = 3600
 _CLASS_COUNTS = {
@@ -91,19 +93,28 @@ def delivery_lag_by_edge(
 
 
 def find_log_gaps(requests: DataFrame, period: Period, min_expected: int = 20) -> DataFrame:
-    """The runs of hours in a period for which an edge that has logs delivered no request.
+    """Every run of hours in a period for which an edge delivered no request.
 
-    `expected_requests` is what the edge would have logged at the rate of its other hours. Gaps in
-    which it is under `min_expected` are taken for chance. The window sees one row per hour.
+    The edges and their usual rates come from the requests of all dates, so an edge that is silent
+    throughout has one long gap. `expected_requests` is what it would have logged at the mean rate
+    of its hours with requests. A gap `is_suspicious` from `min_expected` on; shorter ones may be
+    chance. The window sees one row per hour.
     """
+    hours = ceil(period.seconds / _HOUR_SECONDS)
     hour = F.floor(seconds_since(period.start, F.col("ts")) / _HOUR_SECONDS)
     hourly = requests.groupBy("edge", hour.alias("hour")).count()
     edge = Window.partitionBy("edge")
     in_time = edge.orderBy("hour")
-    next_hour = F.lead("hour", default=ceil(period.seconds / _HOUR_SECONDS)).over(in_time)
-    gap_after = F.struct((F.col("hour") + 1).alias("start"), next_hour.alias("end"))
-    gap_at_start = F.struct(F.lit(0).alias("start"), F.col("hour").alias("end"))
-    gaps = F.array(gap_after, F.when(F.row_number().over(in_time) == 1, gap_at_start))
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(
+            F.greatest(start, F.lit(0)).alias("start"), F.least(end, F.lit(hours)).alias("end")
+        )
+
+    gaps = F.array(
+        gap(F.col("hour") + 1, F.lead("hour").over(in_time)),
+        F.when(F.row_number().over(in_time) == 1, gap(F.lit(0), F.col("hour"))),
+    )
     silent_from = timestamp_literal(period.start) + F.col("start").cast("interval hour")
     silent_hours = F.col("end") - F.col("start")
     return (
@@ -116,29 +127,36 @@ def find_log_gaps(requests: DataFrame, period: Period, min_expected: int = 20) -
             silent_hours.alias("silent_hours"),
             (F.col("usual") * silent_hours).alias("expected_requests"),
         )
-        .where(F.col("expected_requests") >= min_expected)
+        .withColumn("is_suspicious", F.col("expected_requests") >= min_expected)
     )
 
 
-def edge_log_gaps(spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH) -> DataFrame:
+def edge_log_gaps(
+    spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH, min_expected: int = 20
+) -> DataFrame:
     """The hours for which an edge site's logs seem to be missing, and so would go unbilled."""
-    return find_log_gaps(Warehouse(spark, data_dir).logged_requests(period), period)
+    requests = logs.only_requests(Warehouse(spark, data_dir).classified_lines())
+    return find_log_gaps(requests, period, min_expected)
 
 
 def draw_audit_sample(requests: DataFrame, size: int = 20) -> DataFrame:
     """Per domain, the `size` requests with the smallest SHA-256 of `<file_name>:<line_no>`.
 
     Anyone with the logs can draw the same lines again. The `weight`s of a domain's lines add up to
-    its number of requests.
+    its number of requests. The requests are computed once, and kept without their text.
     """
+    narrow = stored(requests.select("file_name", "line_no", "domain", "bytes"))
     ticket = F.sha2(F.concat_ws(":", "file_name", "line_no"), 256)
-    drawn = top_per_group(requests.withColumn("ticket", ticket), ["domain"], ["ticket"], size)
+    drawn = top_per_group(narrow.withColumn("ticket", ticket), ["domain"], ["ticket"], size)
     weight = F.col("count") / F.least("count", F.lit(size))
-    return drawn.join(requests.groupBy("domain").count(), "domain").select(
-        "file_name", "line_no", "domain", "bytes", weight.alias("weight"), "line"
+    return drawn.join(narrow.groupBy("domain").count(), "domain").select(
+        *narrow.columns, weight.alias("weight")
     )
 
 
 def audit_sample(spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH) -> DataFrame:
     """A reproducible, weighted sample of each domain's log lines, for billing disputes."""
-    return draw_audit_sample(Warehouse(spark, data_dir).logged_requests(period))
+    warehouse = Warehouse(spark, data_dir)
+    drawn = stored(draw_audit_sample(warehouse.logged_requests(period)))
+    with_text = join_lookup(warehouse.log_lines(), drawn, "file_name", "line_no")
+    return with_text.select(*drawn.columns, "line")

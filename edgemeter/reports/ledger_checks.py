@@ -8,6 +8,7 @@ from edgemeter.functions.times import second_number
 from edgemeter.model import CHARGE_FIELDS, METRICS, REGIONS
 from edgemeter.operators.columns import with_column_once
 from edgemeter.operators.events import event_kinds, is_whole_event
+from edgemeter.operators.joins import join_lookup
 from edgemeter.sources.warehouse import Warehouse
 
 
@@ -77,17 +78,20 @@ def ledger_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_corrections(events: DataFrame) -> DataFrame:
-    """Per run, project, period and metric, how the run changed the charges that it issued again.
+    """Per rerun, project, period and metric, how the rerun changed what had been billed.
 
-    As in the merged ledger, a run that issued a charge several times counts with its greatest
-    value. The window sees one row per run of a charge.
+    Every run of a period but the first is a rerun, and a charge that it issues for the first time
+    rises from zero. So the first run and all adjustments add up to the merged ledger. As there, a
+    run that issued a charge several times counts with its greatest value. The window sees one row
+    per run of a charge.
     """
-    by_run = Window.partitionBy(*CHARGE_FIELDS).orderBy("run_at")
+    whole, period = events.where(is_whole_event()), ("start_date", "end_date")
+    first_runs = whole.groupBy(*period).agg(F.min("run_at").alias("first_run_at"))
+    issued = whole.groupBy(*CHARGE_FIELDS, "run_at").agg(F.max("value").alias("value"))
+    earlier = F.lag("value", default=0).over(Window.partitionBy(*CHARGE_FIELDS).orderBy("run_at"))
     return (
-        events.where(is_whole_event())
-        .groupBy(*CHARGE_FIELDS, "run_at")
-        .agg(F.max("value").alias("value"))
-        .withColumn("change", F.col("value") - F.lag("value").over(by_run))
+        join_lookup(issued.withColumn("change", F.col("value") - earlier), first_runs, *period)
+        .where(F.col("run_at") > F.col("first_run_at"))
         .where(F.col("change") != 0)
         .groupBy("run_at", "project_id", "start_date", "end_date", "metric")
         .agg(F.count("*").alias("changed_events"), F.sum("change").alias("adjustment"))

@@ -1,6 +1,6 @@
 """Audits of log lines that were delivered more than once, and would be billed as often."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter.defaults import BILLING_MONTH
@@ -22,7 +22,7 @@ def find_copied_files(lines: DataFrame) -> DataFrame:
     """
     content = logs.drop_directives(lines).select("file_name", "line_no", "line")
     suspects = stored(_files_with_same_lines(lines))
-    suspect_lines = join_lookup(content, suspects, "file_name")
+    suspect_lines = stored(join_lookup(content, suspects, "file_name"))
     ordered = with_position(suspect_lines, "position", ["file_name"], ["line_no"])
     files = checkpointed(
         logs.classify_lines(ordered)
@@ -84,20 +84,24 @@ def trace_overlaps(requests: DataFrame) -> DataFrame:
     """For each file, the requests that an `earlier_file` had brought already.
 
     A line is traced to the first file that delivered it, so files are never compared in pairs. It
-    is repeated at most as often as it stood there.
+    is repeated at most as often as it stood in any one earlier file. The window sees one row for
+    each file that has the line.
     """
-    lines = stored(
-        requests.groupBy(_line_digest().alias("digest"), "bytes", "file_name").agg(
-            F.min("delivered_at").alias("arrived_at"), F.count("*").alias("times")
-        )
+    lines = requests.groupBy(_line_digest().alias("digest"), "bytes", "file_name").agg(
+        F.min("delivered_at").alias("arrived_at"), F.count("*").alias("times")
     )
-    first = F.min(F.struct("arrived_at", "file_name", "times"))
-    shared = lines.groupBy("digest").agg(F.when(F.count("*") > 1, first).alias("first")).dropna()
-    repeated = F.least("times", "first.times")
+    by_arrival = Window.partitionBy("digest").orderBy("arrived_at", "file_name")
+    earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
+    repeated = F.least("times", "earlier_times")
     return (
-        join_lookup(lines, shared, "digest")
-        .where(F.col("file_name") != F.col("first.file_name"))
-        .groupBy("file_name", F.col("first.file_name").alias("earlier_file"))
+        lines.withColumns(
+            {
+                "earlier_file": F.first("file_name").over(earlier),
+                "earlier_times": F.max("times").over(earlier),
+            }
+        )
+        .where(F.col("earlier_file").isNotNull())
+        .groupBy("file_name", "earlier_file")
         .agg(
             F.sum(repeated).alias("repeated_requests"),
             F.sum(repeated * F.col("bytes")).alias("repeated_bytes"),
@@ -105,11 +109,9 @@ def trace_overlaps(requests: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_log_files(
-    spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH
-) -> DataFrame:
+def overlapping_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log files that repeat part of another, such as a copy cut short or a resent end."""
-    return trace_overlaps(Warehouse(spark, data_dir).logged_requests(period))
+    return trace_overlaps(logs.only_requests(Warehouse(spark, data_dir).classified_lines()))
 
 
 def _line_digest() -> Column:

@@ -1,6 +1,6 @@
 WITH hourly AS (
     SELECT edge, date_trunc('hour', ts) AS hour, count(*) AS requests
-    FROM logged_requests WHERE in_month GROUP BY ALL
+    FROM logged_requests GROUP BY ALL
 ),
 edges AS (
     SELECT edge, avg(requests) AS usual FROM hourly GROUP BY edge
@@ -13,7 +13,6 @@ silent AS (
     )
 )
 SELECT edge, min(hour) AS silent_from, count(*) AS silent_hours,
-       usual * count(*) AS expected_requests
+       usual * count(*) AS expected_requests, expected_requests >= 20 AS is_suspicious
 FROM silent
 GROUP BY edge, usual, gap
-HAVING expected_requests >= 20

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
+from edgemeter.defaults import BILLING_MONTH
 from edgemeter.period import Period
 from edgemeter.reports.deliveries import find_log_gaps, measure_delivery_lag
 from edgemeter.reports.peaks import find_busiest_windows, measure_bursts
@@ -58,12 +59,26 @@ def test_gaps_are_found_at_both_ends_and_short_ones_taken_for_chance(spark):
     eleven_hours = Period.between(START, after(hours=11, seconds=-1))
     assert_rows(
         find_log_gaps(frame(spark, "edge string, ts timestamp_ntz", *rows), eleven_hours),
-        ("e1", START, 2, 20.0),
-        ("e1", after(hours=5), 3, 30.0),
-        ("e1", after(hours=9), 2, 20.0),
+        ("e1", START, 2, 20.0, True),
+        ("e1", after(hours=3), 1, 10.0, False),
+        ("e1", after(hours=5), 3, 30.0, True),
+        ("e1", after(hours=9), 2, 20.0, True),
     )
 
 
+def test_edge_that_is_silent_all_month_has_one_gap(spark):
+    rows = [("e1", datetime(2024, 2, 28, hour)) for hour in range(24)] * 30
+    gaps = find_log_gaps(frame(spark, "edge string, ts timestamp_ntz", *rows), BILLING_MONTH)
+    assert_rows(gaps, ("e1", datetime(2024, 3, 1), 744, 30.0 * 744, True))
+
+
+def test_line_is_repeated_as_often_as_any_earlier_file_had_it(spark):
+    schema = "file_name string, delivered_at timestamp_ntz, line string, domain string, bytes long"
+    lines = frame(spark, schema, *((name, START, "line", "d", 10) for name in "abbcc"))
+    assert_rows(trace_overlaps(lines), ("b", "a", 1, 10), ("c", "a", 2, 20))
+    assert_rows(measure_redelivery(lines), ("d", 5, 50, 3, 30))
+
+
 def test_only_equal_files_are_copies_but_all_repeats_are_counted(spark):
     files = {"z-first": "aab", "copy": "aab", "shuffled": "aba", "cut": "a", "longer": "aaab"}
     rows = [
