@@ -35,9 +35,10 @@ class ChargeLedger:
         self._quarantine = StoredTable(location / "quarantine", TABLE_SCHEMAS["billing_ledger"])
 
     def merge_runs(self, merge_id: str, events: DataFrame) -> None:
-        """Merge all events of some runs. Those that hold a null are quarantined, run by run."""
-        run_name = F.regexp_replace(F.col("run_at").cast("string"), r"\D", "")
-        self._quarantine.replace(merge_id, events.where(~is_whole_event()), run_name)
+        """Merge events of any runs, whole or in part. Those that hold a null are quarantined."""
+        known = self._quarantine.read()
+        cut_short = events.where(~is_whole_event()).select(*known.columns).exceptAll(known)
+        self._quarantine.append(merge_id, cut_short)
         candidates = events.where(is_whole_event()).select(
             *CHARGE_FIELDS, "run_at", "value", "event_id", F.array("run_at").alias("run_times")
         )
@@ -64,7 +65,8 @@ def upsert_billing_ledger(
     events = Warehouse(spark, data_dir).table("billing_ledger")
     is_later = F.col("run_at") >= timestamp_literal(opening)
     # Naming a merge after what it holds lets a later call pick up runs that were added since.
-    merge_id = F.concat_ws("/", F.min("run_at"), F.max("run_at"), F.count("*"))
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))
+    merge_id = F.concat_ws("/", F.min("run_at"), F.max("run_at"), F.count("*"), checksum)
     parts = events.groupBy(is_later.alias("is_later")).agg(merge_id.alias("merge_id"))
     for part in sorted(parts.collect()):
         ledger.merge_runs(part.merge_id, events.where(is_later == part.is_later))
