@@ -99,3 +99,8 @@ def to_snapshot(registrations: DataFrame, profile: DataFrame) -> DataFrame:
 
 def _no_usage() -> Column:
     return region_map([F.lit(0).cast("bigint")] * len(REGIONS))
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Add up the rows that agree in everything but `bytes_out` and `request_count`."""
+    return totals.groupBy(*totals.drop("bytes_out", "request_count").columns).agg(*add_usage())

@@ -5,36 +5,29 @@ from pyspark.sql import functions as F
 
 from edgemeter.operators import logs
 from edgemeter.operators.countries import assign_region
-from edgemeter.operators.usage import add_usage, total_usage
+from edgemeter.operators.usage import merge_totals, total_usage
 from edgemeter.storage.location import Location
-from edgemeter.storage.scratch import cached
-from edgemeter.storage.table import StoredTable
+from edgemeter.storage.table import AccumulatingTable
 
 _KEYS = ("usage_date", "domain", "region")
 _SCHEMA = "usage_date date, domain string, region string, bytes_out bigint, request_count bigint"
 
 
 class DailyUsageTable:
-    """Totals per date, domain and region, kept by month."""
+    """Totals per date, domain and region."""
 
     def __init__(self, location: Location) -> None:
-        self._table = StoredTable(location, _SCHEMA)
+        self._table = AccumulatingTable(location, _SCHEMA, merge_totals)
 
     def merge_delivery(self, delivery_id: str, lines: DataFrame, countries: DataFrame) -> None:
         """Add the requests among `lines` to their own dates, however long ago those are.
 
-        Only the months that the delivery touches are rewritten. A delivery whose id has been
+        The cost is that of the delivery, not of the stored dates. A delivery whose id has been
         merged before changes nothing, and the order of deliveries does not matter.
         """
         requests = logs.only_requests(logs.classify_lines(logs.drop_stray_files(lines)))
         dated = assign_region(requests, countries).withColumn("usage_date", F.to_date("ts"))
-        with cached(total_usage(dated, *_KEYS)) as totals:
-            self._table.merge(
-                delivery_id,
-                totals,
-                partition=F.trunc("usage_date", "month"),
-                combine=lambda rows: rows.groupBy(*_KEYS).agg(*add_usage()),
-            )
+        self._table.add(delivery_id, total_usage(dated, *_KEYS))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -72,6 +72,12 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
             raise FileExistsError(f"{self} has been written by another job")
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file another name, which must be free."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"{self} cannot become {target}")
+
     def make_temporary_folder(self, label: str) -> "Location":
         """Create a uniquely named subfolder that lasts until the application ends."""
         folder = self / f"{label}-{uuid.uuid4().hex}"

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +9,11 @@ from pyspark.sql import functions as F
 from edgemeter.storage.location import Location
 
 _PARTITION = "part"
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """The changes applied so far, and the folder that now holds each partition."""
-
-    changes: list[str] = field(default_factory=list)
-    partitions: dict[str, str] = field(default_factory=dict)
+_FOLD_EVERY = 8
 
 
 class StoredTable:
-    """Parquet folders under `data/`, and under `commits/` the list of those that are current.
+    """Parquet folders under `data/`, and under `commits/` what each change did to them.
 
     A change writes the partitions it touches to a new folder and then adds one commit file. So a
     job that stops midway leaves the last finished state readable, and a change whose id has been
@@ -32,19 +24,29 @@ class StoredTable:
     def __init__(self, location: Location, schema: str) -> None:
         self.location = location
         self.schema = schema
-        self._commits = location / "commits"
-        self._known: _Commit | None = None
+        self._changes: list[str] = []
+        self._partitions: dict[str, str] = {}
 
     def applied_changes(self) -> list[str]:
         """The ids of the finished changes, oldest first."""
-        return self._last_commit().changes
+        while commit := self._next_commit().read_json():
+            self._changes.append(commit["change"])
+            for name in commit["emptied"]:
+                self._partitions.pop(name, None)
+            self._partitions |= commit["written"]
+        return self._changes
+
+    def partitions(self) -> dict[str, str]:
+        """The folder that now holds each partition."""
+        self.applied_changes()
+        return self._partitions
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
         spark = self.location.spark
         folders = [
             (self.location / folder).path
-            for name, folder in self._last_commit().partitions.items()
+            for name, folder in self.partitions().items()
             if partitions is None or name in partitions
         ]
         return spark.read.schema(self.schema).parquet(*folders)
@@ -57,16 +59,14 @@ class StoredTable:
         self, change_id: str, rows: DataFrame, partition: Column, emptying: Collection[str] = ()
     ) -> None:
         """Replace the partitions that `rows` fall into, and those in `emptying` even if none do."""
-        last = self._last_commit()
-        if change_id in last.changes:
+        if change_id in self.applied_changes():
             return
-        folder = f"data/{len(last.changes) + 1}-{uuid.uuid4().hex}"
+        folder = f"data/{len(self._changes) + 1}-{uuid.uuid4().hex}"
         target = self.location / folder
         rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(target.path)
-        kept = {name: path for name, path in last.partitions.items() if name not in emptying}
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in target.names()}
-        commit = _Commit([*last.changes, change_id], kept | written)
-        self._commit_after(last).write_json(asdict(commit))
+        commit = {"change": change_id, "emptied": list(emptying), "written": written}
+        self._next_commit().write_json(commit)
 
     def merge(
         self,
@@ -89,7 +89,7 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that a retention policy may remove, if asked between writes."""
-        current = set(self._last_commit().partitions.values())
+        current = set(self.partitions().values())
         written = (
             f"data/{version}/{partition}"
             for version in (self.location / "data").names()
@@ -97,14 +97,33 @@ class StoredTable:
         )
         return [(self.location / folder).path for folder in written if folder not in current]
 
-    def _last_commit(self) -> _Commit:
-        """The commits are listed once. After that it is enough to look for the next one."""
-        if self._known is None:
-            names = self._commits.names()
-            self._known = _Commit(**(self._commits / names[-1]).read_json()) if names else _Commit()
-        while newer := self._commit_after(self._known).read_json():
-            self._known = _Commit(**newer)
-        return self._known
-
-    def _commit_after(self, commit: _Commit) -> Location:
-        return self._commits / f"{len(commit.changes) + 1:010d}.json"
+    def _next_commit(self) -> Location:
+        return self.location / "commits" / f"{len(self._changes) + 1:010d}.json"
+
+
+class AccumulatingTable:
+    """Totals that batches are added to at the cost of the batch, not of the table.
+
+    A batch is appended, and `combine` reduces all parts to one row per key as they are read. Every
+    8th change folds the last 8 into one part, every 64th the last 64, and so on. So the number of
+    parts, and of times that a row is rewritten, grows with the logarithm of the changes.
+    """
+
+    def __init__(
+        self, location: Location, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.parts = StoredTable(location, schema)
+        self._combine = combine
+
+    def add(self, change_id: str, rows: DataFrame) -> None:
+        number, span = len(self.parts.applied_changes()) + 1, 1
+        while number % (span * _FOLD_EVERY) == 0:
+            span *= _FOLD_EVERY
+        numbers = {name: int(name.rpartition("-")[2]) for name in self.parts.partitions()}
+        recent = [name for name in numbers if numbers[name] > number - span]
+        if recent:
+            rows = self._combine(self.parts.read(recent).unionByName(rows))
+        self.parts.append(change_id, rows, emptying=recent)
+
+    def read(self) -> DataFrame:
+        return self._combine(self.parts.read())

@@ -10,8 +10,8 @@ from edgemeter.operators.joins import join_lookup
 from edgemeter.operators.ranking import with_running_sum
 from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import cached
-from edgemeter.storage.table import StoredTable
-from edgemeter.streaming.job import Flow, StreamJob
+from edgemeter.storage.table import AccumulatingTable, StoredTable
+from edgemeter.streaming.job import Flow, HighWaterMark, StreamJob
 
 THRESHOLDS = (10**6, 10**7, 10**8, 10**9)
 
@@ -27,16 +27,17 @@ _ALERT_SCHEMA = """
 class UsageAlerts(StreamJob):
     """Raises one alert, for the very request that takes a domain's month to a threshold.
 
-    The feed must be in order of `received_at` and `record_id` from batch to batch. The sums are
-    kept in a table rather than in per-key stream state, which would hand all of a busy domain's
-    requests to one task. Only the requests of domains that can reach a new threshold in the batch
-    are put in order, and that in parallel blocks.
+    A batch that goes back in `received_at` and `record_id` is refused. The sums are kept in a table
+    rather than in per-key stream state, which would hand all of a busy domain's requests to one
+    task. Only the requests of domains that can reach a new threshold in the batch are put in order,
+    and that in parallel blocks.
     """
 
     def __init__(self, output: Location, thresholds: Sequence[int] = THRESHOLDS) -> None:
         super().__init__(output)
         self._thresholds = list(thresholds)
-        self._sums = StoredTable(output / "running-sums", _SUM_SCHEMA)
+        self._sums = AccumulatingTable(output / "running-sums", _SUM_SCHEMA, _add_up)
+        self._arrivals = HighWaterMark(output / "arrivals")
         self._alerts = StoredTable(output / "alerts", _ALERT_SCHEMA)
 
     def flows(self, stream: DataFrame) -> list[Flow]:
@@ -49,9 +50,12 @@ class UsageAlerts(StreamJob):
         return self._alerts.read()
 
     def _store(self, batch_id: str, requests: DataFrame) -> None:
+        with self._arrivals.in_order(batch_id, requests, "record_id"):
+            if batch_id not in self._sums.parts.applied_changes():
+                self._alert(batch_id, requests)
+
+    def _alert(self, batch_id: str, requests: DataFrame) -> None:
         """The sums move last, so a batch that is run again starts from the same ones."""
-        if batch_id in self._sums.applied_changes():
-            return
         added = requests.groupBy(*_KEYS).agg(
             F.sum("bytes").alias("added_bytes"),
             F.sum(F.greatest("bytes", F.lit(0))).alias("greatest_rise"),
@@ -62,7 +66,7 @@ class UsageAlerts(StreamJob):
                 alerts.select(*_KEYS, F.col("threshold").alias("alerted_up_to")),
                 allowMissingColumns=True,
             )
-            self._sums.merge(batch_id, changes, F.col("month_start"), _add_up)
+            self._sums.add(batch_id, changes)
 
     def _within_reach(self, added: DataFrame) -> DataFrame:
         """The months that may reach new `thresholds` in this batch, with their `opening_bytes`."""
@@ -72,8 +76,11 @@ class UsageAlerts(StreamJob):
             F.lit(self._thresholds).cast("array<bigint>"),
             lambda threshold: threshold.between(alerted + 1, opening + F.col("greatest_rise")),
         )
+        months = added.select(F.collect_set(F.unix_date("month_start"))).first()[0]
+        starts = [F.date_from_unix_date(F.lit(day)) for day in months]
+        sums = self._sums.read().where(F.col("month_start").isin(starts))
         return (
-            added.join(self._sums.read(), list(_KEYS), "left")
+            added.join(sums, list(_KEYS), "left")
             .select(*_KEYS, opening.alias("opening_bytes"), reachable.alias("thresholds"))
             .where(F.size("thresholds") > 0)
         )

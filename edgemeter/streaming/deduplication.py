@@ -1,16 +1,13 @@
 """Metering a feed that resends records."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.model import LOG_FIELDS
 from edgemeter.operators import logs
-from edgemeter.operators.usage import add_usage, total_usage
+from edgemeter.operators.usage import merge_totals, total_usage
 from edgemeter.storage.location import Location
-from edgemeter.storage.table import StoredTable
+from edgemeter.storage.table import AccumulatingTable
 from edgemeter.streaming.job import Flow, StreamJob
 
 _KEYS = ("usage_date", "domain")
@@ -25,25 +22,24 @@ class DeduplicatedUsage(StreamJob):
 
     def __init__(self, output: Location, state_partitions: int | None = None) -> None:
         super().__init__(output, state_partitions)
-        self._days = StoredTable(output / "days", _SCHEMA)
+        self._days = AccumulatingTable(output / "days", _SCHEMA, merge_totals)
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         requests = logs.only_requests(logs.classify_feed(stream))
         usage_date = F.to_date("ts").alias("usage_date")
         slim = requests.select(_request_digest().alias("digest"), usage_date, "domain", "bytes")
-        first_copies = _drop_nearby_copies(slim).dropDuplicates(["digest"])
-        return [Flow("first-copies", first_copies, self._store)]
+        # Unlike `dropDuplicates`, an aggregate merges copies before the shuffle. A batch keeps its
+        # time when it is run again, so a request is new if it has been seen at one time only.
+        timed = slim.withColumn("batch_time", F.current_timestamp())
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        first_copies = timed.groupBy(*slim.columns).agg(is_new).where("is_new")
+        return [Flow("first-copies", first_copies, self._store, "update")]
 
     def result(self) -> DataFrame:
         return self._days.read()
 
     def _store(self, batch_id: str, first_copies: DataFrame) -> None:
-        self._days.merge(
-            batch_id,
-            total_usage(first_copies, *_KEYS),
-            partition=F.trunc("usage_date", "month"),
-            combine=lambda rows: rows.groupBy(*_KEYS).agg(*add_usage()),
-        )
+        self._days.add(batch_id, total_usage(first_copies, *_KEYS))
 
 
 def _request_digest() -> Column:
@@ -53,18 +49,3 @@ def _request_digest() -> Column:
     logged |= {"ts": F.col("ts").cast("string"), "time_taken": F.col("time_taken") + 0.0}
     fields = F.struct(*(value.alias(name) for name, value in logged.items()))
     return F.unhex(F.sha2(F.to_json(fields, {"ignoreNullFields": "true"}), 256))
-
-
-def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop equal rows within each Arrow batch.
-
-    On a stream, `dropDuplicates` has no such step before its shuffle, so all copies of a record
-    that is resent in a loop would go to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

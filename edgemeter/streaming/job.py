@@ -1,14 +1,16 @@
 """What the streaming jobs share: reading a folder as a stream, and running a stream into tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgemeter.errors import OutOfOrderFeedError
+from edgemeter.errors import MeteringError, OutOfOrderFeedError
 from edgemeter.settings import listing_settings, overridden
 from edgemeter.sources.warehouse import TABLE_SCHEMAS
 from edgemeter.storage.location import Location
@@ -25,15 +27,17 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # No job waits for the watermark to publish, so expired state can wait for the next batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # The reports of all batches of a run are searched for dropped rows.
-    "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
 }
 
 
 def read_stream(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = 1_000
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files that arrive in `inbox`, oldest first, by the schema of a warehouse table."""
+    """Parquet files that arrive in `inbox`, by the schema of a warehouse table.
+
+    A run takes all new files as one batch, so that files written together stay together. With
+    `files_per_batch` they are taken by modification time, which a job that needs order may refuse.
+    """
     # By default a file stream passes over files that are a week older than the newest.
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
@@ -78,23 +82,31 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process, batch by batch, whatever has arrived since the last run, and then stop."""
         with overridden(self.output.spark, self._settings), ExitStack() as running:
-            queries = []
+            queries, refusals = [], []
             for flow in self.flows(stream):
-                queries.append(self._start(flow))
+                queries.append(self._start(flow, refusals))
                 running.callback(queries[-1].stop)
-            for query in queries:
-                query.awaitTermination()
-                _require_nothing_dropped(query)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            except StreamingQueryException as error:
+                if refusals:
+                    raise refusals[0] from error
+                raise
 
     def checkpoint(self, flow_name: str) -> Location:
         return self.output / "checkpoints" / flow_name
 
-    def _start(self, flow: Flow) -> StreamingQuery:
+    def _start(self, flow: Flow, refusals: list[MeteringError]) -> StreamingQuery:
         def store(batch: DataFrame, batch_no: int) -> None:
             with cached(batch):
                 # State is committed by running the batch, even one that is stored already.
                 batch.count()
-                flow.store(f"batch-{batch_no}", batch)
+                try:
+                    flow.store(f"batch-{batch_no}", batch)
+                except MeteringError as refusal:
+                    refusals.append(refusal)
+                    raise
 
         return (
             flow.rows.writeStream.outputMode(flow.output_mode)
@@ -105,7 +117,37 @@ class StreamJob(ABC):
         )
 
 
-def _require_nothing_dropped(query: StreamingQuery) -> None:
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        raise OutOfOrderFeedError("records arrived behind the watermark and were not counted")
+class HighWaterMark:
+    """How far a stream has come, noted after each batch, so that a batch run again sees the same."""
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+
+    def before(self, batch_id: str) -> list | None:
+        note = (self._folder / f"{_batch_no(batch_id) - 1:010d}.json").read_json()
+        return note and note["mark"]
+
+    def latest(self) -> list | None:
+        names = self._folder.names()
+        return (self._folder / names[-1]).read_json()["mark"] if names else None
+
+    def advance(self, batch_id: str, mark: list | None) -> None:
+        note = self._folder / f"{_batch_no(batch_id):010d}.json"
+        if not note.exists():
+            note.write_json({"mark": max(mark or [], self.before(batch_id) or []) or None})
+
+    @contextmanager
+    def in_order(self, batch_id: str, rows: DataFrame, *tie_breakers: str) -> Iterator[None]:
+        """Refuse a batch, before anything is stored, if it goes back in `received_at`."""
+        arrival = F.struct("received_at", *tie_breakers)
+        ends = (end(F.when(F.col("received_at").isNotNull(), arrival)) for end in (F.min, F.max))
+        as_text = (end.withField("received_at", end["received_at"].cast("string")) for end in ends)
+        first, last = (end and list(end) for end in rows.select(*as_text).first())
+        if first and first < (self.before(batch_id) or first):
+            raise OutOfOrderFeedError(f"a record of {first[0]} came after later ones")
+        yield
+        self.advance(batch_id, last)
+
+
+def _batch_no(batch_id: str) -> int:
+    return int(batch_id.removeprefix("batch-"))

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.errors import PeriodMismatchError
-from edgemeter.functions.times import from_stream_time
 from edgemeter.operators import logs, usage
 from edgemeter.operators.countries import assign_region
 from edgemeter.period import Period
 from edgemeter.sources.warehouse import TABLE_SCHEMAS
 from edgemeter.storage.location import Location
-from edgemeter.storage.table import StoredTable
+from edgemeter.storage.table import AccumulatingTable, StoredTable
 from edgemeter.streaming.job import Flow, StreamJob
-from edgemeter.streaming.timeliness import is_timely, timely_with_watermark
+from edgemeter.streaming.timeliness import is_timely
 
 _TOTALS = "bytes_out bigint, request_count bigint"
 
@@ -36,13 +35,15 @@ class BillingTotals(StreamJob):
         self._period = period
         self._registrations = registrations
         self._countries = countries
-        self._totals = StoredTable(output / "totals", f"domain string, region string, {_TOTALS}")
+        self._totals = AccumulatingTable(
+            output / "totals", f"domain string, region string, {_TOTALS}", _newest_totals
+        )
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         classified = logs.classify_lines(logs.drop_stray_files(stream))
         records = logs.to_usage_records(logs.filter_period(classified, self._period))
         totals = usage.total_usage(assign_region(records, self._countries), "domain", "region")
-        return [Flow("totals", totals, self._store, "update")]
+        return [Flow("totals", totals, self._totals.add, "update")]
 
     def catch_up(self, stream: DataFrame) -> None:
         """The state belongs to one period, so the next period needs a folder of its own."""
@@ -65,14 +66,11 @@ class BillingTotals(StreamJob):
             "request_count",
         )
 
-    def _store(self, batch_id: str, changed: DataFrame) -> None:
-        self._totals.merge(batch_id, changed, F.lit("period"), _newest_totals)
-
 
 class HourlyUsage(StreamJob):
-    """Usage per clock hour, domain and region, from a feed in order of arrival.
+    """Usage per clock hour, domain and region, from a feed in any order.
 
-    An hour is stored as soon as it has a request, and updated until the watermark passes it.
+    Each batch adds its sums to the table, so there is no state and no watermark to fall behind.
     Untimely requests are set aside for the batch run instead of being dropped.
     """
 
@@ -81,24 +79,15 @@ class HourlyUsage(StreamJob):
     ) -> None:
         super().__init__(output, state_partitions)
         self._countries = countries
-        self._hours = StoredTable(
-            output / "hours", f"hour_start timestamp_ntz, domain string, region string, {_TOTALS}"
-        )
+        schema = f"hour_start timestamp_ntz, domain string, region string, {_TOTALS}"
+        self._hours = AccumulatingTable(output / "hours", schema, usage.merge_totals)
         self._untimely = StoredTable(output / "untimely", TABLE_SCHEMAS["access_log"])
 
     def flows(self, stream: DataFrame) -> list[Flow]:
+        untimely = F.when(~is_timely(), F.struct(*stream.columns)).alias("untimely")
         requests = logs.only_requests(logs.classify_feed(stream))
-        timely = timely_with_watermark(assign_region(requests, self._countries))
-        hours = (
-            usage.total_usage(timely, F.window("event_time", "1 hour"), "domain", "region")
-            .withColumn("hour_start", from_stream_time(F.col("window.start")))
-            .drop("window")
-        )
-        untimely = requests.where(~is_timely()).select(*stream.columns)
-        return [
-            Flow("hours", hours, self._store, "update"),
-            Flow("untimely", untimely, self._untimely.append),
-        ]
+        slim = requests.select("ts", "domain", "country", "bytes", untimely)
+        return [Flow("requests", slim, self._store)]
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -106,8 +95,13 @@ class HourlyUsage(StreamJob):
     def untimely_requests(self) -> DataFrame:
         return self._untimely.read()
 
-    def _store(self, batch_id: str, changed: DataFrame) -> None:
-        self._hours.merge(batch_id, changed, F.to_date("hour_start"), _newest_totals)
+    def _store(self, batch_id: str, requests: DataFrame) -> None:
+        is_untimely = F.col("untimely").isNotNull()
+        midnight = F.to_date("ts").cast("timestamp_ntz")
+        hour_start = (midnight + F.hour("ts").cast("interval hour")).alias("hour_start")
+        timely = assign_region(requests.where(~is_untimely), self._countries)
+        self._hours.add(batch_id, usage.total_usage(timely, hour_start, "domain", "region"))
+        self._untimely.append(batch_id, requests.where(is_untimely).select("untimely.*"))
 
 
 def _newest_totals(versions: DataFrame) -> DataFrame:

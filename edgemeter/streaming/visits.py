@@ -8,7 +8,7 @@ from edgemeter.operators import logs
 from edgemeter.operators.usage import total_usage
 from edgemeter.storage.location import Location
 from edgemeter.storage.table import StoredTable
-from edgemeter.streaming.job import Flow, StreamJob
+from edgemeter.streaming.job import Flow, HighWaterMark, StreamJob
 from edgemeter.streaming.timeliness import timely_with_watermark
 
 GAP_MINUTES = 30
@@ -27,18 +27,21 @@ class ClientVisits(StreamJob):
     A pause of more than 30 minutes starts a new visit, and a request that arrives out of order can
     join two. A visit is appended for good when the watermark closes it. After each run, those still
     open are copied from the stream's state into the table, until the next batch supersedes them.
+    A batch that goes back in `received_at` is refused, as the watermark might drop its requests.
     """
 
     def __init__(self, output: Location, state_partitions: int | None = None) -> None:
         super().__init__(output, state_partitions)
         self._visits = StoredTable(output / "visits", _SCHEMA)
+        self._arrivals = HighWaterMark(output / "arrivals")
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         requests = logs.only_requests(logs.classify_feed(stream))
         timely = timely_with_watermark(requests.where(F.col("client_ip").isNotNull()))
         session = F.session_window("event_time", f"{GAP_MINUTES} minutes")
         closed = _to_visits(total_usage(timely, "domain", "client_ip", session))
-        return [Flow(_FLOW, closed, self._store_closed)]
+        with_arrivals = closed.unionByName(stream.select("received_at"), allowMissingColumns=True)
+        return [Flow(_FLOW, with_arrivals, self._store_closed)]
 
     def catch_up(self, stream: DataFrame) -> None:
         super().catch_up(stream)
@@ -49,8 +52,10 @@ class ClientVisits(StreamJob):
     def result(self) -> DataFrame:
         return self._visits.read()
 
-    def _store_closed(self, batch_id: str, closed: DataFrame) -> None:
-        self._visits.append(batch_id, closed, emptying=[_OPEN])
+    def _store_closed(self, batch_id: str, rows: DataFrame) -> None:
+        with self._arrivals.in_order(batch_id, rows):
+            closed = rows.where(F.col("domain").isNotNull()).drop("received_at")
+            self._visits.append(batch_id, closed, emptying=[_OPEN])
 
     def _open_visits(self) -> DataFrame:
         state = self.output.spark.read.format("statestore").load(self.checkpoint(_FLOW).path)

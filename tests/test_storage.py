@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgemeter.errors import InvalidArgumentError
 from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import scratch_folder, stored
-from edgemeter.storage.table import StoredTable
+from edgemeter.storage.table import AccumulatingTable, StoredTable
 from tests.support.faults import Interrupted, interrupt_before_marker
 from tests.support.inputs import frame
 from tests.support.results import assert_rows
@@ -54,6 +54,25 @@ def test_interrupted_change_leaves_the_last_state_and_can_be_repeated(table):
     assert not any(folder in current_file for folder in superseded)
 
 
+def test_adding_a_row_writes_a_row_and_parts_are_folded_now_and_then(spark, tmp_path):
+    def opened():
+        return AccumulatingTable(
+            Location(spark, tmp_path),
+            SCHEMA,
+            lambda parts: parts.groupBy("key").agg(F.sum("amount").alias("amount")),
+        )
+
+    table = opened()
+    table.add("large", spark.range(1000).selectExpr("string(id) AS key", "id AS amount"))
+    for number in range(8):
+        table.add(f"small-{number}", frame(spark, SCHEMA, ("0", 1)))
+    opened().add("small-0", frame(spark, SCHEMA, ("0", 1)))
+    assert list(opened().parts.partitions()) == ["added-8", "added-9"]
+    assert_rows(table.parts.read(["added-9"]), ("0", 1))
+    assert_rows(table.read().where("key IN ('0', '999')"), ("0", 8), ("999", 999))
+    assert max((tmp_path / "commits").glob("0*.json")).read_text().count("small") == 1
+
+
 def test_marker_is_written_once(spark, tmp_path):
     marker = Location(spark, tmp_path) / "marker.json"
     assert marker.read_json() is None

@@ -1,5 +1,6 @@
 """The streaming jobs. Every delivery is followed by a restart from the checkpoint."""
 
+import os
 from contextlib import AbstractContextManager
 from datetime import date, datetime, timedelta
 
@@ -12,6 +13,7 @@ from edgemeter.errors import OutOfOrderFeedError, PeriodMismatchError
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
 from edgemeter.streaming.alerts import UsageAlerts
+from edgemeter.streaming.closing import MonthlyClose
 from edgemeter.streaming.deduplication import DeduplicatedUsage
 from edgemeter.streaming.job import StreamJob, read_stream
 from edgemeter.streaming.routing import LineRouter
@@ -20,7 +22,7 @@ from edgemeter.streaming.visits import ClientVisits
 from tests.support import inputs
 from tests.support.faults import interrupt_after_marker, interrupt_before_marker
 from tests.support.inputs import COUNTRIES, REGISTRY, feed_record, log_line, numbered
-from tests.support.results import assert_rows
+from tests.support.results import assert_rows, charges, file_contents
 
 STATE_PARTITIONS = 2
 
@@ -121,12 +123,53 @@ def test_hours_count_every_timely_request_and_set_the_others_aside(warehouse, ou
     assert_rows(job.untimely_requests().select("record_id"), (3,), (5,))
 
 
-def test_feed_out_of_order_is_reported(warehouse, output, tmp_path):
-    inbox = Inbox(HourlyUsage(output, warehouse.countries(), 1), tmp_path, "access_log")
-    inbox.deliver(request(1, "20:00:00"))
-    inbox.deliver(request(2, "21:00:00"))
-    with pytest.raises(OutOfOrderFeedError):
-        inbox.deliver(request(3, "01:00:00"))
+def shuffled_stream(spark, folder):
+    """One file per batch, of which the last holds the earliest request."""
+    folder.mkdir()
+    for number, time in enumerate(("20:00", "21:00", "01:00")):
+        path = folder / f"{number}.parquet"
+        pq.write_table(inputs.arrow_table("access_log", [request(number, time, 4)]), path)
+        os.utime(path, (10**9 + number,) * 2)
+    return read_stream(spark, str(folder), "access_log", files_per_batch=1)
+
+
+def test_hours_take_files_in_any_order(spark, warehouse, output, tmp_path):
+    job = HourlyUsage(output, warehouse.countries(), 1)
+    stream = shuffled_stream(spark, tmp_path / "inbox")
+    job.catch_up(stream)
+    assert len(job.flows(stream)) == 1
+    assert_rows(job.result().select("hour_start"), *zip(map(at, ("01:00", "20:00", "21:00"))))
+
+
+def test_batch_out_of_order_is_refused_before_it_commits(spark, output, tmp_path):
+    stream = shuffled_stream(spark, tmp_path / "inbox")
+    for job in (ClientVisits(output / "visits", 1), UsageAlerts(output / "alerts", [10])):
+        for _ in range(2):
+            with pytest.raises(OutOfOrderFeedError):
+                job.catch_up(stream)
+    assert_rows(job.result())
+
+
+def test_closed_month_never_changes_and_late_usage_is_carried(warehouse, output, tmp_path):
+    def delivery(time: str, size: int) -> list[dict]:
+        arrival = datetime.fromisoformat(time)
+        return numbered([log_line(size=size)], file_name="cdnedge.gz", delivered_at=arrival)
+
+    job = MonthlyClose(output, warehouse.registrations(), warehouse.countries())
+    inbox, march = Inbox(job, tmp_path, "log_lines"), job.bill(2024, 3)
+    inbox.deliver(*delivery("2024-04-01 05:59:59", 1))
+    assert not march.is_published()
+    inbox.deliver(*delivery("2024-04-01 06:00:00", 2), fault=interrupt_before_marker("events"))
+    published = file_contents(march.root.path)
+    inbox.deliver(*delivery("2024-03-11 00:00:00", 4))
+    assert file_contents(march.root.path) == published
+    assert charges(march.events()) == {("p-a", "North America"): (1, 1)}
+    active = job.result().where("request_count > 0")
+    assert_rows(
+        active.select("month_start", "bytes_out", "carried_bytes", "closed"),
+        (date(2024, 3, 1), 1, 0, True),
+        (date(2024, 4, 1), 6, 6, False),
+    )
 
 
 def test_copies_are_recognized_across_restarts(output, tmp_path):
