@@ -9,6 +9,7 @@ from edgemeter.plans import (
     backfill,
     billing,
     ledger,
+    log_archive,
     project_logs,
     rebill,
     registry_history,
@@ -63,6 +64,7 @@ _JOBS = (
     saved_runs.export_snapshot_events,
     saved_runs.format_billing_lines,
     project_logs.export_project_logs,
+    log_archive.archive_billing_logs,
     registry_history.registry_history,
     ledger.upsert_billing_ledger,
 )

@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from edgemeter import settings
 from edgemeter.catalog import QUERIES
 from edgemeter.errors import InvalidArgumentError, MeteringError
 from edgemeter.period import Period, parse_bound
@@ -20,7 +21,10 @@ from edgemeter.plans.billing import OnFatalLine, RunOptions, resume_billing, run
 from edgemeter.plans.daily_usage import DailyUsageTable
 from edgemeter.plans.ingest import LogStore
 from edgemeter.plans.inputs import BillingInput
+from edgemeter.plans.log_archive import LogArchive
+from edgemeter.plans.networks import Network, bill_networks
 from edgemeter.plans.rebill import rebill_from_logs
+from edgemeter.plans.run_audit import audit_run
 from edgemeter.sinks.snapshots import SNAPSHOT_FORMATS
 from edgemeter.sinks.tables import write_table
 from edgemeter.sources.builtin_countries import default_country_map
@@ -28,6 +32,7 @@ from edgemeter.sources.files import list_log_files, read_country_map, read_log_l
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
 from edgemeter.streaming.alerts import UsageAlerts
+from edgemeter.streaming.closing import MonthlyClose
 from edgemeter.streaming.deduplication import DeduplicatedUsage
 from edgemeter.streaming.job import StreamJob, read_stream
 from edgemeter.streaming.routing import LineRouter
@@ -48,6 +53,7 @@ _PARAMETER_READERS = {
 # Each streaming job, and the warehouse table whose schema its input files have.
 _STREAM_INPUTS = {
     "billing-totals": "log_lines",
+    "monthly-close": "log_lines",
     "route-lines": "log_lines",
     "hourly-usage": "access_log",
     "deduplicated-usage": "access_log",
@@ -71,9 +77,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    network = {settings.LOG_FILE_PREFIX: args.log_prefix, settings.HOST_SUFFIX: args.host_suffix}
     started = time.monotonic()
     try:
-        args.run(spark, args)
+        with settings.overridden(spark, {key: value for key, value in network.items() if value}):
+            args.run(spark, args)
     except (MeteringError, AnalysisException, FileNotFoundError) as error:
         # Spark reports a missing input or an output that exists already as an analysis error.
         print(f"edgemeter {args.command}: {error}", file=sys.stderr)
@@ -89,6 +97,7 @@ def _bill(spark: SparkSession, args: Namespace) -> None:
         stable_ids=args.stable_ids,
         builtin_countries=args.builtin_countries,
         skip_list=args.skip_list,
+        allow_empty=args.allow_empty,
         snapshot_format=args.snapshot_format,
     )
     job = resume_billing if args.resume else run_billing
@@ -101,6 +110,7 @@ def _rebill(spark: SparkSession, args: Namespace) -> None:
         on_fatal_line=OnFatalLine(args.on_fatal_line),
         builtin_countries=args.builtin_countries,
         skip_list=args.skip_list,
+        allow_empty=args.allow_empty,
     )
     rebill_from_logs(spark, args.input, args.output, args.start, args.end, options)
 
@@ -109,7 +119,25 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Bill consecutive periods of 24 hours, skipping those that are finished."""
     folder = Location(spark, args.input)
     source = BillingInput.from_folder(folder, args.builtin_countries, args.skip_list)
-    backfill(source, Location(spark, args.output), args.first_start, args.days)
+    backfill(source, Location(spark, args.output), args.first_start, args.days, args.allow_empty)
+
+
+def _bill_networks(spark: SparkSession, args: Namespace) -> None:
+    """Bill several networks from one folder, each by its file prefix and host suffix."""
+    options = RunOptions(builtin_countries=args.builtin_countries, allow_empty=args.allow_empty)
+    networks = [Network(*network) for network in args.network]
+    bill_networks(spark, args.input, args.output, Period(args.start, args.end), networks, options)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Compare a run's event files with its snapshot and with the logs in the input folder."""
+    period = Period(args.start, args.end)
+    audit_run(spark, args.input, args.run_dir, period, args.output, args.builtin_countries)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add new gzip logs to a daily archive without the visitors' fields."""
+    LogArchive(Location(spark, args.output)).add(read_log_lines(spark, args.input))
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
@@ -181,6 +209,8 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
             period = Period(required("start"), required("end"))
             dimensions = (warehouse().registrations(), warehouse().countries())
             return BillingTotals(output, period, *dimensions)
+        case "monthly-close":
+            return MonthlyClose(output, warehouse().registrations(), warehouse().countries())
         case "route-lines":
             return LineRouter(output, warehouse().countries())
         case "hourly-usage":
@@ -210,6 +240,8 @@ def _parser() -> ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("-i", "--input", required=True, help="the folder to read")
         options.add_argument("-o", "--output", required=True, help="the folder to write")
+        options.add_argument("--log-prefix", help="what the names of log files start with")
+        options.add_argument("--host-suffix", help="the host name that follows a domain in a URI")
         return options
 
     bill = command("bill", _bill)
@@ -230,6 +262,19 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--days", type=int, required=True, help="the number of periods")
     _add_builtin_countries(catch_up)
 
+    networks = command("bill-networks", _bill_networks)
+    networks.add_argument(
+        "--network", nargs=2, action="append", required=True, metavar=("PREFIX", "SUFFIX")
+    )
+    audit = command("audit", _audit)
+    audit.add_argument("--run", dest="run_dir", required=True, help="the run's output folder")
+    for job in (networks, audit):
+        _add_period(job, required=True)
+        _add_builtin_countries(job)
+    for job in (bill, correct, catch_up, networks):
+        job.add_argument("--allow-empty", action="store_true", help="bill zeros without requests")
+
+    command("archive", _archive)
     command("verify", _verify)
     ingest = command("ingest", _ingest)
     for reader in (bill, correct, catch_up, ingest):
@@ -243,7 +288,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAM_INPUTS)
     stream.add_argument("--warehouse", help="the folder with the registry and country tables")
-    stream.add_argument("--files-per-batch", type=int, default=1_000, metavar="N")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="default: all new files")
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for new files")
     _add_period(stream, required=False)
 

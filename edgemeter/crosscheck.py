@@ -13,6 +13,8 @@ from importlib.resources import files
 def duckdb_sql(query: Callable, name: str | None = None) -> str | None:
     """The self-contained statement `name` beside a query, by default its own; None if absent."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{name or query.__name__}.sql"
     if not statement.is_file():
         return None

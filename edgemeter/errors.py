@@ -26,4 +26,12 @@ class FatalLogLineError(MeteringError):
 
 
 class OutOfOrderFeedError(MeteringError):
-    """A stream that relies on arrival order was given records too late to count them."""
+    """A stream that relies on arrival order was given a batch that goes back in time."""
+
+
+class NothingToBillError(MeteringError):
+    """The input would give a bill of zeros. The `reason` is `no_logs` or `no_requests`."""
+
+    def __init__(self, reason: str, message: str) -> None:
+        super().__init__(f"{message}; a bill of zeros has to be allowed explicitly")
+        self.reason = reason

@@ -40,9 +40,15 @@ def with_event_time(lines: DataFrame) -> DataFrame:
     return with_column_once(lines, "ts", fields.log_time(F.col("line")))
 
 
-def with_domain(rows: DataFrame) -> DataFrame:
-    """Add `domain`, the customer's domain in `uri`, or null if it has none."""
-    domain = fields.uri_domain(F.col("uri"), settings.host_suffix(rows.sparkSession))
+def with_domain(rows: DataFrame, pattern: str | None = None) -> DataFrame:
+    """Add `domain`, the customer's domain in `uri`, or null if it has none.
+
+    That is the first group of `pattern` if one is given, and else what precedes the host suffix.
+    """
+    if pattern is None:
+        domain = fields.uri_domain(F.col("uri"), settings.host_suffix(rows.sparkSession))
+    else:
+        domain = F.regexp_extract("uri", pattern, 1)
     extracted = with_column_once(rows, "domain", domain)
     return extracted.withColumn("domain", F.nullif("domain", F.lit("")))
 

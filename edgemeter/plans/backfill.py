@@ -24,12 +24,15 @@ _DAY_SECONDS = 86_400
 _PERIODS_AT_ONCE = 8
 
 
-def backfill(source: BillingInput, output: Location, first_start: str, days: int) -> DataFrame:
+def backfill(
+    source: BillingInput, output: Location, first_start: str, days: int, allow_empty: bool = False
+) -> DataFrame:
     """Bill `days` periods of 24 hours from `first_start`, and return the events of them all.
 
     Each period starts at the second on which the one before ends, and gets the folder and the
     figures of a run of its own; so a request at a shared second is billed in both. The logs are
-    read once for all periods that lack a snapshot, and finished periods are left untouched.
+    read once for all periods that lack a snapshot, and finished periods are left untouched. Logs
+    without any request are refused unless `allow_empty`.
     """
     if days < 1:
         raise InvalidArgumentError(f"a backfill needs at least one period, not {days}")
@@ -37,6 +40,8 @@ def backfill(source: BillingInput, output: Location, first_start: str, days: int
     periods = [Period.between(start, start + _DAY) for start in starts]
     folders = {period: RunFolder(output / period.label) for period in periods}
     unmetered = [period for period in periods if folders[period].snapshot(period) is None]
+    if unmetered and not allow_empty:
+        source.require_requests()
     tallies = _tally_by_period(source, unmetered, output) if unmetered else {}
 
     def finish(period: Period) -> DataFrame:
@@ -63,7 +68,9 @@ def backfill_daily_billing(
 ) -> DataFrame:
     """Backfill daily runs from the warehouse, and return the values of their events."""
     source = BillingInput.from_warehouse(Warehouse(spark, data_dir))
-    events = backfill(source, output_folder(spark, output_dir, "backfill"), first_start, days)
+    output = output_folder(spark, output_dir, "backfill")
+    # Without a folder of the caller's nothing is published, so zeros do no harm.
+    events = backfill(source, output, first_start, days, allow_empty=output_dir is None)
     return events.select(
         "start_date", "end_date", "metric", "project_id", "domain", "region", "ssl_type", "value"
     )

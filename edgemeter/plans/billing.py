@@ -54,6 +54,8 @@ class RunOptions:
     # The path of a text list of log files to leave unopened, such as the damaged ones.
     skip_list: str | None = None
     snapshot_format: str = "parquet"
+    # Bill zeros if there is no log or no request, which is usually a wrong folder, prefix or host.
+    allow_empty: bool = False
 
 
 def run_billing(
@@ -66,7 +68,7 @@ def run_billing(
 ) -> DataFrame:
     """Bill the period from `start` through `end`, and return the published events.
 
-    If the snapshot folder exists already, the run fails before it writes anything.
+    If the snapshot folder exists already, or the logs have no request, nothing is written.
     """
     run = BillingRun(spark, input_dir, output_dir, Period(start, end), options)
     run.folder.require_unbilled()
@@ -126,6 +128,8 @@ class BillingRun:
 
     def billable_usage(self, source: BillingInput, report: Location) -> DataFrame:
         """Scan the logs, list under `report` what is left out, and return the tally of the rest."""
+        if not self.options.allow_empty:
+            source.require_requests()
         if self.options.on_fatal_line is OnFatalLine.QUARANTINE:
             tally = billable = checkpointed(source.tally(self.period))
         else:

@@ -42,7 +42,7 @@ class LogStore:
         pending = present.join(self.loaded_files(), "file_name", "left_anti")
         names = (row.file_name for row in pending.hint("rebalance").toLocalIterator())
         while chunk := list(islice(names, files_per_load)):
-            lines = read_log_lines(self.spark, log_dir).where(F.col("file_name").isin(chunk))
+            lines = read_log_lines(self.spark, log_dir, chunk)
             load_id = uuid.uuid4().hex
             writer = _to_stored_form(lines, load_id).write.mode("append")
             writer.partitionBy("line_class", "log_date", "load_id").parquet(self._lines.path)

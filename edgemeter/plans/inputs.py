@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.errors import InvalidArgumentError
+from edgemeter import settings
+from edgemeter.errors import InvalidArgumentError, NothingToBillError
 from edgemeter.model import LineClass
 from edgemeter.operators import logs
 from edgemeter.operators.countries import assign_region, country_map, rejected_country_lines
@@ -63,6 +64,16 @@ class BillingInput:
             warehouse.log_lines(), warehouse.registrations(), warehouse.countries(), rejected
         )
 
+    def require_requests(self) -> None:
+        """Refuse logs without a request of any date. The search ends at the first one."""
+        spark = self.log_lines.sparkSession
+        if not logs.only_requests(logs.classify_lines(self.log_lines)).isEmpty():
+            return
+        if self.log_lines.isEmpty():
+            pattern = f"{settings.log_file_prefix(spark)}*{settings.LOG_FILE_SUFFIX}"
+            raise NothingToBillError("no_logs", f"no log matches {pattern}")
+        raise NothingToBillError("no_requests", f"no request is for {settings.host_suffix(spark)}")
+
     def tally(self, period: Period, *keys: Column | str) -> DataFrame:
         """Reduce the logs to all that a run needs of them, in one scan and one shuffle.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter import settings
+from edgemeter.errors import InvalidArgumentError
 from edgemeter.operators.countries import country_map, rejected_country_lines
 from edgemeter.operators.registry import registry_findings
 from edgemeter.storage.location import Location
@@ -23,12 +24,16 @@ def list_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
     return _read_log_files(Location(spark, log_dir), "binaryFile").select(_file_name())
 
 
-def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
+def read_log_lines(spark: SparkSession, log_dir: str, names: list[str] | None = None) -> DataFrame:
     """`file_name` and `line` for every line of the log files in a folder.
 
-    Stray files stay unopened, and so do those that a filter on `file_name` rules out.
+    Stray files stay unopened, and so do those that a filter on `file_name` rules out. Given
+    `names`, just those files are read, and the folder is not listed.
     """
-    text = _read_log_files(Location(spark, log_dir), "text")
+    text = _read_log_files(Location(spark, log_dir), "text", names)
+    for path in text.inputFiles():
+        if ":" in path.rpartition("/")[2]:
+            raise InvalidArgumentError(f"rename {path}: a name with a colon cannot be opened")
     return text.select(_file_name(), F.col("value").alias("line"))
 
 
@@ -71,12 +76,21 @@ def read_domain_registry(spark: SparkSession, path: str) -> DataFrame:
     return registry_findings(read_ordered_lines(spark, path))
 
 
-def _read_log_files(folder: Location, file_format: str) -> DataFrame:
+def _literally(name: str) -> str:
+    """A glob that matches just this text."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
+def _read_log_files(
+    folder: Location, file_format: str, names: list[str] | None = None
+) -> DataFrame:
     spark = folder.spark
-    literal_prefix = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", settings.log_file_prefix(spark))
-    glob = f"{literal_prefix}*{settings.LOG_FILE_SUFFIX}"
+    glob = f"{_literally(settings.log_file_prefix(spark))}*{settings.LOG_FILE_SUFFIX}"
     # Whatever the cluster's default, a damaged file must fail the read and not count in part.
     reader = spark.read.format(file_format).options(pathGlobFilter=glob, ignoreCorruptFiles=False)
+    if names is not None:
+        with settings.overridden(spark, settings.listing_settings(spark)):
+            return reader.load([(folder / _literally(name)).path for name in names])
     if not (folder.exists() and folder.has_subfolders()):
         return reader.load(folder.path)
     # Spark would take a subfolder such as `month=2` for a partition, and read nothing else. Naming

@@ -150,11 +150,25 @@ def test_listed_files_are_left_unopened(spark, tmp_path, output):
     assert charges(events) == {("p-a", "North America"): (1, 1)}
 
 
-def test_folder_without_logs_bills_zeros(spark, tmp_path, output):
-    events = run_billing(spark, write_input_folder(tmp_path / "input", {}), str(output), *BOUNDS)
+@pytest.mark.parametrize(
+    ("files", "reason"),
+    [({"other.gz": [log_line()]}, "no_logs"), ({"cdnedge.gz": [log_line(uri="/")]}, "no_requests")],
+)
+def test_zeros_are_billed_only_if_allowed(spark, tmp_path, output, files, reason):
+    folder = write_input_folder(tmp_path / "input", files)
+    with pytest.raises(errors.NothingToBillError) as refusal:
+        run_billing(spark, folder, str(output), *BOUNDS)
+    assert refusal.value.reason == reason and not output.exists()
+    events = run_billing(spark, folder, str(output), *BOUNDS, RunOptions(allow_empty=True))
     assert bag(events.select("value")) == {(0,): 16 * len(REGISTRY)}
 
 
+def test_log_name_with_a_colon_is_refused(spark, tmp_path, output):
+    folder = write_input_folder(tmp_path / "input", {"cdnedge_12:00.gz": [log_line()]})
+    with pytest.raises(errors.InvalidArgumentError, match="colon"):
+        run_billing(spark, folder, str(output), *BOUNDS)
+
+
 def test_unattributed_lines_are_billed_if_their_stand_in_is_registered(spark, tmp_path, output):
     registry = ["Invalid/Error\t0\tnull\tpé"]
     folder = write_input_folder(tmp_path / "input", {"cdnedge.gz": SOUND_LINES}, registry)
