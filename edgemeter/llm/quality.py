@@ -44,9 +44,9 @@ def fit_quality_classifier(
         .limit(max_rows)
         .withColumn("bytes", F.sum(F.length("text")).over(so_far))
         .where(F.col("bytes") <= max_bytes)
-        .toArrow()
+        .collect()
     )
-    return ByteNetwork().fit(sample["text"].to_pylist(), sample["quality"].to_pylist(), steps)
+    return ByteNetwork().fit([row.text for row in sample], [row.quality for row in sample], steps)
 
 
 def with_quality(docs: DataFrame, network: ByteNetwork, threshold: float = THRESHOLD) -> DataFrame:
