@@ -80,7 +80,7 @@ def with_unique_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
 
 def _lines() -> Column:
-    return F.split(text(), r"\n")
+    return F.split(text(), "\n")
 
 
 def _repeats(docs: DataFrame, max_edits: int) -> DataFrame:
@@ -230,8 +230,13 @@ def _columns(gaps: list[Column]) -> Column:
 
 def _variant_key(gaps: list[Column]) -> Column:
     """A hash of the places of the gaps and of the stretches of `line` around them."""
+
+    def stretch(start: Column, end: Column, missing: Column) -> Column:
+        # Taking a substring reads the whole line, even if the substring is empty.
+        return F.when(start < end, F.substr("line", start - missing + 1, end - start))
+
     parts, column, missing = [_columns(gaps)], F.lit(0), F.lit(0)
     for gap in gaps:
-        parts += [F.substr("line", column - missing + 1, gap["start"] - column), gap["start"]]
+        parts += [stretch(column, gap["start"], missing), gap["start"]]
         column, missing = gap["start"] + gap["width"], missing + gap["missing"]
-    return F.xxhash64(*parts, F.substr("line", column - missing + 1))
+    return F.xxhash64(*parts, stretch(column, _columns(gaps), missing))
