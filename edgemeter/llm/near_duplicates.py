@@ -11,14 +11,14 @@ never expanded into its pairs:
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.llm.batches import apply_to_each
 from edgemeter.llm.corpus import attach, document_key, kept_rows, text_bytes
 from edgemeter.llm.order_minhash import OrderMinHash
 from edgemeter.operators.graph import component_roots
-from edgemeter.operators.joins import broadcast_if_small, join_lookup
+from edgemeter.operators.joins import broadcast_if_small, join_lookup, join_salted
 from edgemeter.storage.scratch import stored
 
 _SKETCH = pa.struct({"digest": pa.binary(), "size": pa.int64(), "buckets": pa.list_(pa.int64())})
@@ -130,8 +130,8 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
     others = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
     both = F.array("text", "other_text")
     similar = apply_to_each(lambda pair: method.are_similar(*pair), both, pa.bool_())
-    with_text = stored(pairs).join(broadcast_if_small(texts), "node")
-    return join_lookup(with_text, others, "other").where(similar).select(*pairs.columns)
+    with_text = pairs.join(texts.hint("merge"), "node")
+    return join_salted(with_text, others, "other").where(similar).select(*pairs.columns)
 
 
 def _unsettled(classed: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def _rarest_shingles(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
     threshold, size, room = method.threshold, F.col("size"), F.col("commoner") + 1
     return (
-        join_lookup(occurrences, shared, "shingle")
+        join_salted(occurrences, shared, "shingle")
         .groupBy("node")
         .agg(commonest_first["shingle"].alias("shingles"))
         .join(sizes, "node")
