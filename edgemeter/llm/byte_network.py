@@ -36,7 +36,7 @@ class ByteNetwork:
         return self._output(self._strongest(text)[0])
 
     def fit(self, texts: Sequence[bytes], labels: Sequence[int], steps: int) -> "ByteNetwork":
-        """Minimize the log loss by `steps` steps of AdamW, each on a random batch of whole texts."""
+        """Minimize the log loss by steps of AdamW, each on a random batch of whole texts."""
         parameters = (self.embeddings, self.filters, self.offsets, self.weights, self.bias)
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         for step in range(1, steps + 1 if texts else 1):

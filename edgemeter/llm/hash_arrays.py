@@ -53,7 +53,7 @@ class HashArrays:
                 yield int(shards[indexes[0]]), indexes
 
     def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
-        """Store ascending keys with one column of `values` each. A task may do so more than once."""
+        """Store ascending keys with a column of `values` each. A retried task may do so again."""
         buckets = np.bincount(self._bucket(keys), minlength=2**_BUCKET_BITS)
         # Most entries have one of a few combinations of counts, so they store only its number.
         combination = values[0].astype(np.uint64)

@@ -188,7 +188,8 @@ def with_piece_ids(docs: DataFrame, model: PieceModel, verify: bool = False) ->
     def encode(texts: pa.Array) -> pa.Array:
         marked = pa.array(map(mark_words, texts.cast(pa.binary()).to_pylist()), pa.binary())
         words = by_distinct_word(pc.split_pattern(marked, _CUT), encoder.encode_words)
-        ids = pa.ListArray.from_arrays(words.values.offsets.take(words.offsets), words.values.values)
+        by_word = words.values
+        ids = pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
         columns = [ids, ids.value_lengths().cast(pa.int64())]
         if verify:
             columns.append(pc.equal(decoder.decode(ids), texts.cast(pa.string())))

@@ -29,7 +29,7 @@ def test_estimates_are_unbiased_for_full_and_for_sparse_bins(spark, bits):
 
 def test_odd_rows_and_no_rows(spark):
     long = prose(0, 200_000)
-    alike = [[None, "", " \n"], ["a", "a"], ["A"], ["a  b", "a\tb"], [long], [f"{long} {long[::-1]}"]]
+    alike = [[None, "", " \n"], ["a", "a"], ["A"], ["a  b", "a\tb"], [long], [long + long[::-1]]]
     rows = [(number or None, text) for number, texts in enumerate(alike) for text in texts]
     printed = with_fingerprint(documents(spark, rows, "fingerprint"))
     found = printed.select("doc_id", "fingerprint").collect()

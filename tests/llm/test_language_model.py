@@ -75,7 +75,8 @@ def test_scores_equal_the_plain_model(spark, order):
 def test_very_long_text_over_many_shards(spark):
     docs = documents(spark, [(1, prose(0, 300_000)), (2, "a " * 100_000)])
     scored = with_perplexity(docs, train_language_model(docs, tokens_per_shard=40_000))
-    assert sorted(scored.select("n_tokens", "n_known").collect()) == [(100_001,) * 2, (300_001,) * 2]
+    counts = sorted(scored.select("n_tokens", "n_known").collect())
+    assert counts == [(100_001, 100_001), (300_001, 300_001)]
 
 
 def test_no_rows(spark):

@@ -43,7 +43,7 @@ def test_order_and_repetition_matter():
     assert not method.are_similar(one, swapped)
     assert not method.are_similar(b"a " * 100, b"a " * 200)
     assert method.are_similar(b"a " * 190, b"a " * 200)
-    assert method.are_similar(prose(3, 60).encode() + b" " + one, one + b" " + prose(4, 60).encode())
+    assert method.are_similar(f"{prose(3, 60)} ".encode() + one, one + f" {prose(4, 60)}".encode())
 
 
 def test_classes_equal_those_of_all_pairs(spark):
