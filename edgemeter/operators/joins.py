@@ -8,6 +8,7 @@ from edgemeter import settings
 
 _SALT = "_salt"
 _SLOT_BYTES = 8
+_TRUSTED_GROWTH = 1000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -45,11 +46,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark's estimate starts from compressed files and assumes that no filter or sum removes a row.
     It thus tells whether the rows are cheap to read, but not how large they are. If they are cheap,
-    they are measured.
+    they are measured, unless they would fit even after growing a thousandfold.
     """
     limit = settings.broadcast_limit(rows.sparkSession)
-    if rows.isStreaming or _estimated_bytes(rows) > limit:
+    if rows.isStreaming or (estimate := _estimated_bytes(rows)) > limit:
         return False
+    if estimate * _TRUSTED_GROWTH <= limit:
+        return True
     row_bytes = _SLOT_BYTES + sum(
         _bytes_in_memory(rows[index], field.dataType) for index, field in enumerate(rows.schema)
     )

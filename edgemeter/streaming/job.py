@@ -118,7 +118,7 @@ class StreamJob(ABC):
 
 
 class HighWaterMark:
-    """How far a stream has come, noted after each batch, so that a batch run again sees the same."""
+    """How far a stream has come, noted after each batch, so that a repeated batch sees the same."""
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
