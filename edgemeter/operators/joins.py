@@ -9,6 +9,7 @@ from edgemeter import settings
 _SALT = "_salt"
 _SLOT_BYTES = 8
 _TRUSTED_GROWTH = 1000
+_UNKNOWN_BYTES = 2**63
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -49,7 +50,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     they are measured, unless they would fit even after growing a thousandfold.
     """
     limit = settings.broadcast_limit(rows.sparkSession)
-    if rows.isStreaming or (estimate := _estimated_bytes(rows)) > limit:
+    if (estimate := _estimated_bytes(rows)) > limit:
         return False
     if estimate * _TRUSTED_GROWTH <= limit:
         return True
@@ -61,13 +62,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def _not_broadcast(rows: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting, on its own estimate, rows that only look small on disk."""
-    if rows.isStreaming or _estimated_bytes(rows) > settings.broadcast_limit(rows.sparkSession):
+    if _estimated_bytes(rows) > settings.broadcast_limit(rows.sparkSession):
         return rows
     return rows.hint("merge")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size that `explain("cost")` shows. It says nothing about a stream or a join."""
+    if rows.isStreaming:
+        return _UNKNOWN_BYTES
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    join = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.JOIN()
+    return _UNKNOWN_BYTES if plan.containsPattern(join) else int(plan.stats().sizeInBytes())
 
 
 def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:

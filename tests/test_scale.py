@@ -14,6 +14,7 @@ from edgemeter.operators.graph import component_roots
 from edgemeter.operators.joins import join_lookup
 from edgemeter.operators.ranking import with_running_sum
 from edgemeter.plans.inputs import BillingInput
+from edgemeter.reports.deliveries import draw_audit_sample
 from edgemeter.sources.warehouse import Warehouse
 from tests.support.inputs import frame
 from tests.support.results import assert_rows, bag
@@ -115,8 +116,12 @@ def test_billing_reads_and_parses_each_line_once_without_python(spark, sample_di
     assert "Python" not in text
 
 
-@pytest.mark.parametrize(
-    "name", ["audit_sample", "top_domains_per_region", "top_objects_per_domain"]
-)
+def test_audit_sample_is_cut_before_the_shuffle_and_parses_once(spark, sample_dir):
+    drawn = draw_audit_sample(Warehouse(spark, sample_dir).logged_requests(BILLING_MONTH))
+    assert re.search(r"WindowGroupLimit .* Partial", plan(drawn))
+    assert "regexp_extract(" not in plan(drawn) + plan(QUERIES["audit_sample"](spark, sample_dir))
+
+
+@pytest.mark.parametrize("name", ["top_domains_per_region", "top_objects_per_domain"])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(QUERIES[name](spark, sample_dir)))
