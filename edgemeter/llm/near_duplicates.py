@@ -10,6 +10,8 @@ never expanded into its pairs:
    others, an exact filter on their rarest shingles finds what could still link two classes.
 """
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,24 +56,36 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     return kept_rows(docs, _verdicts(docs, method))
 
 
+@dataclass(frozen=True)
+class _Store:
+    """Stores intermediate tables, which are smaller than the documents, with no more tasks."""
+
+    tasks: int
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return stored(rows.coalesce(self.tasks))
+
+
 def _verdicts(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """Per document `key`: its number of `rows`, the `first` key of its class, and `kept`."""
     docs = docs.select("doc_id", "text")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    store = _Store(max(docs.rdd.getNumPartitions(), cores))
     sketch = apply_to_each(method.sketch, text_bytes(), _SKETCH).alias("sketch")
-    sketched = stored(docs.select(document_key().alias("key"), sketch).select("key", "sketch.*"))
-    nodes = stored(
+    sketched = store(docs.select(document_key().alias("key"), sketch).select("key", "sketch.*"))
+    nodes = store(
         sketched.groupBy("digest", "size", "buckets")
         .agg(F.min("key").alias("key"), F.count("*").alias("rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = _roots(docs, nodes, method)
-    grouped = stored(
+    roots = _roots(docs, nodes, method, store)
+    grouped = store(
         nodes.join(broadcast_if_small(roots), "node", "left")
         .where(F.col("root").isNotNull() | (F.col("rows") > 1))
         .select("digest", "key", F.coalesce("root", "node").alias("root"))
     )
     firsts = grouped.groupBy("root").agg(F.min("key").alias("first"))
-    by_digest = stored(join_lookup(grouped, firsts, "root").select("digest", "first"))
+    by_digest = store(join_lookup(grouped, firsts, "root").select("digest", "first"))
     return (
         join_lookup(sketched, by_digest, "digest", how="left")
         .groupBy("key", F.coalesce("first", "key").alias("first"))
@@ -80,12 +94,14 @@ def _verdicts(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     )
 
 
-def _roots(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+def _roots(
+    docs: DataFrame, nodes: DataFrame, method: OrderMinHash, store: _Store
+) -> DataFrame:
     """The `root` of the class of every `node` that shares a bucket with another."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = stored(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
     crowded = F.when(F.col("count") > 2, F.col("bucket"))
-    suspects = stored(
+    suspects = store(
         join_lookup(entries, shared, "bucket")
         .groupBy("node")
         .agg(
@@ -95,18 +111,19 @@ def _roots(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame
         )
         .join(nodes.select("node", "key", "size"), "node")
     )
-    texts = stored(
+    texts = store(
         attach(docs, suspects.select("key", "node"), "suspect")
         .select("suspect.node", text_bytes().alias("text"))
         .distinct()
     )
-    by_hubs = component_roots(_aligned(_hub_pairs(suspects), texts, method), "node", "other")
-    classed = stored(_with_root(suspects, by_hubs))
-    candidates = _pairs_across_classes(_unsettled(classed), texts, method)
-    bridges = _aligned(candidates, texts, method)
+    links = _aligned(_hub_pairs(suspects, store), texts, method, store)
+    by_hubs = component_roots(links, "node", "other")
+    classed = store(_with_root(suspects, by_hubs))
+    candidates = _pairs_across_classes(_unsettled(classed, store), texts, method, store)
+    bridges = _aligned(candidates, texts, method, store)
     classes = classed.select(F.col("node").alias("member"), F.col("root").alias("node"))
     merged = _with_root(classes, component_roots(bridges, "root", "other_root"))
-    return stored(merged.select(F.col("member").alias("node"), "root"))
+    return store(merged.select(F.col("member").alias("node"), "root"))
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -114,42 +131,47 @@ def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
-def _hub_pairs(suspects: DataFrame) -> DataFrame:
+def _hub_pairs(suspects: DataFrame, store: _Store) -> DataFrame:
     members = suspects.select("node", "company", F.explode("buckets").alias("bucket"))
     hub = F.max(F.struct("company", "node"))["node"].alias("other")
     return (
-        join_lookup(members, stored(members.groupBy("bucket").agg(hub)), "bucket")
+        join_lookup(members, store(members.groupBy("bucket").agg(hub)), "bucket")
         .where(F.col("node") != F.col("other"))
         .select("node", "other")
         .distinct()
     )
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _aligned(
+    pairs: DataFrame, texts: DataFrame, method: OrderMinHash, store: _Store
+) -> DataFrame:
     """The pairs of `node` and `other` whose texts are similar. Only `other` may be frequent."""
     others = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
     both = F.array("text", "other_text")
     similar = apply_to_each(lambda pair: method.are_similar(*pair), both, pa.bool_())
     with_text = pairs.join(texts.hint("merge"), "node")
-    return join_salted(with_text, others, "other").where(similar).select(*pairs.columns)
+    with_both = join_salted(with_text, others, "other").coalesce(store.tasks)
+    return store(with_both.select(*pairs.columns, similar.alias("similar"))).where("similar")
 
 
-def _unsettled(classed: DataFrame) -> DataFrame:
+def _unsettled(classed: DataFrame, store: _Store) -> DataFrame:
     """The nodes of the buckets that have more than two members and more than one class."""
     members = classed.select("node", "root", F.explode("crowded").alias("bucket"))
     is_mixed = (F.min("root") != F.max("root")).alias("is_mixed")
-    mixed = stored(members.groupBy("bucket").agg(is_mixed).where("is_mixed"))
-    return stored(classed.join(join_lookup(members, mixed, "bucket"), "node", "left_semi"))
+    mixed = store(members.groupBy("bucket").agg(is_mixed).where("is_mixed"))
+    return store(classed.join(join_lookup(members, mixed, "bucket"), "node", "left_semi"))
 
 
-def _pairs_across_classes(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _pairs_across_classes(
+    nodes: DataFrame, texts: DataFrame, method: OrderMinHash, store: _Store
+) -> DataFrame:
     """Every pair of `nodes` in different classes that shares a bucket and could be similar.
 
     With all shingles ordered rarest first, the first one that two texts share leaves room for only
     so many matches (Xiao et al., 2008). So a passage that many texts quote pairs up none of them.
     Of the texts with a given shingle, those of the largest class never meet each other.
     """
-    postings = stored(_rarest_shingles(nodes, texts, method))
+    postings = store(_rarest_shingles(nodes, texts, method, store))
     by_class = postings.groupBy("shingle", "root").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
@@ -159,8 +181,8 @@ def _pairs_across_classes(nodes: DataFrame, texts: DataFrame, method: OrderMinHa
         F.max("reach").alias("most_reach"),
         F.count("*").alias("classes"),
     )
-    viable = stored(
-        join_lookup(postings, stored(contested.where(F.col("classes") > 1)), "shingle")
+    viable = store(
+        join_lookup(postings, store(contested.where(F.col("classes") > 1)), "shingle")
         .where(_within_reach("least_size", "most_reach"))
         .select(*postings.columns, (F.col("root") == F.col("largest")).alias("in_largest"))
     )
@@ -189,7 +211,9 @@ def _within_reach(size: str, reach: str) -> Column:
     return (F.col(size) <= F.col("reach")) & (F.col("size") <= F.col(reach))
 
 
-def _rarest_shingles(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _rarest_shingles(
+    nodes: DataFrame, texts: DataFrame, method: OrderMinHash, store: _Store
+) -> DataFrame:
     """The shingles that could be the rarest that a node shares with a similar one.
 
     `reach` is the greatest size that the other node can then have.
@@ -197,7 +221,7 @@ def _rarest_shingles(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -
     labelled = apply_to_each(method.labelled_shingles, F.col("text"), pa.list_(pa.int64()))
     sizes = broadcast_if_small(nodes.select("node", "root", "size"))
     occurrences = texts.join(sizes, "node").select("node", F.explode(labelled).alias("shingle"))
-    shared = stored(occurrences.groupBy("shingle").count().where(F.col("count") > 1))
+    shared = store(occurrences.groupBy("shingle").count().where(F.col("count") > 1))
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
     threshold, size, room = method.threshold, F.col("size"), F.col("commoner") + 1
     return (
