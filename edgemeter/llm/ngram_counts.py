@@ -26,6 +26,7 @@ from edgemeter.llm.batches import LONG_SLICE_BYTES, chained, slices, word_hashes
 from edgemeter.llm.corpus import text_bytes
 from edgemeter.llm.hash_arrays import SHARD_MASK, HashArrays
 from edgemeter.sources.archives import arrow_file_system
+from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import scratch_folder, shuffles_released, stored
 
 # An n-gram's own count, and as a context: the sum of its followers' counts, and how many of them
@@ -65,11 +66,10 @@ class NgramCounts:
 
 
 def count_ngrams(docs: DataFrame, order: int, tokens_per_shard: int) -> NgramCounts:
-    """Count all texts into a scratch folder, which lasts until the application ends."""
+    """Count all texts into scratch folders, which last until the application ends."""
     spark = docs.sparkSession
     texts = docs.select(text_bytes().alias("text"))
-    folder = scratch_folder(spark, "ngrams")
-    new_table = partial(HashArrays, *arrow_file_system(folder))
+    word_folder, ngram_folder = scratch_folder(spark, "words"), scratch_folder(spark, "ngrams")
 
     words = stored(
         texts.mapInArrow(_count_words, "hash long, count long")
@@ -77,11 +77,15 @@ def count_ngrams(docs: DataFrame, order: int, tokens_per_shard: int) -> NgramCou
         .agg(F.sum("count").alias("count"))
     )
     distinct, tokens = words.select(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    vocabulary = new_table("words", ceil(distinct / tokens_per_shard), 2, whole_keys=True)
+    word_shards, ngram_shards = ceil(distinct / tokens_per_shard), ceil(tokens / tokens_per_shard)
+    vocabulary = HashArrays(
+        *arrow_file_system(word_folder), "words", word_shards, columns=2, whole_keys=True
+    )
     tables = [
-        new_table(
+        HashArrays(
+            *arrow_file_system(ngram_folder),
             f"order{size}",
-            ceil((distinct if size == 1 else tokens) / tokens_per_shard),
+            word_shards if size == 1 else ngram_shards,
             1 if size == order else len(COUNTS),
         )
         for size in range(1, order + 1)
@@ -91,6 +95,7 @@ def count_ngrams(docs: DataFrame, order: int, tokens_per_shard: int) -> NgramCou
         shard = F.pmod(F.col("hash").bitwiseAND(SHARD_MASK), F.lit(vocabulary.shards))
         by_shard = words.repartitionById(vocabulary.shards, shard.cast("int"))
         stored(by_shard.mapInArrow(partial(_store_words, vocabulary), "words long"))
+        _copy_to_executors_unless_mounted(word_folder, vocabulary)
         blocks = texts.mapInArrow(
             partial(_count_texts, vocabulary, tables), from_arrow_schema(_BLOCKS)
         )
@@ -102,8 +107,7 @@ def count_ngrams(docs: DataFrame, order: int, tokens_per_shard: int) -> NgramCou
         with shuffles_released(spark):
             for place, total in sums.collect():
                 summary.flat[place] = total
-        if not vocabulary.is_mapped_in_place:
-            spark.sparkContext.addFile(folder.uri(), recursive=True)
+        _copy_to_executors_unless_mounted(ngram_folder, tables[0])
     rare, empty_context = summary[:, : len(_RARE_COUNTS)], summary[0, len(_RARE_COUNTS) :]
     return NgramCounts(tokens, distinct, vocabulary, tables, rare.tolist(), empty_context.tolist())
 
@@ -122,6 +126,11 @@ def tokenized(texts: pa.Array, vocabulary: HashArrays, padding: int) -> tuple[np
     return ids, counts, lengths
 
 
+def _copy_to_executors_unless_mounted(folder: Location, table: HashArrays) -> None:
+    if not table.is_mapped_in_place:
+        folder.spark.sparkContext.addFile(folder.uri(), recursive=True)
+
+
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = [word_hashes(text) for text in texts.to_pylist()]
     lengths = np.array([len(hashes) + 1 for hashes in words])

@@ -3,13 +3,16 @@
 from collections import Counter, defaultdict
 from math import log10
 from random import Random
+from zlib import crc32
 
 import pytest
-from pyspark.sql import functions as F
+from pyarrow import fs
 
-from edgemeter.llm import queries
+from edgemeter.llm import ngram_counts, queries
+from edgemeter.llm.corpus import read_table
 from edgemeter.llm.language_model import train_language_model, with_perplexity
-from tests.llm.support import documents, prose
+from edgemeter.sources.archives import arrow_file_system
+from tests.llm.support import by_id, documents, prose
 
 START, END = "start", "end"
 
@@ -86,7 +89,29 @@ def test_no_rows(spark):
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0)
 
 
-def test_model_beats_unigrams_on_held_out_documents(spark, sample_dir):
-    held_out = queries.perplexities(spark, sample_dir).where("held_out")
-    score, base = held_out.select(F.sum("score"), F.sum("base_score")).first()
+def test_model_in_a_folder_that_is_not_mounted_is_copied_to_the_workers(spark, monkeypatch):
+    def as_if_remote(folder):
+        local, path = arrow_file_system(folder)
+        return fs.SubTreeFileSystem("/", local), path.lstrip("/")
+
+    docs = documents(spark, [(number, prose(number, 50, variety=20)) for number in range(5)])
+    mounted = by_id(with_perplexity(docs, train_language_model(docs)))
+    monkeypatch.setattr(ngram_counts, "arrow_file_system", as_if_remote)
+    assert by_id(with_perplexity(docs, train_language_model(docs))) == mounted
+
+
+def test_query_learns_from_four_folds_and_beats_unigrams_on_the_fifth(spark, sample_dir):
+    docs = by_id(read_table(spark, sample_dir, "documents"))
+    held_out = {doc_id for doc_id in docs if crc32(str(doc_id).encode()) % 5 == 1}
+    words = Counter(token for one in docs.keys() - held_out for token in tokens(docs[one]["text"]))
+    total = words.total()
+    everything = total + 0.5 * (len(words) + 1)
+    scored = by_id(queries.perplexities(spark, sample_dir))
+    for doc_id, doc in docs.items():
+        row, counts = scored[doc_id], [words[token] for token in tokens(doc["text"])]
+        assert (row["held_out"], row["train_tokens"]) == (doc_id in held_out, total)
+        assert (row["n_tokens"], row["n_known"]) == (len(counts), sum(map(bool, counts)))
+        base = sum(log10((count + 0.5) / everything) for count in counts)
+        assert row["base_score"] == pytest.approx(base)
+    score, base = (sum(scored[one][name] for one in held_out) for name in ("score", "base_score"))
     assert base < score < 0
