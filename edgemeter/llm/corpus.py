@@ -64,14 +64,20 @@ def attach(
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of every document that stays, given its `key`, its number of `rows` and `kept`."""
+    """One row of every document that stays, given its `key`, its number of `rows` and `kept`.
+
+    Of repeats that differ in other columns, the same one stays on every run: the least as JSON.
+    """
     exceptions = stored(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).select("key", "kept"))
     verdict = unused_name(docs, "verdict")
     untouched = attach(docs, exceptions, verdict, "left_anti")
     repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(attach(docs, repeated, verdict).dropDuplicates([verdict]).drop(verdict))
+    repeats = attach(docs, repeated, verdict).select(F.struct("*").alias("row"))
+    least = F.min_by("row", F.to_json("row")).alias("row")
+    chosen = repeats.groupBy(F.col("row")[verdict]).agg(least)
+    return untouched.union(chosen.select("row.*").drop(verdict))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

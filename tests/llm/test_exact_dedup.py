@@ -45,6 +45,15 @@ def test_dropping_keeps_rows_and_clashing_columns_as_they_were(spark):
     assert_rows(kept, *((*row, None, *extra) for row in stay))
 
 
+def test_the_same_repeat_stays_in_any_order(spark):
+    rows = [(1, "text", source) for source in "cab"]
+    for order in (rows, rows[::-1]):
+        docs = documents(spark, order, "row", "a.b").withColumn("tags", F.create_map("text", "row"))
+        kept = drop_exact_copies(docs)
+        assert kept.columns == docs.columns
+        assert [row.source for row in kept.collect()] == ["a"]
+
+
 def test_chunks_cover_the_text_and_outlast_an_insertion(spark):
     texts = [LONG[:50_000], "New. " + LONG[:50_000], "😀" * 70_000, "?!." * 500, ""]
     docs = documents(spark, list(enumerate(texts))).withColumn("chunks", chunks(F.col("text")))
