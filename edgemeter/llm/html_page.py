@@ -35,6 +35,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands of them as a number.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SERIAL = re.compile(r"\d{3}|[-_]\d")
 # Words by which classes, ids and roles commonly announce furniture.
 _FURNITURE_WORDS = re.compile(
@@ -90,7 +92,7 @@ def parse_page(html: str) -> list[Element | Block | int]:
     parts = _MARKUP.split(html.removeprefix("\ufeff"))
     for text, tag, attributes in zip(parts[::4], [*parts[2::4], "hr"], [*parts[3::4], ""]):
         if text:
-            run.append(unescape(text))
+            run.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             linked += len(run[-1].strip()) if in_link else 0
         tag = (tag or "").lower()
         name = tag.lstrip("/")

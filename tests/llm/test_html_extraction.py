@@ -74,6 +74,7 @@ def test_query_gives_the_articles_of_the_sample(spark, sample_dir):
         ("<h1>T</h1><div class=k><p>text</p><p><a href=x>link</a></p></div>", "T\n\ntext\n\nlink"),
         ("</div></p>stray<script>never closed", "stray"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="long references"),
     ],
 )
 def test_page_without_a_template(html, text):
