@@ -12,6 +12,8 @@ from edgemeter.operators.usage import add_usage, total_usage
 from edgemeter.period import Period
 from edgemeter.sources.warehouse import Warehouse
 
+_OWNER_SHARDS = 256
+
 
 def compare_exports(exports: DataFrame) -> DataFrame:
     """The domains whose set of entries differs from that in the export before.
@@ -62,15 +64,19 @@ def attribute_to_owners(requests: DataFrame, exports: DataFrame, period: Period)
     """Total the period's `requests` under each project that the export in force lists them for.
 
     The export in force is the latest at or before the request. Usage without an owner in it comes
-    under a null project. Requests are added up per export before they meet the registry.
+    under a null project. Requests are added up per export before they meet the registry, and a
+    domain's projects are met shard by shard, so there may be any number of them.
     """
     dated = requests.withColumn("day", F.to_date("ts"))
     with_candidates = join_lookup(dated, _exports_by_day(exports, period), "day", how="left")
     in_force = F.array_max(F.filter("exports", lambda exported_at: exported_at <= F.col("ts")))
     totals = total_usage(with_candidates, in_force.alias("exported_at"), "domain", "region")
-    owners = exports.select("exported_at", "domain", "project_id").dropna().distinct()
+    listing = ["exported_at", "domain"]
+    shard = F.pmod(F.xxhash64("project_id"), F.lit(_OWNER_SHARDS))
+    owners = exports.select(*listing, "project_id").dropna().distinct().withColumn("shard", shard)
     return (
-        totals.join(owners, ["exported_at", "domain"], "left")
+        totals.join(owners.select(*listing, "shard").distinct(), listing, "left")
+        .join(owners, [*listing, "shard"], "left")
         .groupBy("project_id", "domain", "region")
         .agg(*add_usage())
     )

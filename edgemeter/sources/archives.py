@@ -6,10 +6,11 @@ which files are whole, the tasks here unpack them with Python, a bounded block a
 
 import codecs
 import gzip
+import heapq
 import re
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from math import ceil
 from posixpath import basename
@@ -51,15 +52,25 @@ def read_archives(spark: SparkSession, log_dir: str) -> DataFrame:
         spark.sparkContext.defaultParallelism,
         ceil(sum(entry.size for entry in archives) / _ARCHIVE_BYTES_PER_TASK),
     )
-    paths = pa.table({"path": pa.array([entry.path for entry in archives], pa.string())})
+    paths = pa.array([entry.path for entry in archives], pa.string())
+    dealt = pa.array(deal_by_size([entry.size for entry in archives], tasks), pa.int32())
     unpacked = (
-        spark.createDataFrame(paths)
-        .repartition(tasks)
+        spark.createDataFrame(pa.table({"path": paths, "task": dealt}))
+        .repartitionById(tasks, "task")
         .mapInArrow(partial(_unpack_all, file_system), from_arrow_schema(_BLOCK_SCHEMA))
     )
     return unpacked.withColumn("line", F.col("line").cast("string"))
 
 
+def deal_by_size(sizes: Sequence[int], tasks: int) -> list[int]:
+    """The task for each size. The largest go first, each to the task that has least so far."""
+    loads, dealt = [(0, task) for task in range(tasks)], [0] * len(sizes)
+    for index in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+        load, dealt[index] = loads[0]
+        heapq.heapreplace(loads, (load + sizes[index], dealt[index]))
+    return dealt
+
+
 def arrow_file_system(location: Location) -> tuple[fs.FileSystem, str]:
     """The file system and path under which a Python task reaches a location."""
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location.uri()))

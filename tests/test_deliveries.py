@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import date
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +12,7 @@ from edgemeter.plans.archives import verify_archives
 from edgemeter.plans.daily_usage import DailyUsageTable
 from edgemeter.plans.ingest import LogStore, summarize_load
 from edgemeter.settings import overridden
-from edgemeter.sources.files import read_log_lines
+from edgemeter.sources.files import list_log_files, read_log_lines
 from edgemeter.storage.location import Location
 from tests.support.faults import Interrupted, interrupt_before_marker
 from tests.support.inputs import COUNTRIES, frame, log_line, write_files
@@ -86,6 +87,14 @@ def test_each_log_file_is_loaded_once(spark, tmp_path):
     )
 
 
+def test_folder_is_listed_once_however_many_loads_it_takes(spark, tmp_path):
+    store = LogStore(Location(spark, tmp_path / "store"))
+    folder = write_files(tmp_path / "logs", {f"cdnedge_{n}.gz": [log_line()] for n in range(3)})
+    with mock.patch("edgemeter.plans.ingest.list_log_files", wraps=list_log_files) as listing:
+        store.load(folder, files_per_load=1)
+    assert (listing.call_count, store.requests().count()) == (1, 3)
+
+
 def test_damaged_file_is_never_loaded_in_part_and_can_be_left_for_later(spark, tmp_path):
     files = {"cdnedge_1.gz": [log_line()], "cdnedge_2.gz": [log_line(size=n) for n in range(500)]}
     folder, damaged = write_files(tmp_path / "logs", files), tmp_path / "logs" / "cdnedge_2.gz"

@@ -1,6 +1,7 @@
 """The operators that spread hot keys are right when they do, and plans have the intended shape."""
 
 import re
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -15,6 +16,9 @@ from edgemeter.operators.joins import join_lookup
 from edgemeter.operators.ranking import with_running_sum
 from edgemeter.plans.inputs import BillingInput
 from edgemeter.reports.deliveries import draw_audit_sample
+from edgemeter.reports.ownership import attribute_to_owners
+from edgemeter.reports.repeats import find_copied_files
+from edgemeter.sources.archives import deal_by_size
 from edgemeter.sources.warehouse import Warehouse
 from tests.support.inputs import frame
 from tests.support.results import assert_rows, bag
@@ -125,3 +129,31 @@ def test_audit_sample_is_cut_before_the_shuffle_and_parses_once(spark, sample_di
 @pytest.mark.parametrize("name", ["top_domains_per_region", "top_objects_per_domain"])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(QUERIES[name](spark, sample_dir)))
+
+
+def test_copied_files_are_found_in_two_scans(spark, sample_dir):
+    lines, scanned = Warehouse(spark, sample_dir).log_lines(), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    assert find_copied_files(lines.mapInArrow(count, lines.schema)).collect()
+    assert scanned.value == 2 * lines.count()
+
+
+def test_a_large_archive_gets_a_task_to_itself():
+    assert deal_by_size([10, 10, 90, 10, 10, 30, 10], 3) == [2, 2, 0, 2, 1, 1, 2]
+
+
+def test_domain_with_very_many_owners_is_attributed_to_each_once(spark):
+    listed = [(datetime(2024, 3, 1), "shared", f"p{number}") for number in range(1000)]
+    exports = frame(spark, "exported_at timestamp_ntz, domain string, project_id string", *listed)
+    served = [(datetime(2024, 3, 2), domain, "EMEA", 5) for domain in ("shared", "shared", "stray")]
+    requests = frame(spark, "ts timestamp_ntz, domain string, region string, bytes bigint", *served)
+    assert_rows(
+        attribute_to_owners(requests, exports, BILLING_MONTH),
+        (None, "stray", "EMEA", 5, 1),
+        *((project, "shared", "EMEA", 10, 2) for *_, project in listed),
+    )
