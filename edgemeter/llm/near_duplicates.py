@@ -8,6 +8,8 @@ never expanded into its pairs:
 2. Each node is aligned with the hub of each of its buckets, the member with the fullest buckets.
 3. A bucket is settled if that left no pair open or joined all its members. Among the members of the
    others, an exact filter on their rarest shingles finds what could still link two classes.
+4. Where that filter leaves many texts, each tries its likeliest partners first. One link is enough
+   to join a class, so only the texts that find none go on to meet all their candidates.
 """
 
 from dataclasses import dataclass
@@ -21,10 +23,14 @@ from edgemeter.llm.corpus import attach, document_key, kept_rows, text_bytes
 from edgemeter.llm.order_minhash import OrderMinHash
 from edgemeter.operators.graph import component_roots
 from edgemeter.operators.joins import broadcast_if_small, join_lookup, join_salted
+from edgemeter.operators.ranking import top_per_group
 from edgemeter.storage.scratch import stored
 
 _SKETCH = pa.struct({"digest": pa.binary(), "size": pa.int64(), "buckets": pa.list_(pa.int64())})
 _ROUNDING = 1e-6
+_POSTING = ("shingle", "node", "root", "size", "reach")
+# How many partners a text tries under a crowded shingle, pass by pass, before it tries them all.
+_TRIES = (4, 64, 1000)
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -94,9 +100,7 @@ def _verdicts(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     )
 
 
-def _roots(
-    docs: DataFrame, nodes: DataFrame, method: OrderMinHash, store: _Store
-) -> DataFrame:
+def _roots(docs: DataFrame, nodes: DataFrame, method: OrderMinHash, store: _Store) -> DataFrame:
     """The `root` of the class of every `node` that shares a bucket with another."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
@@ -117,18 +121,40 @@ def _roots(
         .distinct()
     )
     links = _aligned(_hub_pairs(suspects, store), texts, method, store)
-    by_hubs = component_roots(links, "node", "other")
-    classed = store(_with_root(suspects, by_hubs))
-    candidates = _pairs_across_classes(_unsettled(classed, store), texts, method, store)
-    bridges = _aligned(candidates, texts, method, store)
-    classes = classed.select(F.col("node").alias("member"), F.col("root").alias("node"))
-    merged = _with_root(classes, component_roots(bridges, "root", "other_root"))
-    return store(merged.select(F.col("member").alias("node"), "root"))
+    alone = suspects.withColumn("root", F.col("node"))
+    classed = store(_merged(alone, component_roots(links, "node", "other")))
+    return _bridged(classed, texts, method, store)
 
 
-def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = nodes.join(broadcast_if_small(roots), "node", "left")
-    return rooted.withColumn("root", F.coalesce("root", "node"))
+def _bridged(
+    classed: DataFrame, texts: DataFrame, method: OrderMinHash, store: _Store
+) -> DataFrame:
+    """`node` and `root`, once the links that the hubs have missed are found too."""
+    roots, nodes = classed.select("node", "root"), _unsettled(classed, store)
+    if nodes.isEmpty():
+        return roots
+    postings = _contested(_rarest_shingles(nodes, texts, method, store), store)
+    texts = store(texts.join(broadcast_if_small(postings.select("node")), "node", "left_semi"))
+
+    def merges(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        bridges = _aligned(_pairs_across_classes(seekers, partners, nodes), texts, method, store)
+        return component_roots(bridges, "root", "other_root")
+
+    for tries in _TRIES:
+        crowded = postings.where(F.col("outsiders") > tries)
+        if crowded.isEmpty():
+            break
+        likeliest = top_per_group(crowded, ["shingle"], [F.desc("reach"), F.desc("node")], tries)
+        found = merges(crowded, store(likeliest))
+        roots, postings = _merged(roots, found), _contested(_merged(postings, found), store)
+    return store(_merged(roots, merges(postings, postings)))
+
+
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """Replace each `root` that is a `node` of `merges` by the root that it has there."""
+    moves = merges.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    moved = join_lookup(rows, moves, "root", how="left")
+    return moved.withColumn("root", F.coalesce("new_root", "root")).select(*rows.columns)
 
 
 def _hub_pairs(suspects: DataFrame, store: _Store) -> DataFrame:
@@ -142,9 +168,7 @@ def _hub_pairs(suspects: DataFrame, store: _Store) -> DataFrame:
     )
 
 
-def _aligned(
-    pairs: DataFrame, texts: DataFrame, method: OrderMinHash, store: _Store
-) -> DataFrame:
+def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash, store: _Store) -> DataFrame:
     """The pairs of `node` and `other` whose texts are similar. Only `other` may be frequent."""
     others = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
     both = F.array("text", "other_text")
@@ -162,40 +186,46 @@ def _unsettled(classed: DataFrame, store: _Store) -> DataFrame:
     return store(classed.join(join_lookup(members, mixed, "bucket"), "node", "left_semi"))
 
 
-def _pairs_across_classes(
-    nodes: DataFrame, texts: DataFrame, method: OrderMinHash, store: _Store
-) -> DataFrame:
-    """Every pair of `nodes` in different classes that shares a bucket and could be similar.
+def _contested(postings: DataFrame, store: _Store) -> DataFrame:
+    """The postings of the shingles that several classes share.
 
-    With all shingles ordered rarest first, the first one that two texts share leaves room for only
-    so many matches (Xiao et al., 2008). So a passage that many texts quote pairs up none of them.
-    Of the texts with a given shingle, those of the largest class never meet each other.
+    Each says whether it is `in_largest` of these classes, and how many `outsiders` are not.
     """
-    postings = store(_rarest_shingles(nodes, texts, method, store))
+    postings = store(postings.select(*_POSTING))
     by_class = postings.groupBy("shingle", "root").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
-    contested = by_class.groupBy("shingle").agg(
+    shingles = by_class.groupBy("shingle").agg(
         F.max(F.struct("members", "root"))["root"].alias("largest"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
-        F.count("*").alias("classes"),
+        (F.sum("members") - F.max("members")).alias("outsiders"),
     )
-    viable = store(
-        join_lookup(postings, store(contested.where(F.col("classes") > 1)), "shingle")
+    return store(
+        join_lookup(postings, store(shingles.where(F.col("outsiders") > 0)), "shingle")
         .where(_within_reach("least_size", "most_reach"))
-        .select(*postings.columns, (F.col("root") == F.col("largest")).alias("in_largest"))
+        .select(*_POSTING, "outsiders", (F.col("root") == F.col("largest")).alias("in_largest"))
     )
-    outsiders = viable.where(~F.col("in_largest")).select(
+
+
+def _pairs_across_classes(seekers: DataFrame, partners: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each seeker and partner of different classes that share a bucket and could be similar.
+
+    With all shingles ordered rarest first, the first one that two texts share leaves room for only
+    so many matches (Xiao et al., 2008). So a passage that many texts quote pairs up none of them.
+    Of the texts with a given shingle, those of the largest class never meet each other.
+    """
+    others = partners.select(
         "shingle",
         F.col("node").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("root", "size", "reach")),
+        *(F.col(name).alias(f"other_{name}") for name in ("root", "size", "reach", "in_largest")),
     )
+    other_rank = F.struct(F.col("other_reach").alias("reach"), F.col("other").alias("node"))
     buckets = nodes.select("node", "buckets")
     pairs = (
-        join_lookup(viable, outsiders, "shingle")
-        .where(F.col("in_largest") | (F.col("root") < F.col("other_root")))
-        .where(_within_reach("other_size", "other_reach"))
+        join_lookup(seekers.where(~F.col("in_largest")), others, "shingle")
+        .where(F.col("other_in_largest") | (F.struct("reach", "node") < other_rank))
+        .where((F.col("root") != F.col("other_root")) & _within_reach("other_size", "other_reach"))
         .select("node", "other", "root", "other_root")
         .distinct()
         .join(broadcast_if_small(buckets), "node")

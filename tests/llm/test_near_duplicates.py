@@ -62,6 +62,29 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert 50 < len(set(classes)) < 200
 
 
+def test_large_loose_family_takes_a_few_alignments_per_text(spark):
+    """Every variant is similar to the original, which is no hub, and hardly any to another."""
+    alignments = spark.sparkContext.accumulator(0)
+
+    class OneBucket(OrderMinHash):
+        def sketch(self, text):
+            digest, size, _ = super().sketch(text)
+            return digest, size, [0, 1] if b"new" in text else [0]
+
+        def are_similar(self, one, other):
+            alignments.add(1)
+            return super().are_similar(one, other)
+
+    def variant(number: int) -> str:
+        places = Random(number).sample(range(150), 3)
+        return " ".join(f"new{number}" if at in places else w for at, w in enumerate(words(0, 150)))
+
+    texts = [prose(0, 150), *map(variant, range(1000))]
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), OneBucket())
+    assert_rows(classes.select("class_id", "class_size").distinct(), (0, len(texts)))
+    assert len(texts) < alignments.value < 20 * len(texts)
+
+
 def test_odd_rows(spark):
     long = words(1, 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "A  b"), (4, "A  b"), (None, "a b"), (4, "c")]
