@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from edgemeter.llm.batches import apply_to_each
 from edgemeter.llm.byte_network import ByteNetwork
 from edgemeter.llm.corpus import text_bytes
+from edgemeter.storage.scratch import stored
 
 THRESHOLD = 0.3
 
@@ -25,6 +26,16 @@ def fit_quality_classifier(
     or 1, or without a document are ignored, and repeats count once. Without any label, the network
     scores every text one half.
     """
+    sample = training_sample(docs, labels, max_rows, max_bytes).collect()
+    return ByteNetwork().fit([row.text for row in sample], [row.quality for row in sample], steps)
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The `text`, as bytes, and `quality` of the labelled documents that come first by a hash.
+
+    The sample is chosen on lengths alone, so no more than `max_bytes` of text meet in one place,
+    however long the labelled documents are.
+    """
     draw = (F.xxhash64("doc_id"), "quality")
     drawn = (
         labels.select("doc_id", F.col("quality").cast("int"))
@@ -34,19 +45,26 @@ def fit_quality_classifier(
         .orderBy(*draw)
         .limit(max_rows)
     )
-    so_far = Window.orderBy(*draw, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sample = (
+    labelled = stored(
         docs.select("doc_id", text_bytes().alias("text"))
-        .where(F.length("text") <= max_bytes)
         .join(F.broadcast(drawn), "doc_id")
+        .withColumns({"digest": F.md5("text"), "bytes": F.length("text")})
+        .where(F.col("bytes") <= max_bytes)
         .distinct()
-        .orderBy(*draw, "text")
+    )
+    in_order = Window.orderBy(*draw, "digest")
+    chosen = (
+        labelled.drop("text")
+        .orderBy(*draw, "digest")
         .limit(max_rows)
-        .withColumn("bytes", F.sum(F.length("text")).over(so_far))
+        .withColumn("bytes", F.sum("bytes").over(in_order))
         .where(F.col("bytes") <= max_bytes)
-        .collect()
     )
-    return ByteNetwork().fit([row.text for row in sample], [row.quality for row in sample], steps)
+    return (
+        labelled.join(F.broadcast(chosen), ["doc_id", "quality", "digest"], "left_semi")
+        .orderBy(*draw, "digest")
+        .select("text", "quality")
+    )
 
 
 def with_quality(docs: DataFrame, network: ByteNetwork, threshold: float = THRESHOLD) -> DataFrame:
