@@ -3,8 +3,9 @@
 import gzip
 from datetime import date, datetime
 
+from edgemeter.plans import saved_runs
 from edgemeter.plans.project_logs import export_project_logs
-from edgemeter.plans.saved_runs import export_snapshot_events, format_billing_lines
+from edgemeter.plans.saved_runs import daily_events, export_snapshot_events, format_billing_lines
 from tests.support.inputs import log_line, numbered, write_warehouse
 from tests.support.results import assert_distinct_uuids, assert_rows, assert_same_table, run_sql
 
@@ -31,6 +32,36 @@ def test_snapshot_export_replaces_its_own_days_only(spark, tmp_path):
     )
 
 
+def test_snapshot_events_are_written_as_they_are_made(spark, tmp_path, monkeypatch):
+    output, files_begun = tmp_path / "output", spark.sparkContext.accumulator(0)
+
+    def count_files_at_the_end(batches):
+        yield from batches
+        files_begun.add(len(list(output.rglob("part-*"))))
+
+    def watched_events(snapshots):
+        events = daily_events(snapshots)
+        return events.mapInArrow(count_files_at_the_end, events.schema)
+
+    run = {"run_at": datetime(2024, 2, 1), "usage_date": date(2024, 1, 1)}
+    rows = [run | {"domain": f"d{number}"} for number in range(10_000)]
+    data_dir = write_warehouse(tmp_path / "data", usage_snapshots=rows)
+    monkeypatch.setattr(saved_runs, "daily_events", watched_events)
+    assert export_snapshot_events(spark, data_dir, str(output)).count() == 160_000
+    assert files_begun.value == 1
+
+
+def test_snapshot_events_are_plain_text_unless_compression_is_asked_for(spark, tmp_path):
+    row = {"run_at": datetime(2024, 2, 1), "usage_date": date(2024, 1, 1), "domain": "é"}
+    data_dir, output = write_warehouse(tmp_path / "data", usage_snapshots=[row]), tmp_path / "out"
+    for options, unpack in (({}, bytes), ({"compression": "gzip"}, gzip.decompress)):
+        events = export_snapshot_events(spark, data_dir, str(output), **options).collect()
+        (part,) = output.glob("events/usage_date=2024-01-01/part-*")
+        lines = ["\t".join(map(str, event)) for event in events]
+        assert len(lines) == 16
+        assert unpack(part.read_bytes()).decode().splitlines() == lines
+
+
 def test_ledger_export_replaces_the_earlier_one_as_a_whole(spark, tmp_path):
     def export(day):
         event = {"run_at": datetime(2023, 9, day), "metric": ' "é"\t', "value": -1}
