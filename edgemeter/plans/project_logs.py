@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from edgemeter.defaults import BILLING_MONTH
 from edgemeter.operators.joins import join_lookup
 from edgemeter.period import Period
+from edgemeter.sinks.gzip_folders import replace_gzip_folders
 from edgemeter.sinks.tables import write_table
-from edgemeter.sinks.text import read_lines, replace_lines
+from edgemeter.sinks.text import read_lines
 from edgemeter.sources.warehouse import Warehouse
 from edgemeter.storage.location import Location
-from edgemeter.storage.scratch import output_folder
+from edgemeter.storage.scratch import output_folder, stored
 
 _LOGS = "project-logs"
 _INDEX = "project-folders"
@@ -25,15 +26,17 @@ def write_project_logs(requests: DataFrame, registrations: DataFrame, output: Lo
     owners = registrations.withColumn("project", _folder_name(F.col("project_id")))
     write_table(owners.select("project", "project_id").distinct(), output, _INDEX, replace=True)
     lines = join_lookup(requests, owners.select("domain", "project").distinct(), "domain")
-    # A small project gets one file, and a large one is split over as many tasks as it needs.
-    replace_lines(lines.hint("rebalance", "project"), output / _LOGS, "project", compression="gzip")
+    replace_gzip_folders(lines, output / _LOGS, "project")
 
 
 def read_project_logs(output: Location) -> DataFrame:
     """`project_id` and `line` of everything in an export."""
     index = output.spark.read.parquet((output / _INDEX).path)
     lines = read_lines(output / _LOGS, index.schema["project"])
-    return join_lookup(lines, index, "project", how="left").select("project_id", "line")
+    # Only digests need looking up, so the lines are not shuffled just because projects are many.
+    digests = stored(index.where(F.col("project") != F.col("project_id")))
+    named = join_lookup(lines, digests, "project", how="left")
+    return named.select(F.coalesce("project_id", "project").alias("project_id"), "line")
 
 
 def export_project_logs(

@@ -3,6 +3,7 @@
 import gzip
 from datetime import date, datetime
 
+from edgemeter import settings
 from edgemeter.plans import saved_runs
 from edgemeter.plans.project_logs import export_project_logs
 from edgemeter.plans.saved_runs import daily_events, export_snapshot_events, format_billing_lines
@@ -92,6 +93,38 @@ def test_project_folder_holds_its_own_lines_and_is_replaced_by_a_rerun(spark, tm
     assert export("after", "b\t1\tx\tp") == {"project=p": f"{b}\n"}
 
 
+def test_each_project_costs_one_file_and_is_read_back_without_a_shuffle(spark, tmp_path):
+    projects = ["", "Odd/%id", *(f"p{number}" for number in range(300))]
+    owned = [(project, log_line(domain=f"é{number}")) for number, project in enumerate(projects)]
+    lines = [line for _, line in owned] * 3
+    data_dir = write_warehouse(
+        tmp_path / "data",
+        log_lines=numbered(lines, file_name="cdnedge.gz", delivered_at=datetime(2024, 4, 1)),
+        registry_lines=numbered([f"é{n}\t1\tx\t{project}" for n, project in enumerate(projects)]),
+    )
+    small = {settings.BROADCAST_LIMIT: "5000", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with settings.overridden(spark, small):
+        exported = export_project_logs(spark, data_dir, output_dir=str(tmp_path / "an output"))
+    assert_rows(exported, *owned * 3)
+    folder = tmp_path / "an output" / "project-logs"
+    assert (folder / "_SUCCESS").exists()
+    assert len(list(folder.glob("*/*"))) == len(projects)
+    assert "hashpartitioning" not in exported._jdf.queryExecution().executedPlan().toString()
+
+
+def test_project_export_reaches_a_file_system_that_is_not_mounted(spark, tmp_path):
+    line = log_line(domain="a")
+    data_dir = write_warehouse(
+        tmp_path / "data",
+        log_lines=numbered([line], file_name="cdnedge.gz", delivered_at=datetime(2024, 4, 1)),
+        registry_lines=numbered(["a\t1\tx\tp"]),
+    )
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./to", tmp_path.as_uri())
+    exported = export_project_logs(spark, data_dir, output_dir="viewfs://exports/to/output")
+    assert_rows(exported, ("p", line))
+    assert len(list(tmp_path.glob("output/project-logs/project=p/*.gz"))) == 1
+
+
 def test_project_export_without_traffic_is_empty(spark, tmp_path):
     data_dir = write_warehouse(tmp_path, registry_lines=numbered(["idle\t1\tx\tp"]))
     assert_rows(export_project_logs(spark, data_dir))
