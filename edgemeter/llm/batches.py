@@ -1,6 +1,6 @@
 """Running Python over texts in Arrow batches, within bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 _SLICE_BYTES = 8 * 2**20
 # For work that is done once per distinct word, of which a longer slice has a smaller share.
 LONG_SLICE_BYTES = 16 * 2**20
+# For work that takes several times the memory of its text.
+SHORT_SLICE_BYTES = 2**20
+_WORDS_AT_ONCE = 2**14
 
 
 def slices(
@@ -33,10 +36,23 @@ def apply_to_slices(
     size: int = _SLICE_BYTES,
 ) -> Column:
     """The results of a function that maps an array of values to as many results."""
+    return apply_in_parts(lambda part: [function(part)], values, returns, size)
+
+
+def apply_in_parts(
+    function: Callable[[pa.Array], Iterable[pa.Array]],
+    values: Column | str,
+    returns: pa.DataType,
+    size: int = _SLICE_BYTES,
+) -> Column:
+    """Like `apply_to_slices`, for a function that gives out its results a part at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch, size))
+            for part in slices(batch, size):
+                yield from function(part)
+                # A worker outlives its task, and would hold on to what Arrow has freed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, from_arrow_type(returns))(values)
 
@@ -51,10 +67,14 @@ def apply_to_each(function: Callable, values: Column, returns: pa.DataType) -> C
 def by_distinct_word(
     words: pa.ListArray, function: Callable[[list[str]], pa.Array]
 ) -> pa.ListArray:
-    """Replace every word by its result. `function` gets the distinct words, in sorted order."""
+    """Replace every word by its result. `function` gets the distinct words, in sorted runs."""
     coded = words.values.dictionary_encode()
     order = pc.sort_indices(coded.dictionary)
-    results = function(coded.dictionary.take(order).cast(pa.string()).to_pylist())
+    distinct = coded.dictionary.take(order).cast(pa.string())
+    starts = range(0, max(len(distinct), 1), _WORDS_AT_ONCE)
+    runs = (distinct.slice(start, _WORDS_AT_ONCE).to_pylist() for start in starts)
+    pa.default_memory_pool().release_unused()
+    results = pa.concat_arrays(list(map(function, runs)))
     in_place = results.take(pc.sort_indices(order)).take(coded.indices)
     return pa.ListArray.from_arrays(words.offsets, in_place)
 

@@ -11,8 +11,8 @@ steps gives the ids that merging would.
 """
 
 from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, MutableSequence
+from functools import partial
 from math import fsum, inf
 
 import numpy as np
@@ -21,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.llm.batches import LONG_SLICE_BYTES, apply_to_slices, by_distinct_word
+from edgemeter.llm.batches import (
+    LONG_SLICE_BYTES,
+    SHORT_SLICE_BYTES,
+    apply_in_parts,
+    apply_to_slices,
+    by_distinct_word,
+    slices,
+)
 from edgemeter.llm.corpus import text, with_fields
 from edgemeter.llm.piece_model import PieceModel
 
@@ -33,6 +40,8 @@ Window = list[tuple[dict, Path]]
 _TEXT_START = -1
 _PIECE_ID = ""
 _RESUMABLE_CHARACTERS = 32
+# How many verdicts on neighbouring pieces are remembered. A prime spreads the pairs evenly.
+_PAIR_SLOTS = 1_048_573
 # Marks where a run of spaces starts, which no piece crosses. UTF-8 never uses this byte.
 _CUT = b"\xff"
 
@@ -49,9 +58,10 @@ class StreamingEncoder:
             for character in piece:
                 node = node.setdefault(character, {})
             node[_PIECE_ID] = number
-        self._best_path = self._merged_path if model.merges else self._likeliest_path
         self._histories: dict[int, list[tuple[float, str, str]]] = {}
-        self._may_follow: dict[int, dict[int, bool]] = defaultdict(dict)
+        self._id_count = max(self._pieces, default=0) + 1
+        # Each slot has the number of its latest pair, negated if the pair does not survive merging.
+        self._may_follow = array("q", [0]) * _PAIR_SLOTS
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """Give out each id as soon as no later character can change it."""
@@ -64,7 +74,6 @@ class StreamingEncoder:
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The ids of each word. A word resumes the search where it departs from the one before."""
-        self._may_follow.clear()
         output, ends, ids, previous = array("i"), array("i", [0]), [], ""
         states = [([(self._trie, (_TEXT_START,))], 0)]
         for word in words:
@@ -86,7 +95,7 @@ class StreamingEncoder:
     def _advance(self, window: Window, character: str, ids: MutableSequence[int]) -> Window:
         """The window after one more character. Ids on which all its paths agree move to `ids`."""
         alive = [(node[character], path) for node, path in window if character in node]
-        best = self._best_path(alive)
+        best = self._merged_path(alive) if self.model.merges else self._likeliest_path(alive)
         if best is None:
             best = window[-1][1] + tuple(self.model.byte_ids[byte] for byte in character.encode())
         alive.append((self._trie, best))
@@ -109,10 +118,12 @@ class StreamingEncoder:
         for node, path in window:
             if _PIECE_ID in node:
                 left, right = path[-1], node[_PIECE_ID]
-                known = self._may_follow[left]
-                if right not in known:
-                    known[right] = self._survive_merging(left, right)
-                if known[right]:
+                pair = (left - _TEXT_START) * self._id_count + right + 1
+                known = self._may_follow[pair % _PAIR_SLOTS]
+                if abs(known) != pair:
+                    known = pair if self._survive_merging(left, right) else -pair
+                    self._may_follow[pair % _PAIR_SLOTS] = known
+                if known > 0:
                     return (*path, right)
         return None
 
@@ -176,27 +187,53 @@ def with_piece_ids(docs: DataFrame, model: PieceModel, verify: bool = False) ->
 
     With `verify`, the ids are decoded again, and `round_trip` says whether that gave the text.
     """
-    spans_words = any(" " in piece.lstrip(" ") for piece in model.ids)
-    encoder, decoder, prefix = StreamingEncoder(model), Decoder(model), model.prefix.encode()
+    encode = partial(encode_texts, model=model, verify=verify)
+    valid = F.make_valid_utf8(text())
+    return with_fields(docs, apply_in_parts(encode, valid, _record(verify), LONG_SLICE_BYTES))
+
+
+def encode_texts(texts: pa.Array, model: PieceModel, verify: bool = False) -> Iterator[pa.Array]:
+    """What `with_piece_ids` adds to each text, in order and a short slice of them at a time.
+
+    Each distinct word of all the texts is searched once, but words and ids, which take several
+    times the memory of their text, are only spelled out for one slice.
+    """
+    parts = list(slices(texts, SHORT_SLICE_BYTES))
+    coded = list(_coded_words(parts, model))
+    distinct = [words.values.dictionary for words in coded]
+    starts = np.cumsum([0, *map(len, distinct)])
+    vocabularies = by_distinct_word(
+        pa.ListArray.from_arrays(starts, pa.concat_arrays(distinct)),
+        StreamingEncoder(model).encode_words,
+    )
+    decoder = Decoder(model) if verify else None
+    for part, words, vocabulary in zip(parts, coded, vocabularies):
+        by_word = vocabulary.values.take(words.values.indices)
+        ids = pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        columns = [ids, ids.value_lengths().cast(pa.int64())]
+        if decoder:
+            columns.append(pc.equal(decoder.decode(ids), part.cast(pa.string())))
+        yield pa.StructArray.from_arrays(columns, fields=list(_record(verify)))
+
+
+def _record(verify: bool) -> pa.StructType:
     fields = {"ids": pa.list_(pa.int32()), "n_ids": pa.int64()}
-    returns = pa.struct(fields | {"round_trip": pa.bool_()} if verify else fields)
+    return pa.struct(fields | {"round_trip": pa.bool_()} if verify else fields)
+
+
+def _coded_words(parts: list[pa.Array], model: PieceModel) -> Iterator[pa.ListArray]:
+    """The texts of each part, cut where no piece crosses, with a dictionary of their words."""
+    spans_words = any(" " in piece.lstrip(" ") for piece in model.ids)
+    prefix = model.prefix.encode()
 
     def mark_words(raw: bytes) -> bytes:
         raw = raw and prefix + raw
         return raw if spans_words else raw.replace(b" ", _CUT + b" ").replace(b" " + _CUT, b" ")
 
-    def encode(texts: pa.Array) -> pa.Array:
+    for texts in parts:
         marked = pa.array(map(mark_words, texts.cast(pa.binary()).to_pylist()), pa.binary())
-        words = by_distinct_word(pc.split_pattern(marked, _CUT), encoder.encode_words)
-        by_word = words.values
-        ids = pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
-        columns = [ids, ids.value_lengths().cast(pa.int64())]
-        if verify:
-            columns.append(pc.equal(decoder.decode(ids), texts.cast(pa.string())))
-        return pa.StructArray.from_arrays(columns, fields=list(returns))
-
-    valid = F.make_valid_utf8(text())
-    return with_fields(docs, apply_to_slices(encode, valid, returns, LONG_SLICE_BYTES))
+        words = pc.split_pattern(marked, _CUT)
+        yield pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:

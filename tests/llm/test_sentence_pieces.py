@@ -1,16 +1,18 @@
 """The streaming encoder against the SentencePiece library and exhaustive search."""
 
+import weakref
 from itertools import cycle, islice
 from random import Random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from edgemeter.llm import queries
 from edgemeter.llm.corpus import read_table
 from edgemeter.llm.piece_model import PieceModel, default_model_path, load_piece_model
-from edgemeter.llm.sentence_pieces import StreamingEncoder, decoded, with_piece_ids
-from tests.llm.support import by_id, documents
+from edgemeter.llm.sentence_pieces import StreamingEncoder, decoded, encode_texts, with_piece_ids
+from tests.llm.support import by_id, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,23 @@ def test_odd_rows_and_no_rows(spark, model, library):
     assert with_piece_ids(documents(spark, []), model).collect() == []
 
 
+def test_encoder_is_freed_without_waiting_for_the_garbage_collector(model):
+    encoder = StreamingEncoder(model)
+    encoder.encode_words([" word"])
+    reference = weakref.ref(encoder)
+    del encoder
+    assert reference() is None
+
+
+def test_long_batch_is_given_out_in_short_parts_with_the_same_ids(model, library):
+    texts = [prose(seed, 1000, variety=20_000) for seed in range(600)]
+    parts = list(encode_texts(pa.array(texts), model))
+    assert max(part.nbytes for part in parts) < 4 * 2**20 < sum(part.nbytes for part in parts) / 3
+    assert pa.concat_arrays(parts).field("ids").equals(
+        pa.array(library.encode(texts), pa.list_(pa.int32()))
+    )
+
+
 def test_decoding_ids_that_no_text_has(spark, model):
     lists = [None, [1, model.ids[" a"], None, -5, 10**6, 2], [model.byte_ids[0xFF]]]
     ids = spark.createDataFrame([(one,) for one in lists], "ids array<int>")
