@@ -16,7 +16,7 @@ from edgemeter.errors import FatalLogLineError
 from edgemeter.operators.joins import join_lookup
 from edgemeter.operators.usage import flatten_profile
 from edgemeter.period import Period
-from edgemeter.plans.inputs import BillingInput, fatal_lines
+from edgemeter.plans.inputs import BillingInput, HostWatch, fatal_lines
 from edgemeter.sinks.run_folder import RunFolder
 from edgemeter.sinks.snapshots import write_snapshot
 from edgemeter.sinks.tables import write_table
@@ -65,12 +65,14 @@ def run_billing(
     start: str,
     end: str,
     options: RunOptions | None = None,
+    watch: HostWatch | None = None,
 ) -> DataFrame:
     """Bill the period from `start` through `end`, and return the published events.
 
-    If the snapshot folder exists already, or the logs have no request, nothing is written.
+    If the snapshot folder exists already, or the logs have no request, nothing is written. Runs
+    for several hosts over the same log files can share a `watch`.
     """
-    run = BillingRun(spark, input_dir, output_dir, Period(start, end), options)
+    run = BillingRun(spark, input_dir, output_dir, Period(start, end), options, watch)
     run.folder.require_unbilled()
     run.meter()
     return run.publish()
@@ -105,11 +107,13 @@ class BillingRun:
         output_dir: str,
         period: Period,
         options: RunOptions | None = None,
+        watch: HostWatch | None = None,
     ) -> None:
         self.input = Location(spark, input_dir)
         self.folder = RunFolder(Location(spark, output_dir))
         self.period = period
         self.options = options or RunOptions()
+        self._watch = watch or HostWatch()
 
     def meter(self) -> None:
         """The snapshot is written last, so a finished one means that this stage is over."""
@@ -129,7 +133,8 @@ class BillingRun:
     def billable_usage(self, source: BillingInput, report: Location) -> DataFrame:
         """Scan the logs, list under `report` what is left out, and return the tally of the rest."""
         if not self.options.allow_empty:
-            source.require_requests()
+            source.require_requests(self._watch.absent_hosts())
+            source = self._watch.watching(source)
         if self.options.on_fatal_line is OnFatalLine.QUARANTINE:
             tally = billable = checkpointed(source.tally(self.period))
         else:

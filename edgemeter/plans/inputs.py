@@ -1,12 +1,14 @@
 """What a billing run reads, and the single pass that it makes over the logs."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgemeter import settings
 from edgemeter.errors import InvalidArgumentError, NothingToBillError
+from edgemeter.functions.fields import may_name_host
 from edgemeter.model import LineClass
 from edgemeter.operators import logs
 from edgemeter.operators.countries import assign_region, country_map, rejected_country_lines
@@ -64,15 +66,21 @@ class BillingInput:
             warehouse.log_lines(), warehouse.registrations(), warehouse.countries(), rejected
         )
 
-    def require_requests(self) -> None:
-        """Refuse logs without a request of any date. The search ends at the first one."""
+    def require_requests(self, absent_hosts: Collection[str] = ()) -> None:
+        """Refuse logs without a request of any date.
+
+        The search ends at the first one, and is spared for a host that is known to be absent.
+        """
         spark = self.log_lines.sparkSession
-        if not logs.only_requests(logs.classify_lines(self.log_lines)).isEmpty():
-            return
-        if self.log_lines.isEmpty():
+        host = settings.host_suffix(spark)
+        if host not in absent_hosts:
+            candidates = self.log_lines.where(may_name_host(F.col("line"), host))
+            if _has_rows(logs.only_requests(logs.classify_lines(candidates))):
+                return
+        if not _has_rows(self.log_lines):
             pattern = f"{settings.log_file_prefix(spark)}*{settings.LOG_FILE_SUFFIX}"
             raise NothingToBillError("no_logs", f"no log matches {pattern}")
-        raise NothingToBillError("no_requests", f"no request is for {settings.host_suffix(spark)}")
+        raise NothingToBillError("no_requests", f"no request is for {host}")
 
     def tally(self, period: Period, *keys: Column | str) -> DataFrame:
         """Reduce the logs to all that a run needs of them, in one scan and one shuffle.
@@ -106,11 +114,39 @@ class BillingInput:
         return quarantine
 
 
+class HostWatch:
+    """Looks out for hosts during one run's scan, on behalf of later runs over the same logs."""
+
+    def __init__(self, host_suffixes: Iterable[str] = ()) -> None:
+        self._hosts = sorted(set(host_suffixes))
+        self._scan: Observation | None = None
+
+    def watching(self, source: BillingInput) -> BillingInput:
+        """The same input. The next action on its log lines must read all of them."""
+        if self._scan is not None or not self._hosts:
+            return source
+        self._scan = Observation()
+        named = (F.bool_or(may_name_host(F.col("line"), host)).alias(host) for host in self._hosts)
+        return replace(source, log_lines=source.log_lines.observe(self._scan, *named))
+
+    def absent_hosts(self) -> set[str]:
+        """The hosts that no line names. None is known to be absent before a scan."""
+        # Adaptive execution drops a stage without output from the plan, and its findings with it.
+        if self._scan is None or self._scan._jo.getRow().length() == 0:
+            return set()
+        return {host for host, is_named in self._scan.get.items() if is_named is False}
+
+
 def fatal_lines(tally: DataFrame) -> DataFrame:
     """The rows of a tally for lines whose usage cannot be determined."""
     return tally.where(F.col("reason").isin(*LineClass.FATAL))
 
 
+def _has_rows(rows: DataFrame) -> bool:
+    """Unlike `isEmpty`, which starts a task for every partition, `take` begins with the first."""
+    return bool(rows.select(F.lit(True)).take(1))
+
+
 def _read_required(file: Location) -> DataFrame:
     if not file.exists():
         raise InvalidArgumentError(f"the input file {file} is missing")

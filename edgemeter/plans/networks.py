@@ -3,6 +3,7 @@
 import logging
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,7 @@ from edgemeter.model import BANDWIDTH_METRIC
 from edgemeter.operators.usage import sum_where
 from edgemeter.period import Period
 from edgemeter.plans.billing import RunOptions, run_billing
+from edgemeter.plans.inputs import HostWatch
 from edgemeter.storage.location import Location
 
 log = logging.getLogger(__name__)
@@ -48,6 +50,7 @@ def bill_networks(
     A network without logs or requests is refused and the others go on. It gets one row, whose
     `outcome` is the reason instead of `published`, and its folder stays free for a corrected run.
     """
+    watches = _watches_by_prefix(networks)
 
     def bill(network: Network) -> DataFrame:
         folder = Location(spark, output_dir) / network.folder_name
@@ -58,7 +61,8 @@ def bill_networks(
         try:
             with settings.overridden(spark, own):
                 bounds = (period.start_date, period.end_date)
-                events = run_billing(spark, input_dir, folder.path, *bounds, options)
+                watch = watches[network.log_prefix]
+                events = run_billing(spark, input_dir, folder.path, *bounds, options, watch)
             outcome, usage = "published", _usage_by_project(events)
         except NothingToBillError as refusal:
             log.warning("Refused %s: %s", network, refusal)
@@ -73,6 +77,14 @@ def bill_networks(
     return reduce(DataFrame.unionByName, map(bill, networks))
 
 
+def _watches_by_prefix(networks: Sequence[Network]) -> dict[str, HostWatch]:
+    """Networks with one prefix read the same files, so a scan can answer for all but the first."""
+    hosts = defaultdict(list)
+    for network in networks:
+        hosts[network.log_prefix].append(network.host_suffix)
+    return {prefix: HostWatch(suffixes[1:]) for prefix, suffixes in hosts.items()}
+
+
 def _usage_by_project(events: DataFrame) -> DataFrame:
     is_bandwidth = F.col("metric") == BANDWIDTH_METRIC
     return events.groupBy("project_id", "region").agg(

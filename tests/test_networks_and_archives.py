@@ -4,15 +4,20 @@ import shutil
 
 import pytest
 
+from edgemeter import settings
 from edgemeter.cli import main
+from edgemeter.defaults import BILLING_MONTH
 from edgemeter.operators.logs import with_domain
+from edgemeter.plans.billing import RunOptions
+from edgemeter.plans.inputs import BillingInput
 from edgemeter.plans.log_archive import LogArchive
-from edgemeter.plans.networks import Network
+from edgemeter.plans.networks import Network, bill_networks
 from edgemeter.sinks.run_folder import RunFolder
 from edgemeter.storage.location import Location
 from tests.support.faults import Interrupted, interrupt_after_marker
 from tests.support.inputs import frame, log_line, write_files, write_input_folder
 from tests.support.results import assert_rows, charges, file_contents
+from tests.support.work import rows_read
 
 PERIOD = ["--start", "2024-03-01T00:00:00Z", "--end", "2024-03-31T23:59:59Z"]
 BILLED = {("p-a", "North America"): (5, 1)}
@@ -42,6 +47,56 @@ def test_wrong_prefix_or_suffix_is_refused_and_leaves_the_folder_free(spark, tmp
     assert billed(spark, folder) == BILLED
 
 
+def outcomes(spark, folder, lines: list[str], *hosts: str, **options) -> list[str]:
+    source = write_input_folder(folder / "input", {"cdnedge.gz": lines})
+    networks = [Network("cdnedge", host) for host in hosts]
+    usage = bill_networks(
+        spark, source, str(folder / "output"), BILLING_MONTH, networks, RunOptions(**options)
+    )
+    by_host = {row.host_suffix: row.outcome for row in usage.collect()}
+    return [by_host[host] for host in hosts]
+
+
+def test_search_for_a_request_leaves_later_files_unopened(spark, tmp_path):
+    logs = {f"cdnedge_{number}.gz": [log_line()] for number in range(6)}
+    folder = Location(spark, write_input_folder(tmp_path, logs))
+    task_per_file = {"spark.sql.files.maxPartitionBytes": "1"}
+    with settings.overridden(spark, task_per_file), rows_read(spark) as scans:
+        BillingInput.from_folder(folder).require_requests()
+    assert scans == [1]
+
+
+def test_scan_for_one_network_refuses_the_hosts_that_no_line_names(spark, tmp_path):
+    lines, hosts = [log_line()] * 1000, ("cdnedge.test", "other.test", "CDNEDGE.TEST")
+    with rows_read(spark) as scans:
+        found = outcomes(spark, tmp_path, lines, *hosts)
+    assert found == ["published", "no_requests", "no_requests"]
+    assert sum(scans) < 2 * len(lines)
+
+
+# The damaged lines are made up for the test.
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        ([], ["no_logs", "no_logs"]),
+        (["", "#own.test"], ["no_requests", "no_requests"]),
+        ([log_line("2020-01-01 0:0:0")], ["published", "no_requests"]),
+        ([log_line(), log_line(size="-", uri="/a.own.test/")], ["published", "no_requests"]),
+        (
+            [log_line("2020-01-01 0:0:0"), log_line("2020-01-01 0:0:0", uri="/a-own_test/")] * 2,
+            ["published", "published"],
+        ),
+    ],
+)
+def test_only_a_request_of_any_date_gets_a_network_billed(spark, tmp_path, lines, expected):
+    assert outcomes(spark, tmp_path, lines, "cdnedge.test", "own.test") == expected
+
+
+def test_absent_host_is_billed_zeros_if_that_is_allowed(spark, tmp_path):
+    found = outcomes(spark, tmp_path, [log_line()], "cdnedge.test", "own.test", allow_empty=True)
+    assert found == ["published", "published"]
+
+
 def test_domain_by_the_callers_pattern(spark):
     rows = with_domain(frame(spark, "uri string", ("/x?site=a",), ("/x",)), r"site=(\w+)")
     assert_rows(rows.select("domain"), ("a",), (None,))
