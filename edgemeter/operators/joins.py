Read each batch of stream_close_periods once, without a cache

Symptom: stream_close_periods cached every batch of raw lines and went over it three times, and added the stored totals up twice for each bill and for the result.
Evidence: At 10 times sf0.1 it ran 61 stages with 9 cache scans and 28 exchanges, read 13,454,137 rows and shuffled 27 MB; 10,003,364 of those rows are read to feed the stream.
Fix: The latest delivery is observed in the scan that adds a batch up, a month's profile comes straight from the stored parts, and totals that are measured before a broadcast are computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 781 -> 622 s, shuffle 0.82 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 3.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 477 -> 155 MB; at 6 GB of input CPU 2532 -> 1946 s, shuffle 4.47 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 97.70 -> 18.68 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 704 -> 648 s, shuffle 0.82 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 3.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 477 -> 155 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgemeter import settings
+from edgemeter.storage.scratch import checkpointed
 
 _SALT = "_salt"
 _SLOT_BYTES = 8
@@ -60,6 +61,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.coalesce(1).select(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
 
 
+def computed_once(lookup: DataFrame) -> DataFrame:
+    """Save a lookup that `fits_broadcast` would measure, so that its join need not compute it anew.
+
+    One that is plainly small or too large is not measured, and is left as it is.
+    """
+    limit, estimate = settings.broadcast_limit(lookup.sparkSession), _estimated_bytes(lookup)
+    return checkpointed(lookup) if estimate <= limit < estimate * _TRUSTED_GROWTH else lookup
+
+
 def _not_broadcast(rows: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting, on its own estimate, rows that only look small on disk."""
     if _estimated_bytes(rows) > settings.broadcast_limit(rows.sparkSession):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from edgemeter.defaults import DELIVERY_GRACE
 from edgemeter.operators import logs, usage
 from edgemeter.operators.countries import assign_region
-from edgemeter.operators.joins import join_lookup
+from edgemeter.operators.joins import computed_once, join_lookup
 from edgemeter.period import Period
 from edgemeter.sinks.run_folder import RunFolder
 from edgemeter.storage.location import Location
@@ -20,6 +20,7 @@ from edgemeter.streaming.job import Flow, HighWaterMark, StreamJob
 _KEYS = ("month", "domain", "region")
 _AMOUNTS = ("bytes_out", "request_count", "carried_bytes", "carried_requests")
 _SCHEMA = f"month int, domain string, region string, {' bigint, '.join(_AMOUNTS)} bigint"
+_FLOW = "lines"
 
 
 class MonthlyClose(StreamJob):
@@ -37,7 +38,9 @@ class MonthlyClose(StreamJob):
         self._first_open = HighWaterMark(output / "first-open-month")
 
     def flows(self, stream: DataFrame) -> list[Flow]:
-        return [Flow("lines", stream.select("file_name", "delivered_at", "line"), self._store)]
+        first_open = _open_month(F.max("delivered_at")).alias("first_open")
+        lines = stream.select("file_name", "delivered_at", "line").observe(_FLOW, first_open)
+        return [Flow(_FLOW, lines, self._store, cache_batches=False)]
 
     def bill(self, year: int, month: int) -> RunFolder:
         """Where a month's snapshot and events are, once it has closed."""
@@ -46,12 +49,13 @@ class MonthlyClose(StreamJob):
     def result(self) -> DataFrame:
         """Every registration's usage by region in each month that has any, closed or not."""
         (first_open,) = self._first_open.latest() or [0]
-        months = F.explode(F.lit(self._months(F.lit(True))).cast("array<int>"))
+        totals = computed_once(self._usage.read())
+        months = F.explode(F.lit(_months(totals)).cast("array<int>"))
         cells = self._registrations.withColumn("month", months).withColumn(
             "region", F.explode(usage.all_regions())
         )
         month = F.col("month")
-        return join_lookup(cells, self._usage.read(), *_KEYS, how="left").select(
+        return join_lookup(cells, totals, *_KEYS, how="left").select(
             F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("month_start"),
             F.col("line_no").alias("registry_line_no"),
             "region",
@@ -63,26 +67,28 @@ class MonthlyClose(StreamJob):
 
     def _store(self, batch_id: str, lines: DataFrame) -> None:
         (was_open,) = self._first_open.before(batch_id) or [0]
-        open_on_delivery = _month(F.col("delivered_at") - F.lit(DELIVERY_GRACE))
+        if batch_id in self._usage.parts.applied_changes():
+            # Its usage is stored, but only reading the batch shows which months it closes.
+            lines.count()
+        else:
+            self._usage.add(batch_id, self._totals(lines, was_open))
+        is_open = self.observed(_FLOW)["first_open"] or 0
+        if is_open > was_open:
+            is_closing = F.col("month").between(was_open, is_open - 1)
+            for closed in _months(self._usage.parts.read().where(is_closing)):
+                self._publish(closed)
+        self._first_open.advance(batch_id, [is_open])
+
+    def _totals(self, lines: DataFrame, was_open: int) -> DataFrame:
         dated = logs.classify_lines(logs.drop_stray_files(lines)).where(F.col("ts").isNotNull())
         records = assign_region(logs.to_usage_records(dated), self._countries)
-        month = F.greatest(_month(F.col("ts")), open_on_delivery, F.lit(was_open))
+        month = F.greatest(_month(F.col("ts")), _open_month(F.col("delivered_at")), F.lit(was_open))
         is_carried = month > _month(F.col("ts"))
-        totals = records.groupBy(month.alias("month"), "domain", "region").agg(
+        return records.groupBy(month.alias("month"), "domain", "region").agg(
             *usage.measure_usage(),
             usage.sum_where(is_carried, "bytes").alias("carried_bytes"),
             F.count_if(is_carried).alias("carried_requests"),
         )
-        self._usage.add(batch_id, totals)
-        is_open = lines.select(F.max(open_on_delivery)).first()[0] or 0
-        if is_open > was_open:
-            for closed in self._months(F.col("month").between(was_open, is_open - 1)):
-                self._publish(closed)
-        self._first_open.advance(batch_id, [is_open])
-
-    def _months(self, condition: Column) -> list[int]:
-        months = self._usage.parts.read().where(condition).select("month").distinct()
-        return sorted(row.month for row in months.collect())
 
     def _publish(self, number: int) -> None:
         year, month = number // 12, number % 12 + 1
@@ -90,7 +96,8 @@ class MonthlyClose(StreamJob):
         period = Period.between(datetime(year, month, 1), last_second)
         folder = self.bill(year, month)
         if folder.snapshot(period) is None:
-            profile = usage.to_profile(self._usage.read().where(F.col("month") == number))
+            parts = self._usage.parts.read().where(F.col("month") == number)
+            profile = computed_once(usage.to_profile(parts))
             folder.save_snapshot(usage.to_snapshot(self._registrations, profile), period)
         folder.publish()
 
@@ -99,5 +106,14 @@ def _month(time: Column) -> Column:
     return F.year(time) * 12 + F.month(time) - 1
 
 
+def _open_month(time: Column) -> Column:
+    """The first month that has not closed by a time."""
+    return _month(time - F.lit(DELIVERY_GRACE))
+
+
+def _months(totals: DataFrame) -> list[int]:
+    return sorted(row.month for row in totals.select("month").distinct().collect())
+
+
 def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))

@@ -1,8 +1,10 @@
 """What the streaming jobs share: reading a folder as a stream, and running a stream into tables."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from concurrent.futures import Future
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -57,6 +59,8 @@ class Flow:
     rows: DataFrame
     store: Callable[[str, DataFrame], None]
     output_mode: str = "append"
+    # Compute each batch into a cache first. A flow without state that reads it once needs none.
+    cache_batches: bool = True
 
 
 class StreamJob(ABC):
@@ -67,6 +71,7 @@ class StreamJob(ABC):
 
     def __init__(self, output: Location, state_partitions: int | None = None) -> None:
         self.output = output
+        self._queries: dict[str, Future[StreamingQuery]] = {}
         self._settings = _STREAM_SETTINGS | listing_settings(output.spark)
         if state_partitions is not None:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -97,24 +102,33 @@ class StreamJob(ABC):
     def checkpoint(self, flow_name: str) -> Location:
         return self.output / "checkpoints" / flow_name
 
+    def observed(self, flow_name: str) -> dict:
+        """What a flow observes under its own name in the current batch, once that has been read.
+
+        The progress report has the same, but only after the batch is committed.
+        """
+        execution = self._queries[flow_name].result()._jsq.streamingQuery().lastExecution()
+        return json.loads(execution.observedMetrics().apply(flow_name).json())
+
     def _start(self, flow: Flow, refusals: list[MeteringError]) -> StreamingQuery:
         def store(batch: DataFrame, batch_no: int) -> None:
-            with cached(batch):
-                # State is committed by running the batch, even one that is stored already.
-                batch.count()
+            with _computed(batch) if flow.cache_batches else nullcontext():
                 try:
                     flow.store(f"batch-{batch_no}", batch)
                 except MeteringError as refusal:
                     refusals.append(refusal)
                     raise
 
-        return (
+        # The first batch can begin before `start` returns.
+        started = self._queries[flow.name] = Future()
+        started.set_result(
             flow.rows.writeStream.outputMode(flow.output_mode)
             .foreachBatch(store)
             .option("checkpointLocation", self.checkpoint(flow.name).path)
             .trigger(availableNow=True)
             .start()
         )
+        return started.result()
 
 
 class HighWaterMark:
@@ -149,5 +163,13 @@ class HighWaterMark:
         self.advance(batch_id, last)
 
 
+@contextmanager
+def _computed(batch: DataFrame) -> Iterator[None]:
+    with cached(batch):
+        # State is committed by running the batch, even one that is stored already.
+        batch.count()
+        yield
+
+
 def _batch_no(batch_id: str) -> int:
     return int(batch_id.removeprefix("batch-"))

@@ -12,7 +12,7 @@ from edgemeter import settings
 from edgemeter.catalog import QUERIES
 from edgemeter.defaults import BILLING_MONTH
 from edgemeter.operators.graph import component_roots
-from edgemeter.operators.joins import join_lookup
+from edgemeter.operators.joins import computed_once, join_lookup
 from edgemeter.operators.ranking import with_running_sum
 from edgemeter.plans.inputs import BillingInput
 from edgemeter.reports.deliveries import draw_audit_sample
@@ -98,6 +98,16 @@ def test_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark, skewed, tm
         assert "Broadcast" in plan(join_lookup(skewed, lookup.limit(100), "key"))
 
 
+def test_only_a_lookup_that_is_measured_is_saved(spark, skewed):
+    lookup = spark.range(100).toDF("key")
+    for limit in ("1", "1000000000"):
+        with settings.overridden(spark, {settings.BROADCAST_LIMIT: limit}):
+            assert computed_once(lookup) is lookup
+    with settings.overridden(spark, {settings.BROADCAST_LIMIT: "10000"}):
+        text = plan(join_lookup(skewed, computed_once(lookup), "key"))
+    assert "Broadcast" in text and "ExistingRDD" in text
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(0).sample(range(200), 200)
     hub = [(1500, spoke) for spoke in range(1000, 2000)]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from edgemeter import settings
 from edgemeter.defaults import BILLING_DAY, BILLING_MONTH
 from edgemeter.errors import OutOfOrderFeedError, PeriodMismatchError
 from edgemeter.sources.warehouse import Warehouse
@@ -23,6 +24,7 @@ from tests.support import inputs
 from tests.support.faults import interrupt_after_marker, interrupt_before_marker
 from tests.support.inputs import COUNTRIES, REGISTRY, feed_record, log_line, numbered
 from tests.support.results import assert_rows, charges, file_contents
+from tests.support.work import rows_read
 
 STATE_PARTITIONS = 2
 
@@ -172,6 +174,41 @@ def test_closed_month_never_changes_and_late_usage_is_carried(warehouse, output,
     )
 
 
+def test_closing_reads_a_batch_once_and_adds_its_totals_up_once(spark, warehouse, output, tmp_path):
+    job = MonthlyClose(output, warehouse.registrations(), warehouse.countries())
+    domains = [f"{number}.example" for number in range(500)]
+    lines = [log_line(domain=domain) for domain in domains] * 3
+    march = numbered(lines, file_name="cdnedge.gz", delivered_at=at("13:00"))
+    april = numbered([""], file_name="stray", delivered_at=datetime(2024, 4, 2))
+    # With this limit the totals are measured before they are broadcast. A cache counts its blocks.
+    small = {
+        settings.BROADCAST_LIMIT: "1000000",
+        "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+    }
+    with settings.overridden(spark, small):
+        with rows_read(spark) as closing:
+            Inbox(job, tmp_path, "log_lines").deliver(*march, *april)
+        result = job.result()
+    assert job.bill(2024, 3).is_published()
+    assert closing.count(len(march + april)) == 1
+    assert not any("/usage/" in path for path in result.inputFiles())
+    assert result.count() == 8 * len(REGISTRY)
+
+
+def test_any_delivered_row_closes_a_month_even_after_a_stop(warehouse, output, tmp_path):
+    job = MonthlyClose(output, warehouse.registrations(), warehouse.countries())
+    inbox, march = Inbox(job, tmp_path, "log_lines"), job.bill(2024, 3)
+    inbox.deliver()
+    assert_rows(job.result())
+    undated = numbered([log_line(size=2), None, ""], file_name="cdnedge.gz", delivered_at=None)
+    inbox.deliver(*undated, *undated)
+    assert not march.is_published()
+    nameless = numbered([log_line()], file_name=None, delivered_at=datetime(2024, 4, 1, 6))
+    inbox.deliver(*nameless, fault=interrupt_after_marker())
+    assert charges(march.events()) == {("p-a", "North America"): (4, 2)}
+    assert_rows(job.result().select("month_start", "closed").distinct(), (date(2024, 3, 1), True))
+
+
 def test_copies_are_recognized_across_restarts(output, tmp_path):
     job = DeduplicatedUsage(output, STATE_PARTITIONS)
     inbox = Inbox(job, tmp_path, "access_log")
