@@ -11,7 +11,7 @@ from edgemeter.operators.ranking import with_running_sum
 from edgemeter.storage.location import Location
 from edgemeter.storage.scratch import cached
 from edgemeter.storage.table import AccumulatingTable, StoredTable
-from edgemeter.streaming.job import Flow, HighWaterMark, StreamJob
+from edgemeter.streaming.job import Flow, HighWaterMark, StreamJob, arrival_range
 
 THRESHOLDS = (10**6, 10**7, 10**8, 10**9)
 
@@ -50,7 +50,7 @@ class UsageAlerts(StreamJob):
         return self._alerts.read()
 
     def _store(self, batch_id: str, requests: DataFrame) -> None:
-        with self._arrivals.in_order(batch_id, requests, "record_id"):
+        with self._arrivals.in_order(batch_id, *arrival_range(requests, "record_id")):
             if batch_id not in self._sums.parts.applied_changes():
                 self._alert(batch_id, requests)
 

Scan each batch of stream_client_sessions once

Symptom: stream_client_sessions scanned every batch a second time and cached a row per record, only to check the order of arrival.
Evidence: At 10 times sf0.1 it read 9,206,474 rows in 27 stages and 201 tasks; 1,421,000 of those rows were the second scan, and 5,684,000 are read to feed the stream.
Fix: The first and last arrival are observed in the scan that builds the visits, so only closed visits are cached; a batch that goes back in time is still refused before anything is stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 606 -> 571 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 2703 -> 2668 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 19.41 -> 12.59 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 673 -> 677 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.11 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -151,18 +151,22 @@ class HighWaterMark:
             note.write_json({"mark": max(mark or [], self.before(batch_id) or []) or None})
 
     @contextmanager
-    def in_order(self, batch_id: str, rows: DataFrame, *tie_breakers: str) -> Iterator[None]:
-        """Refuse a batch, before anything is stored, if it goes back in `received_at`."""
-        arrival = F.struct("received_at", *tie_breakers)
-        ends = (end(F.when(F.col("received_at").isNotNull(), arrival)) for end in (F.min, F.max))
-        as_text = (end.withField("received_at", end["received_at"].cast("string")) for end in ends)
-        first, last = (end and list(end) for end in rows.select(*as_text).first())
+    def in_order(self, batch_id: str, first: list | None, last: list | None) -> Iterator[None]:
+        """Refuse a batch, before anything is stored, if its `first` arrival is behind the mark."""
         if first and first < (self.before(batch_id) or first):
             raise OutOfOrderFeedError(f"a record of {first[0]} came after later ones")
         yield
         self.advance(batch_id, last)
 
 
+def arrival_range(rows: DataFrame, *tie_breakers: str) -> list[list | None]:
+    """The first and the last arrival, each as `received_at` in text and then the tie breakers."""
+    arrival = F.struct("received_at", *tie_breakers)
+    ends = (end(F.when(F.col("received_at").isNotNull(), arrival)) for end in (F.min, F.max))
+    as_text = (end.withField("received_at", end["received_at"].cast("string")) for end in ends)
+    return [end and list(end) for end in rows.select(*as_text).first()]
+
+
 @contextmanager
 def _computed(batch: DataFrame) -> Iterator[None]:
     with cached(batch):

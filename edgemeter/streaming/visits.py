@@ -36,12 +36,16 @@ class ClientVisits(StreamJob):
         self._arrivals = HighWaterMark(output / "arrivals")
 
     def flows(self, stream: DataFrame) -> list[Flow]:
-        requests = logs.only_requests(logs.classify_feed(stream))
+        feed = stream.observe(
+            _FLOW,
+            F.min("received_at").cast("string").alias("first"),
+            F.max("received_at").cast("string").alias("last"),
+        )
+        requests = logs.only_requests(logs.classify_feed(feed))
         timely = timely_with_watermark(requests.where(F.col("client_ip").isNotNull()))
         session = F.session_window("event_time", f"{GAP_MINUTES} minutes")
         closed = _to_visits(total_usage(timely, "domain", "client_ip", session))
-        with_arrivals = closed.unionByName(stream.select("received_at"), allowMissingColumns=True)
-        return [Flow(_FLOW, with_arrivals, self._store_closed)]
+        return [Flow(_FLOW, closed, self._store_closed)]
 
     def catch_up(self, stream: DataFrame) -> None:
         super().catch_up(stream)
@@ -52,9 +56,10 @@ class ClientVisits(StreamJob):
     def result(self) -> DataFrame:
         return self._visits.read()
 
-    def _store_closed(self, batch_id: str, rows: DataFrame) -> None:
-        with self._arrivals.in_order(batch_id, rows):
-            closed = rows.where(F.col("domain").isNotNull()).drop("received_at")
+    def _store_closed(self, batch_id: str, closed: DataFrame) -> None:
+        received = self.observed(_FLOW)
+        first, last = (received[end] and [received[end]] for end in ("first", "last"))
+        with self._arrivals.in_order(batch_id, first, last):
             self._visits.append(batch_id, closed, emptying=[_OPEN])
 
     def _open_visits(self) -> DataFrame:

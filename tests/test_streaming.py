@@ -261,3 +261,25 @@ def test_visits_join_close_and_stay_open(output, tmp_path):
         (at("03:00:00.000001"), at("03:00:00.000001"), 1, 8),
         (at("20:00"), at("20:30"), 2, 48),
     )
+
+
+def test_visits_scan_a_batch_once(spark, output, tmp_path):
+    job, records = ClientVisits(output, 1), [request(number, "12:00") for number in range(100)]
+    with rows_read(spark) as scans:
+        Inbox(job, tmp_path, "access_log").deliver(*records)
+    assert sum(scans) < 2 * len(records)
+    assert_rows(job.result().select("request_count"), (100,))
+
+
+def test_records_that_make_no_visit_still_count_for_the_order(output, tmp_path):
+    job = ClientVisits(output, 1)
+    inbox, repeated = Inbox(job, tmp_path, "access_log"), request(1, "01:00")
+    anonymous = request(2, "03:00:00.5", client_ip=None)
+    inbox.deliver(repeated, repeated, anonymous, request(3, "00:00", received_at=None))
+    inbox.deliver()
+    inbox.deliver(request(4, "00:00", received_at=None))
+    stored = file_contents((output / "visits").path)
+    with pytest.raises(OutOfOrderFeedError):
+        inbox.deliver(request(5, "03:00:00.25", uri=None), request(6, "04:00"))
+    assert file_contents((output / "visits").path) == stored
+    assert_rows(job.result().select("first_ts", "request_count"), (at("01:00"), 2))
